@@ -1,0 +1,22 @@
+"""Join helpers.
+
+A side is broadcast only after its size is measured against a bound; beyond
+the bound the join falls back to Spark's shuffle join, so a side that grows
+with the data never lands whole on every executor.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    Counting stops after ``max_rows + 1`` rows, so the check stays cheap even
+    when the side is large.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import clean_double, iso_date, safe_div
 from tidemark.operators import series as ops
 from tidemark.operators.align import align_long_filled, align_wide
-from tidemark.operators.dedup import latest_observation
+from tidemark.operators.dedup import LATEST_OBSERVATION_SQL, latest_observation
 from tidemark.operators.fill import forward_fill
 from tidemark.sources import tables
 
@@ -284,3 +284,235 @@ def series_freshness(spark: SparkSession, tables_dir: str, today=None, stale_aft
         obs_age.alias("observation_age_days"),
         (snap_age.isNull() | (snap_age > stale_after_days)).alias("stale"),
     )
+
+
+# DuckDB statements of the reports above, over the tables registered as views
+# under their names.  Each builds on the deduplication statement.
+_DEDUP = f"dedup AS ({LATEST_OBSERVATION_SQL})"
+_RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
+FORWARD_FILL_BY_SERIES_SQL = f"""
+WITH {_DEDUP}
+SELECT variable, date,
+       last_value(value IGNORE NULLS) OVER w AS value,
+       last_value(CASE WHEN value IS NOT NULL THEN date END IGNORE NULLS) OVER w AS filled_from
+FROM dedup
+WINDOW w AS (PARTITION BY variable ORDER BY date {_RUNNING})
+"""
+
+PCT_CHANGE_BY_SERIES_SQL = f"""
+WITH f AS ({FORWARD_FILL_BY_SERIES_SQL}),
+p AS (SELECT variable, date, value, lag(value) OVER (PARTITION BY variable ORDER BY date) AS prev FROM f)
+SELECT variable, date, value, prev, (value - prev) / NULLIF(prev, 0) AS change FROM p
+"""
+
+ROLLING_STATS_BY_SERIES_SQL = f"""
+WITH f AS ({FORWARD_FILL_BY_SERIES_SQL})
+SELECT variable, date, value,
+       avg(value) OVER w AS mean_n,
+       stddev_samp(value) OVER w AS stddev_n,
+       CAST(count(value) OVER w AS INTEGER) AS count_n
+FROM f
+WINDOW w AS (PARTITION BY variable ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+_OBSERVED = f"WITH {_DEDUP}, obs AS (SELECT variable, date, value FROM dedup WHERE value IS NOT NULL)"
+
+WEEKLY_OHLC_SQL = f"""
+{_OBSERVED}
+SELECT variable, CAST(date_trunc('week', date) AS DATE) AS week_start,
+       arg_min(value, date) AS open, max(value) AS high, min(value) AS low,
+       arg_max(value, date) AS close, avg(value) AS mean, count(*) AS n_obs
+FROM obs GROUP BY ALL
+"""
+
+MONTHLY_RESAMPLE_SQL = f"""
+{_OBSERVED},
+m AS (
+    SELECT variable, CAST(date_trunc('month', date) AS DATE) AS month,
+           arg_max(value, date) AS last_value, avg(value) AS mean_value, count(*) AS n_obs
+    FROM obs GROUP BY ALL
+)
+SELECT a.variable, a.month, a.last_value, a.mean_value, a.n_obs,
+       (a.last_value - b.last_value) / NULLIF(b.last_value, 0) AS mom_change
+FROM m a LEFT JOIN m b
+  ON a.variable = b.variable AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+YOY_CHANGE_SQL = f"""
+{_OBSERVED}
+SELECT o.variable, o.date, o.value, r.date AS ref_date, r.value AS ref_value,
+       (o.value - r.value) / NULLIF(r.value, 0) AS yoy
+FROM obs o ASOF LEFT JOIN obs r
+  ON o.variable = r.variable AND CAST(o.date - INTERVAL 1 YEAR AS DATE) >= r.date
+"""
+
+MAX_DRAWDOWN_SQL = f"""
+{_OBSERVED},
+run AS (
+    SELECT variable, date, value,
+           max(value) OVER (PARTITION BY variable ORDER BY date {_RUNNING}) AS peak
+    FROM obs
+), dd AS (
+    SELECT variable, date, peak,
+           CASE WHEN peak > 0 THEN (value - peak) / peak END AS drawdown
+    FROM run
+), worst AS (
+    SELECT variable, count(*) AS n_obs,
+           arg_min(date, (drawdown, date)) FILTER (WHERE drawdown IS NOT NULL) AS trough_date,
+           min(drawdown) AS max_drawdown
+    FROM dd GROUP BY variable
+)
+SELECT w.variable, w.max_drawdown,
+       (SELECT min(o.date) FROM obs o
+         WHERE o.variable = w.variable AND o.date <= w.trough_date
+           AND o.value = (SELECT d.peak FROM dd d WHERE d.variable = w.variable AND d.date = w.trough_date)
+       ) AS peak_date,
+       w.trough_date, w.n_obs
+FROM worst w
+"""
+
+LINEAR_TREND_BY_SERIES_SQL = f"""
+{_OBSERVED},
+t AS (SELECT variable, CAST(date - DATE '1970-01-01' AS DOUBLE) AS x, value AS y FROM obs)
+SELECT variable,
+       CASE WHEN count(*) >= 2 THEN regr_slope(y, x) END AS slope_per_day,
+       CASE WHEN count(*) >= 2 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN count(*) >= 2 AND max(y) <> min(y) THEN regr_r2(y, x) END AS r2,
+       count(*) AS n_obs
+FROM t GROUP BY variable
+"""
+
+CHANGE_OUTLIERS_SQL = f"""
+WITH c AS ({PCT_CHANGE_BY_SERIES_SQL}),
+s AS (
+    SELECT variable, date, change,
+           avg(change) OVER w AS m, stddev_samp(change) OVER w AS s, count(change) OVER w AS n
+    FROM c
+    WINDOW w AS (PARTITION BY variable ORDER BY date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
+)
+SELECT variable, date, change, m, s, (change - m) / s AS z
+FROM s WHERE change IS NOT NULL AND n >= 10 AND s > 0 AND abs((change - m) / s) > 4
+"""
+
+TOP_MOVERS_PER_DAY_SQL = f"""
+WITH c AS ({PCT_CHANGE_BY_SERIES_SQL}),
+r AS (
+    SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY abs(change) DESC, variable ASC) AS INTEGER) AS rank,
+           variable, change
+    FROM c WHERE change IS NOT NULL
+)
+SELECT * FROM r WHERE rank <= 5
+"""
+
+ALIGNED_FILLED_LONG_SQL = f"""
+WITH {_DEDUP},
+axis AS (SELECT DISTINCT date FROM dedup),
+firsts AS (SELECT variable, min(date) AS first_date FROM dedup GROUP BY variable),
+grid AS (SELECT f.variable, a.date FROM firsts f JOIN axis a ON a.date >= f.first_date),
+j AS (SELECT g.variable, g.date, d.value FROM grid g LEFT JOIN dedup d USING (variable, date))
+SELECT variable, date,
+       last_value(value IGNORE NULLS) OVER (PARTITION BY variable ORDER BY date {_RUNNING}) AS value,
+       value IS NOT NULL AS observed
+FROM j
+"""
+
+RATE_GAP_SPREAD_SQL = f"""
+WITH {_DEDUP},
+w AS (
+    SELECT date,
+           max(value) FILTER (WHERE variable = 'dolar_oficial') AS b,
+           max(value) FILTER (WHERE variable = 'dolar_blue') AS o
+    FROM dedup WHERE variable IN ('dolar_oficial', 'dolar_blue') GROUP BY date
+), f AS (
+    SELECT date,
+           last_value(b IGNORE NULLS) OVER (ORDER BY date {_RUNNING}) AS b,
+           last_value(o IGNORE NULLS) OVER (ORDER BY date {_RUNNING}) AS o
+    FROM w
+)
+SELECT date, b AS base_value, o AS other_value, (o - b) / NULLIF(b, 0) AS gap, o - b AS spread
+FROM f WHERE b IS NOT NULL AND o IS NOT NULL
+"""
+
+PARALLEL_GAPS_ALL_FEEDS_SQL = f"""
+WITH {_DEDUP},
+feeds AS (SELECT variable FROM series_catalog WHERE source = 'quote' AND variable <> 'dolar_oficial'),
+q AS (SELECT d.variable, d.date, d.value FROM dedup d JOIN feeds USING (variable)),
+o AS (SELECT date, value FROM dedup WHERE variable = 'dolar_oficial'),
+axis AS (
+    SELECT variable, date FROM q
+    UNION SELECT f.variable, o.date FROM feeds f, o
+), j AS (
+    SELECT a.variable, a.date, q.value AS quote, o.value AS official
+    FROM axis a LEFT JOIN q USING (variable, date) LEFT JOIN o ON o.date = a.date
+), f AS (
+    SELECT variable, date,
+           last_value(official IGNORE NULLS) OVER w AS official,
+           last_value(quote IGNORE NULLS) OVER w AS quote
+    FROM j WINDOW w AS (PARTITION BY variable ORDER BY date {_RUNNING})
+)
+SELECT variable, date, official, quote, (quote - official) / NULLIF(official, 0) AS gap, quote - official AS spread
+FROM f WHERE official IS NOT NULL AND quote IS NOT NULL
+"""
+
+ASOF_OFFICIAL_FOR_QUOTES_SQL = f"""
+{_OBSERVED},
+q AS (SELECT o.* FROM obs o JOIN series_catalog c ON c.variable = o.variable AND c.source = 'quote'),
+off AS (SELECT date, value FROM obs WHERE variable = 'dolar_oficial')
+SELECT q.variable, q.date, q.value, off.date AS official_date, off.value AS official,
+       q.value / NULLIF(off.value, 0) AS ratio
+FROM q ASOF LEFT JOIN off ON q.date >= off.date
+"""
+
+CUMULATIVE_INFLATION_INDEX_SQL = f"""
+{_OBSERVED},
+i AS (
+    SELECT date, value AS monthly_pct,
+           100 * product(1 + value / 100) OVER (ORDER BY date {_RUNNING}) AS index
+    FROM obs WHERE variable = 'inflacion'
+)
+SELECT date, monthly_pct, index, index - 100 AS cumulative_pct FROM i
+"""
+
+REAL_OFFICIAL_RATE_SQL = f"""
+WITH idx AS ({CUMULATIVE_INFLATION_INDEX_SQL}),
+{_DEDUP},
+off AS (SELECT date, value FROM dedup WHERE variable = 'dolar_oficial' AND value IS NOT NULL)
+SELECT off.date, off.value, idx.date AS index_date, idx.index,
+       off.value * 100 / NULLIF(idx.index, 0) AS real_rate
+FROM off ASOF LEFT JOIN idx ON off.date >= idx.date
+"""
+
+SERIES_SUMMARY_SQL = f"""
+WITH {_DEDUP},
+names AS (SELECT variable FROM bronze_observations UNION SELECT variable FROM series_catalog),
+s AS (
+    SELECT variable, min(date) AS first_date, max(date) AS last_date, count(*) AS n_dates,
+           count(*) FILTER (WHERE value IS NULL) AS n_null,
+           min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value,
+           arg_max(value, date) FILTER (WHERE value IS NOT NULL) AS last_value
+    FROM dedup GROUP BY variable
+)
+SELECT n.variable, c.source, c.frequency, s.first_date, s.last_date,
+       coalesce(s.n_dates, 0) AS n_dates, coalesce(s.n_null, 0) AS n_null,
+       s.min_value, s.max_value, s.mean_value, s.last_value
+FROM names n LEFT JOIN series_catalog c USING (variable) LEFT JOIN s USING (variable)
+"""
+
+SERIES_FRESHNESS_SQL = """
+WITH b AS (
+    SELECT variable, ingestion_date,
+           CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS d,
+           CASE WHEN isnan(value) THEN NULL ELSE value END AS v
+    FROM bronze_observations
+), last AS (
+    SELECT variable, max(ingestion_date) AS last_snapshot, max(d) FILTER (WHERE v IS NOT NULL) AS last_observation
+    FROM b GROUP BY variable
+), t AS (SELECT max(ingestion_date) AS today FROM bronze_observations)
+SELECT c.variable, l.last_snapshot, l.last_observation,
+       CAST(t.today - l.last_snapshot AS INTEGER) AS snapshot_age_days,
+       CAST(t.today - l.last_observation AS INTEGER) AS observation_age_days,
+       (l.last_snapshot IS NULL OR t.today - l.last_snapshot > 3) AS stale
+FROM series_catalog c LEFT JOIN last l USING (variable), t
+"""

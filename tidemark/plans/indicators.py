@@ -163,3 +163,39 @@ FROM g WHERE dolar_oficial IS NOT NULL AND dolar_blue IS NOT NULL
 GAP_VOLATILITY_SQL = f"""
 SELECT date, dolar_oficial, dolar_blue, brecha, volatilidad7d FROM ({GOLD_SQL})
 """
+
+GOLD_AS_OF_SQL = GOLD_SQL.replace(
+    "FROM bronze_observations", "FROM bronze_observations WHERE ingestion_date <= DATE '2025-06-30'"
+)
+
+GOLD_SORTED_EXPORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY date) AS position, * FROM ({GOLD_SQL})
+"""
+
+ROLLING_CORRELATION_SQL = f"""
+WITH silver AS ({SILVER_SQL}),
+g AS (
+    SELECT date, dolar_oficial, dolar_blue,
+        (dolar_oficial - lag(dolar_oficial) OVER w) / NULLIF(lag(dolar_oficial) OVER w, 0) AS x,
+        (dolar_blue - lag(dolar_blue) OVER w) / NULLIF(lag(dolar_blue) OVER w, 0) AS y
+    FROM silver WINDOW w AS (ORDER BY date)
+), p AS (
+    SELECT date, dolar_oficial, dolar_blue,
+           CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN x END AS x,
+           CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN y END AS y
+    FROM g
+), c AS (
+    SELECT date, dolar_oficial, dolar_blue, corr(x, y) OVER f AS corr, CAST(count(x) OVER f AS INTEGER) AS n_pairs
+    FROM p WINDOW f AS (ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+)
+SELECT date, CASE WHEN n_pairs >= 2 AND NOT isnan(corr) THEN corr END AS corr, n_pairs
+FROM c WHERE dolar_oficial IS NOT NULL AND dolar_blue IS NOT NULL
+"""
+
+GAP_REGIMES_SQL = f"""
+WITH g AS (SELECT date, brecha, coalesce(brecha > 0.5, false) AS above FROM ({GOLD_SQL})),
+r AS (SELECT *, sum(CASE WHEN above THEN 0 ELSE 1 END) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id FROM g)
+SELECT min(date) AS start_date, max(date) AS end_date, count(*) AS n_rows, max(brecha) AS max_brecha,
+       avg(brecha) AS mean_brecha, arg_min(date, (-brecha, date)) AS peak_date
+FROM r WHERE above GROUP BY run_id
+"""

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import safe_div
 from tidemark.operators.align import align_wide, standard_series, unpivot_wide
-from tidemark.operators.dedup import latest_observation
+from tidemark.operators.dedup import LATEST_OBSERVATION_SQL, latest_observation
 from tidemark.operators.fill import calendar_fill, linear_interpolate
-from tidemark.plans.conform import silver_from_tables
+from tidemark.plans.conform import SILVER_SQL, silver_from_tables
 from tidemark.sources import tables
 
 
@@ -93,3 +93,86 @@ def fill_age(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("_rn") - F.col("_obs_rn")).cast("int").alias("rows_carried"),
         F.datediff("date", "observed_on").cast("int").alias("days_carried"),
     )
+
+
+# DuckDB statements of the reports above.
+_UNFILLED = """
+    SELECT date,
+           max(value) FILTER (WHERE variable = 'dolar_oficial') AS dolar_oficial,
+           max(value) FILTER (WHERE variable = 'reservas') AS reservas,
+           max(value) FILTER (WHERE variable = 'base_monetaria') AS base_monetaria,
+           max(value) FILTER (WHERE variable = 'inflacion') AS inflacion,
+           max(value) FILTER (WHERE variable = 'dolar_blue') AS dolar_blue
+    FROM dedup
+    WHERE variable IN (SELECT variable FROM series_catalog WHERE silver_order IS NOT NULL)
+    GROUP BY date
+"""
+
+ALIGN_SERIES_WIDE_SQL = f"WITH dedup AS ({LATEST_OBSERVATION_SQL}) {_UNFILLED}"
+
+SILVER_AS_OF_SQL = SILVER_SQL.replace(
+    "FROM bronze_observations", "FROM bronze_observations WHERE ingestion_date <= DATE '2025-06-30'"
+)
+
+SILVER_PREVIEW_SQL = f"SELECT * FROM ({SILVER_SQL}) ORDER BY date LIMIT 20"
+
+SILVER_LONG_SQL = f"""
+SELECT date, variable, value FROM ({SILVER_SQL})
+UNPIVOT INCLUDE NULLS (value FOR variable IN (dolar_oficial, reservas, base_monetaria, inflacion, dolar_blue))
+"""
+
+CALENDAR_FILLED_SILVER_SQL = f"""
+WITH s AS ({SILVER_SQL}),
+days AS (
+    SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS day FROM s
+)
+SELECT d.day AS date, s.dolar_oficial, s.reservas, s.base_monetaria, s.inflacion, s.dolar_blue,
+       s.date = d.day AS is_observed_date
+FROM days d ASOF JOIN s ON d.day >= s.date
+"""
+
+CROSS_SERIES_RATIO_SQL = f"""
+SELECT date, reservas AS numerator_value, base_monetaria AS denominator_value,
+       reservas / NULLIF(base_monetaria, 0) AS ratio
+FROM ({SILVER_SQL}) WHERE reservas IS NOT NULL AND base_monetaria IS NOT NULL
+"""
+
+LINEAR_INTERPOLATION_FILL_SQL = f"""
+WITH a AS ({ALIGN_SERIES_WIDE_SQL}),
+cells AS (
+    SELECT date, variable, v FROM a
+    UNPIVOT INCLUDE NULLS (v FOR variable IN (dolar_oficial, reservas, base_monetaria, inflacion, dolar_blue))
+), n AS (
+    SELECT date, variable, v,
+           last_value(CASE WHEN v IS NOT NULL THEN date END IGNORE NULLS) OVER b AS t0,
+           last_value(v IGNORE NULLS) OVER b AS v0,
+           first_value(CASE WHEN v IS NOT NULL THEN date END IGNORE NULLS) OVER f AS t1,
+           first_value(v IGNORE NULLS) OVER f AS v1
+    FROM cells
+    WINDOW b AS (PARTITION BY variable ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           f AS (PARTITION BY variable ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+), filled AS (
+    SELECT date, variable,
+           coalesce(v, v0 + (v1 - v0) * CAST(date - t0 AS DOUBLE) / CAST(t1 - t0 AS DOUBLE)) AS v
+    FROM n
+)
+SELECT * FROM filled
+PIVOT (max(v) FOR variable IN ('dolar_oficial', 'reservas', 'base_monetaria', 'inflacion', 'dolar_blue'))
+"""
+
+FILL_AGE_SQL = f"""
+WITH a AS (SELECT *, row_number() OVER (ORDER BY date) AS rn FROM ({ALIGN_SERIES_WIDE_SQL})),
+cells AS (
+    SELECT date, rn, variable, v FROM a
+    UNPIVOT INCLUDE NULLS (v FOR variable IN (dolar_oficial, reservas, base_monetaria, inflacion, dolar_blue))
+), c AS (
+    SELECT date, variable, rn,
+           last_value(v IGNORE NULLS) OVER w AS value,
+           last_value(CASE WHEN v IS NOT NULL THEN date END IGNORE NULLS) OVER w AS observed_on,
+           last_value(CASE WHEN v IS NOT NULL THEN rn END IGNORE NULLS) OVER w AS obs_rn
+    FROM cells WINDOW w AS (PARTITION BY variable ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT date, variable, value, observed_on, CAST(rn - obs_rn AS INTEGER) AS rows_carried,
+       CAST(date - observed_on AS INTEGER) AS days_carried
+FROM c WHERE value IS NOT NULL
+"""

@@ -38,17 +38,20 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_snapshot_partitions(df: DataFrame, root: str) -> None:
+def write_snapshot_partitions(df: DataFrame, root: str, repartition: bool = True) -> None:
     """Write rows partitioned by ``variable`` and ``ingestion_date``.
 
     Dynamic partition overwrite replaces only the (variable, ingestion_date)
     partitions present in ``df``; every other partition stays as it is, so a
     same-day rerun replaces that day and nothing else.  A frame with no rows
-    writes nothing.
+    writes nothing.  ``repartition`` clusters the rows by partition first so
+    each partition is written by one task; pass False when the frame is
+    already partitioned that way.
     """
+    if repartition:
+        df = df.repartition("variable", "ingestion_date")
     (
-        df.repartition("variable", "ingestion_date")
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("variable", "ingestion_date")
         .parquet(root)

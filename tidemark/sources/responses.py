@@ -45,7 +45,8 @@ def monetary_payloads(responses: DataFrame) -> DataFrame:
     Adds ``reason`` (``not_json``, ``no_results``, ``no_detalle`` or NULL when
     the payload is usable), ``n_results`` and ``records``: an array of
     ``struct<fecha, valor_text, value>`` from the first result's ``detalle``,
-    one per element that is a JSON object.
+    one per element that is a JSON object, and ``raw_records``, every element
+    of ``detalle`` as JSON text.
     """
     results = F.from_json("body", MONETARY_BODY_SCHEMA)["results"]
     first = F.from_json(F.get(results, 0), MONETARY_RESULT_SCHEMA)
@@ -80,8 +81,9 @@ def quote_payloads(responses: DataFrame) -> DataFrame:
 
     Adds ``reason`` (``not_json``, ``not_array`` or NULL when usable) and
     ``records``: an array of ``struct<fecha, compra, venta, mid>`` with one
-    entry per array element that is a JSON object.  Quoted numbers count as
-    numbers; ``mid`` is NULL when either side is missing.
+    entry per array element that is a JSON object, and ``raw_records``, the
+    elements as JSON text.  Quoted numbers count as numbers; ``mid`` is NULL
+    when either side is missing.
     """
     arr = F.from_json("body", QUOTE_BODY_SCHEMA)
     staged = responses.select("*", is_json(F.col("body")).alias("_json"), arr.alias("_arr"))
@@ -103,6 +105,7 @@ def quote_payloads(responses: DataFrame) -> DataFrame:
         *responses.columns,
         reason.alias("reason"),
         F.when(reason.isNull(), records).alias("records"),
+        F.when(reason.isNull(), F.col("_arr")).alias("raw_records"),
     )
 
 

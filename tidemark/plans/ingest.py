@@ -19,6 +19,7 @@ from tidemark.sources.responses import (
     count_in_range,
     in_range,
     monetary_payloads,
+    monetary_record_texts,
     quote_payloads,
 )
 from tidemark.sources.sinks import new_output_dir, write_snapshot_partitions
@@ -190,8 +191,7 @@ def payload_shape_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``fecha`` and ``valor``, records whose ``valor`` is a JSON string, and
     records whose ``valor`` is null or absent.
     """
-    payloads = monetary_payloads(tables.read_monetary_responses(spark, tables_dir))
-    ok = payloads.where(F.col("reason").isNull())
+    ok = monetary_record_texts(tables.read_monetary_responses(spark, tables_dir))
 
     def extra(rec):
         keys = F.map_keys(F.from_json(rec, "map<string,string>"))

@@ -39,73 +39,132 @@ def is_object(text: Column) -> Column:
     return F.startswith(F.ltrim(text), F.lit("{"))
 
 
+MONETARY_NESTED_SCHEMA = (
+    "struct<results: array<struct<detalle: array<struct<fecha: string, valor: string>>>>>"
+)
+QUOTE_NESTED_SCHEMA = "array<struct<casa: string, compra: string, venta: string, fecha: string>>"
+
+
+def _monetary_record(p: Column) -> Column:
+    return F.struct(
+        p["fecha"].alias("fecha"), p["valor"].alias("valor_text"), text_to_double(p["valor"]).alias("value")
+    )
+
+
+def _quote_sides(p: Column) -> Column:
+    return F.struct(
+        p["fecha"].alias("fecha"),
+        text_to_double(p["compra"]).alias("compra"),
+        text_to_double(p["venta"]).alias("venta"),
+    )
+
+
+def _quote_record(q: Column) -> Column:
+    return F.struct(
+        q["fecha"].alias("fecha"),
+        q["compra"].alias("compra"),
+        q["venta"].alias("venta"),
+        ((q["compra"] + q["venta"]) / F.lit(2.0)).alias("mid"),
+    )
+
+
 def monetary_payloads(responses: DataFrame) -> DataFrame:
     """Classify each monetary response and decode its observation records.
 
     Adds ``reason`` (``not_json``, ``no_results``, ``no_detalle`` or NULL when
-    the payload is usable), ``n_results`` and ``records``: an array of
-    ``struct<fecha, valor_text, value>`` from the first result's ``detalle``,
-    one per element that is a JSON object, and ``raw_records``, every element
-    of ``detalle`` as JSON text.
+    the payload is usable), ``n_results``, ``n_records`` (elements of the first
+    result's ``detalle``) and ``records``: an array of
+    ``struct<fecha, valor_text, value>``, one per element that is an object.
+
+    Well-formed bodies take one pass with the full nested schema.  Bodies that
+    pass fails on (not JSON, odd shapes, elements that are not objects) are
+    decoded in layers instead: nested values are kept as JSON text and each
+    record is parsed on its own, so the reason is exact and a stray element
+    costs that element only.  The layered decode sits in the ``otherwise``
+    branch of a conditional, so well-formed rows never pay for it.
     """
+    staged = responses.select(
+        "*",
+        is_json(F.col("body")).alias("_json"),
+        F.from_json("body", MONETARY_NESTED_SCHEMA)["results"].alias("_nres"),
+    )
+    first = F.get(F.col("_nres"), 0)
+    fast_ok = F.coalesce(F.col("_json") & (F.size("_nres") > 0) & first["detalle"].isNotNull(), F.lit(False))
+    staged = staged.select("*", fast_ok.alias("_fast"))
+
     results = F.from_json("body", MONETARY_BODY_SCHEMA)["results"]
-    first = F.from_json(F.get(results, 0), MONETARY_RESULT_SCHEMA)
-    staged = responses.select("*", is_json(F.col("body")).alias("_json"), results.alias("_results"))
-    staged = staged.select("*", first["detalle"].alias("_detalle"))
-    reason = (
+    detalle = F.from_json(F.get(results, 0), MONETARY_RESULT_SCHEMA)["detalle"]
+    slow_reason = (
         F.when(~F.col("_json"), F.lit("not_json"))
-        .when(F.col("_results").isNull() | (F.size("_results") == 0), F.lit("no_results"))
-        .when(F.col("_detalle").isNull(), F.lit("no_detalle"))
+        .when(results.isNull() | (F.size(results) == 0), F.lit("no_results"))
+        .when(detalle.isNull(), F.lit("no_detalle"))
+    )
+    staged = staged.select("*", F.when(F.col("_fast"), F.lit(None)).otherwise(slow_reason).alias("reason"))
+    usable_slow = ~F.col("_fast") & F.col("reason").isNull()
+    slow_records = F.transform(
+        F.transform(F.filter(detalle, is_object), lambda r: F.from_json(r, MONETARY_RECORD_SCHEMA)),
+        _monetary_record,
     )
-
-    def decode(rec: Column) -> Column:
-        parsed = F.from_json(rec, MONETARY_RECORD_SCHEMA)
-        return F.struct(
-            parsed["fecha"].alias("fecha"),
-            parsed["valor"].alias("valor_text"),
-            text_to_double(parsed["valor"]).alias("value"),
-        )
-
-    records = F.transform(F.filter("_detalle", is_object), decode)
     return staged.select(
         *responses.columns,
-        reason.alias("reason"),
-        F.size("_results").alias("n_results"),
-        F.when(reason.isNull(), records).alias("records"),
-        F.when(reason.isNull(), F.col("_detalle")).alias("raw_records"),
+        "reason",
+        F.when(F.col("_fast"), F.size("_nres")).otherwise(F.size(results)).alias("n_results"),
+        F.when(F.col("_fast"), F.size(first["detalle"])).when(usable_slow, F.size(detalle)).alias("n_records"),
+        F.when(F.col("_fast"), F.transform(first["detalle"], _monetary_record))
+        .when(usable_slow, slow_records)
+        .alias("records"),
+    )
+
+
+def monetary_record_texts(responses: DataFrame) -> DataFrame:
+    """Usable monetary payloads with every ``detalle`` element as JSON text.
+
+    Columns: the response columns, ``n_results`` and ``raw_records``.  Used to
+    study the shape of the records (extra keys, numbers sent as text).
+    """
+    results = F.from_json("body", MONETARY_BODY_SCHEMA)["results"]
+    staged = responses.select("*", is_json(F.col("body")).alias("_json"), results.alias("_results"))
+    first = F.from_json(F.get(F.col("_results"), 0), MONETARY_RESULT_SCHEMA)
+    staged = staged.select("*", first["detalle"].alias("raw_records"))
+    ok = F.col("_json") & (F.size("_results") > 0) & F.col("raw_records").isNotNull()
+    return staged.where(F.coalesce(ok, F.lit(False))).select(
+        *responses.columns, F.size("_results").alias("n_results"), "raw_records"
     )
 
 
 def quote_payloads(responses: DataFrame) -> DataFrame:
     """Classify each quote response and decode its records.
 
-    Adds ``reason`` (``not_json``, ``not_array`` or NULL when usable) and
-    ``records``: an array of ``struct<fecha, compra, venta, mid>`` with one
-    entry per array element that is a JSON object, and ``raw_records``, the
-    elements as JSON text.  Quoted numbers count as numbers; ``mid`` is NULL
-    when either side is missing.
+    Adds ``reason`` (``not_json``, ``not_array`` or NULL when usable),
+    ``n_records`` (array elements) and ``records``: an array of
+    ``struct<fecha, compra, venta, mid>`` with one entry per element that is a
+    JSON object.  Quoted numbers count as numbers; ``mid`` is NULL when either
+    side is missing.  As for monetary payloads, well-formed arrays of objects
+    take one pass and only the others the layered decode.
     """
+    staged = responses.select(
+        "*",
+        is_json(F.col("body")).alias("_json"),
+        F.from_json("body", QUOTE_NESTED_SCHEMA).alias("_narr"),
+    )
+    fast_ok = F.coalesce(
+        F.col("_json") & F.startswith(F.ltrim("body"), F.lit("[")) & F.col("_narr").isNotNull(), F.lit(False)
+    )
+    staged = staged.select("*", fast_ok.alias("_fast"))
     arr = F.from_json("body", QUOTE_BODY_SCHEMA)
-    staged = responses.select("*", is_json(F.col("body")).alias("_json"), arr.alias("_arr"))
-    reason = F.when(~F.col("_json"), F.lit("not_json")).when(F.col("_arr").isNull(), F.lit("not_array"))
-
-    def decode(rec: Column) -> Column:
-        parsed = F.from_json(rec, QUOTE_RECORD_SCHEMA)
-        buy = text_to_double(parsed["compra"])
-        sell = text_to_double(parsed["venta"])
-        return F.struct(
-            parsed["fecha"].alias("fecha"),
-            buy.alias("compra"),
-            sell.alias("venta"),
-            ((buy + sell) / F.lit(2.0)).alias("mid"),
-        )
-
-    records = F.transform(F.filter("_arr", is_object), decode)
+    slow_reason = F.when(~F.col("_json"), F.lit("not_json")).when(arr.isNull(), F.lit("not_array"))
+    staged = staged.select("*", F.when(F.col("_fast"), F.lit(None)).otherwise(slow_reason).alias("reason"))
+    usable_slow = ~F.col("_fast") & F.col("reason").isNull()
+    slow_sides = F.transform(
+        F.transform(F.filter(arr, is_object), lambda r: F.from_json(r, QUOTE_RECORD_SCHEMA)), _quote_sides
+    )
+    staged = staged.select(
+        "*",
+        F.when(F.col("_fast"), F.transform("_narr", _quote_sides)).when(usable_slow, slow_sides).alias("_sides"),
+        F.when(F.col("_fast"), F.size("_narr")).when(usable_slow, F.size(arr)).alias("n_records"),
+    )
     return staged.select(
-        *responses.columns,
-        reason.alias("reason"),
-        F.when(reason.isNull(), records).alias("records"),
-        F.when(reason.isNull(), F.col("_arr")).alias("raw_records"),
+        *responses.columns, "reason", "n_records", F.transform("_sides", _quote_record).alias("records")
     )
 
 

@@ -98,12 +98,25 @@ def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "series_catalog")
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions than cores.
+
+    Response bodies are parsed row by row and parsing costs far more than
+    moving the bytes; a table stored in few large row groups would otherwise be
+    decoded by a few tasks.  With many input splits nothing is added.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_monetary_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "monetary_responses")
+    return spread_for_parsing(read_table(spark, tables_dir, "monetary_responses"))
 
 
 def read_quote_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "quote_responses")
+    return spread_for_parsing(read_table(spark, tables_dir, "quote_responses"))
 
 
 def read_fetch_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:

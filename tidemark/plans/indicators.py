@@ -87,11 +87,14 @@ def rolling_correlation(spark: SparkSession, tables_dir: str, n: int = 30) -> Da
     both = F.col("variacion24hs_oficial").isNotNull() & F.col("variacion24hs_blue").isNotNull()
     x = F.when(both, F.col("variacion24hs_oficial"))
     y = F.when(both, F.col("variacion24hs_blue"))
+    # Pearson correlation as covariance over the product of deviations: zero
+    # variance gives NULL through try_divide (corr itself raises under ANSI mode).
+    spread = F.stddev_samp(x).over(frame) * F.stddev_samp(y).over(frame)
     out = g.select(
         "date",
         "dolar_oficial",
         "dolar_blue",
-        F.corr(x, y).over(frame).alias("corr"),
+        F.try_divide(F.covar_samp(x, y).over(frame), spread).alias("corr"),
         F.count(x).over(frame).cast("int").alias("n_pairs"),
     )
     out = out.where(F.col("dolar_oficial").isNotNull() & F.col("dolar_blue").isNotNull())

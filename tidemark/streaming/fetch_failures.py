@@ -5,7 +5,7 @@ number of attempts and of unfinished ones; Spark's state store checkpoints it,
 so a restart neither loses nor double counts rows.  No watermark is set: a row
 is counted however late it arrives.  Each micro-batch emits the groups it
 changed (update mode); the sink replaces them by key in a stored table, then
-rebuilds the per-(window, status) result for the days it touched, where the
+rebuilds the per-(window, status) result for the months it touched, where the
 number of distinct series is exact.
 """
 
@@ -25,7 +25,7 @@ from tidemark.streaming.common import (
     stream_files,
 )
 
-PER_SERIES_SCHEMA = "window_start timestamp, status string, variable string, n long, unfinished long, day date"
+PER_SERIES_SCHEMA = "window_start timestamp, status string, variable string, n long, unfinished long, month date"
 
 
 def hourly_counts(log: DataFrame) -> DataFrame:
@@ -44,21 +44,21 @@ class HourlyFailuresSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        day = F.to_date(F.col("window_start"))
-        changed = batch.select("*", day.alias("day"))
-        days = changed.select("day").distinct()
+        month = F.trunc(F.to_date(F.col("window_start")), "month")
+        changed = batch.select("*", month.alias("month"))
+        months = changed.select("month").distinct()
         keys = ["window_start", "status", "variable"]
-        old = read_or_empty(spark, self.per_series, PER_SERIES_SCHEMA).join(days, "day", "left_semi")
+        old = read_or_empty(spark, self.per_series, PER_SERIES_SCHEMA).join(months, "month", "left_semi")
         kept = old.join(changed.select(*keys), keys, "left_anti")
         merged = kept.unionByName(changed.select(*old.columns))
         staged, path = stage(merged, f"hourly-{batch_id}")
-        overwrite_partitions(staged, self.per_series, "day")
-        result = staged.groupBy("window_start", "status").agg(
+        overwrite_partitions(staged, self.per_series, "month")
+        result = staged.groupBy("window_start", "status", "month").agg(
             F.sum("n").alias("n_attempts"),
             F.count_distinct("variable").alias("n_variables"),
             F.sum("unfinished").alias("n_unfinished"),
-        ).select("*", F.to_date("window_start").alias("day"))
-        overwrite_partitions(result, self.result, "day")
+        )
+        overwrite_partitions(result, self.result, "month")
         remove_staged(spark, path)
 
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.sources.sinks import materialize
+
 
 
 def standard_series(catalog: DataFrame) -> list[str]:
@@ -49,7 +51,8 @@ def align_long_filled(dedup: DataFrame) -> DataFrame:
     """Every series forward-filled on the union of all series' dates, long form.
 
     One row per (variable, date) with date in the union axis and not before the
-    variable's first date.  ``value`` is the observed value or the last earlier
+    variable's first date.  The deduplicated input feeds three branches (axis,
+    first dates, values), so it is computed once and checkpointed.  ``value`` is the observed value or the last earlier
     non-NULL one; ``observed`` tells which.
 
     The axis is numbered once (``date_idx``); each variable then expands the
@@ -58,11 +61,14 @@ def align_long_filled(dedup: DataFrame) -> DataFrame:
     per distinct calendar day; adaptive execution broadcasts it once its
     materialized size is known to be small and keeps the shuffle join otherwise.
     """
+    dedup = materialize(dedup.select("variable", "date", "value"))
     axis = dedup.select("date").distinct()
-    axis = axis.select(
-        "date",
-        (F.row_number().over(Window.orderBy("date")) - 1).alias("date_idx"),
-        (F.count(F.lit(1)).over(Window.partitionBy()) - 1).alias("last_idx"),
+    axis = materialize(
+        axis.select(
+            "date",
+            (F.row_number().over(Window.orderBy("date")) - 1).alias("date_idx"),
+            (F.count(F.lit(1)).over(Window.partitionBy()) - 1).alias("last_idx"),
+        )
     )
     firsts = (
         dedup.groupBy("variable")

@@ -129,18 +129,39 @@ def asof_lookup(probes: DataFrame, reference: DataFrame, probe_key: str, keys: S
 def yoy_change(obs: DataFrame) -> DataFrame:
     """Change against the latest value known on or before the same day a year earlier.
 
-    ``add_months(date, -12)`` maps 29 February to 28 February.
+    ``add_months(date, -12)`` maps 29 February to 28 February.  Each row is
+    emitted twice in one pass, once as a reference at its date and once as a
+    probe at its date a year back; a window per series ordered by that time
+    carries the last reference onto each probe (an as-of join without a range
+    join and without reading the input twice).
     """
-    probes = obs.select("variable", "date", "value", F.add_months("date", -12).alias("_target"))
-    ref = obs.select("variable", F.col("date").alias("ref_date"), F.col("value").alias("ref_value"))
-    found = asof_lookup(probes, ref, "_target", keys=["variable"])
+    ref = F.struct(F.col("date").alias("ref_date"), F.col("value").alias("ref_value"))
+    both = obs.select(
+        "variable",
+        "date",
+        "value",
+        F.explode(
+            F.array(
+                F.struct(F.col("date").alias("t"), F.lit(0).alias("kind"), ref.alias("ref")),
+                F.struct(
+                    F.add_months("date", -12).alias("t"),
+                    F.lit(1).alias("kind"),
+                    F.lit(None).cast("struct<ref_date: date, ref_value: double>").alias("ref"),
+                ),
+            )
+        ).alias("e"),
+    )
+    w = Window.partitionBy("variable").orderBy("e.t", "e.kind").rowsBetween(Window.unboundedPreceding, 0)
+    found = both.select(
+        "variable", "date", "value", "e.kind", F.last("e.ref", ignorenulls=True).over(w).alias("found")
+    ).where(F.col("kind") == 1)
     return found.select(
         "variable",
         "date",
         "value",
-        "ref_date",
-        "ref_value",
-        safe_div(F.col("value") - F.col("ref_value"), F.col("ref_value")).alias("yoy"),
+        F.col("found.ref_date").alias("ref_date"),
+        F.col("found.ref_value").alias("ref_value"),
+        safe_div(F.col("value") - F.col("found.ref_value"), F.col("found.ref_value")).alias("yoy"),
     )
 
 

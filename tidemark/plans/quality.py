@@ -17,40 +17,40 @@ def bronze_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: rows the conform job must repair or ignore.
 
     ``repeated`` counts rows beyond the first copy of rows equal in all four
-    columns; ``conflicting`` counts (valid date, snapshot) pairs with two or
-    more distinct values (NULL and NaN counting as one value, NULL).
+    columns (Spark's grouping treats NULL as NULL and NaN as NaN);
+    ``conflicting`` counts (valid date, snapshot) pairs with two or more
+    distinct values, NULL and NaN counting as one value.
+
+    One shuffle of bronze: rows are hash-partitioned on (variable, date,
+    ingestion_date), which serves both the grouping by all four columns and
+    the grouping by (variable, date, ingestion_date); only small per-group
+    summaries move afterwards.
     """
-    b = tables.read_bronze(spark, tables_dir)
-    per_row = b.groupBy("variable").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(iso_date("date").isNull()).alias("bad_date"),
-        F.count_if(F.col("value").isNull()).alias("null_value"),
-        F.count_if(F.isnan("value")).alias("nan_value"),
-        F.count_distinct("ingestion_date").alias("snapshots"),
-    )
-    distinct_rows = b.groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    repeats = distinct_rows.groupBy("variable").agg(F.sum(F.col("_copies") - 1).alias("repeated"))
-    v = F.when(~F.isnan("value"), F.col("value"))
-    pairs = (
-        b.where(iso_date("date").isNotNull())
-        .select("variable", "date", "ingestion_date", v.alias("v"))
-        .groupBy("variable", "date", "ingestion_date", "v")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy("variable", "date", "ingestion_date")
-        .agg(F.count(F.lit(1)).alias("_values"))
-        .where(F.col("_values") >= 2)
-        .groupBy("variable")
-        .agg(F.count(F.lit(1)).alias("conflicting"))
+    b = tables.read_bronze(spark, tables_dir).repartition("variable", "date", "ingestion_date")
+    copies = b.groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    valid = iso_date("date").isNotNull()
+    missing = F.col("value").isNull() | F.isnan("value")
+    pairs = copies.groupBy("variable", "date", "ingestion_date").agg(
+        F.sum("_copies").alias("_rows"),
+        F.sum(F.col("_copies") - 1).alias("_repeated"),
+        F.sum(F.when(~valid, F.col("_copies")).otherwise(0)).alias("_bad_date"),
+        F.sum(F.when(F.col("value").isNull(), F.col("_copies")).otherwise(0)).alias("_null"),
+        F.sum(F.when(F.isnan("value"), F.col("_copies")).otherwise(0)).alias("_nan"),
+        (F.count_distinct(F.when(~missing, F.col("value"))) + F.max(F.when(missing, 1).otherwise(0))).alias("_values"),
+        F.first(valid).alias("_valid"),
     )
-    return (
-        per_row.join(repeats, "variable", "left")
-        .join(pairs, "variable", "left")
-        .select(
-            "variable", "n_rows", "bad_date", "null_value", "nan_value",
-            F.coalesce("repeated", F.lit(0)).cast("long").alias("repeated"),
-            "snapshots",
-            F.coalesce("conflicting", F.lit(0)).cast("long").alias("conflicting"),
-        )
+    return pairs.groupBy("variable").agg(
+        F.sum("_rows").alias("n_rows"),
+        F.sum("_bad_date").alias("bad_date"),
+        F.sum("_null").alias("null_value"),
+        F.sum("_nan").alias("nan_value"),
+        F.sum("_repeated").alias("repeated"),
+        F.count_distinct("ingestion_date").alias("snapshots"),
+        F.count_if(F.col("_valid") & (F.col("_values") >= 2)).alias("conflicting"),
+    ).select(
+        "variable",
+        *[F.col(c).cast("long").alias(c) for c in
+          ["n_rows", "bad_date", "null_value", "nan_value", "repeated", "snapshots", "conflicting"]],
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import clean_observations, resolve_snapshots
 from tidemark.sources import tables
+from tidemark.sources.sinks import materialize
 
 
 def resolved_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,10 +78,9 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     to know whether it was added or carried over, and whether the next
     snapshot dropped it.
     """
-    r = resolved_snapshots(spark, tables_dir)
-    snaps = r.select("variable", "ingestion_date").distinct()
+    r = materialize(resolved_snapshots(spark, tables_dir))
     ws = Window.partitionBy("variable").orderBy("ingestion_date")
-    snaps = snaps.select(
+    snaps = r.select("variable", "ingestion_date").distinct().select(
         "variable", "ingestion_date",
         F.lag("ingestion_date").over(ws).alias("previous_ingestion"),
         F.lead("ingestion_date").over(ws).alias("next_ingestion"),
@@ -92,6 +92,7 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lag("value").over(wd).alias("_prev_val"),
         F.lead("ingestion_date").over(wd).alias("_next_ing"),
     ).join(snaps, ["variable", "ingestion_date"])
+    rows = materialize(rows)
     carried = F.col("_prev_ing").eqNullSafe(F.col("previous_ingestion"))
     per_snapshot = rows.where(F.col("previous_ingestion").isNotNull()).groupBy("variable", "ingestion_date").agg(
         F.count_if(~carried).alias("added"),

@@ -16,6 +16,7 @@ from tidemark.operators.align import align_long_filled, align_wide
 from tidemark.operators.dedup import LATEST_OBSERVATION_SQL, latest_observation
 from tidemark.operators.fill import forward_fill
 from tidemark.sources import tables
+from tidemark.sources.sinks import materialize
 
 
 def _dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +154,7 @@ def parallel_gaps_all_feeds(spark: SparkSession, tables_dir: str, official: str
         return spark.createDataFrame(
             [], "variable string, date date, official double, quote double, gap double, spread double"
         )
-    dedup = _dedup_of(spark, tables_dir, [official, *feed_names])
+    dedup = materialize(_dedup_of(spark, tables_dir, [official, *feed_names]).select("variable", "date", "value"))
     quotes = dedup.where(F.col("variable").isin(feed_names)).select(
         "variable", "date", F.col("value").alias("quote"), F.lit(None).cast("double").alias("official")
     )
@@ -180,9 +181,11 @@ def asof_official_for_quotes(spark: SparkSession, tables_dir: str, official: str
     one row per day), then joins back to the quote rows on the date.
     """
     feeds = _quote_feeds(spark, tables_dir)
-    dedup = _dedup(spark, tables_dir)
-    quotes = ops.observed(dedup.join(feeds, "variable", "left_semi"))
-    off = ops.observed(dedup.where(F.col("variable") == official)).select(
+    names = feeds.select("variable").union(spark.createDataFrame([(official,)], "variable string"))
+    bronze = tables.read_bronze(spark, tables_dir).join(names, "variable", "left_semi")
+    dedup = materialize(ops.observed(latest_observation(bronze)))
+    quotes = dedup.join(feeds, "variable", "left_semi")
+    off = dedup.where(F.col("variable") == official).select(
         F.col("date").alias("ref_date"), F.col("value").alias("ref_value")
     )
     probe_dates = quotes.select("date").distinct()
@@ -206,9 +209,9 @@ def cumulative_inflation_index(spark: SparkSession, tables_dir: str, series: str
 def real_official_rate(spark: SparkSession, tables_dir: str, official: str = "dolar_oficial",
                        inflation: str = "inflacion") -> DataFrame:
     """Official rate deflated by the cumulative inflation index known on each date."""
-    dedup = _dedup_of(spark, tables_dir, [official, inflation])
-    index = ops.running_index(ops.observed(dedup.where(F.col("variable") == inflation)))
-    rate = ops.observed(dedup.where(F.col("variable") == official)).select("date", "value")
+    dedup = materialize(ops.observed(_dedup_of(spark, tables_dir, [official, inflation])))
+    index = ops.running_index(dedup.where(F.col("variable") == inflation))
+    rate = dedup.where(F.col("variable") == official).select("date", "value")
     found = ops.asof_lookup(
         rate, index.select(F.col("date").alias("ref_date"), F.col("index").alias("ref_value")), "date"
     )

@@ -97,3 +97,15 @@ def swap_in(spark: SparkSession, staged: str, target: str) -> None:
             raise OSError(f"could not move {target} aside")
     if not fs.rename(staged_path, target_path):
         raise OSError(f"could not move {staged} to {target}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+
+    Used where one intermediate (for example the deduplicated long table)
+    feeds several branches of a plan: without it every branch would recompute
+    the intermediate from bronze, shuffle included.  The checkpoint folder is
+    the shared one the cluster names, so the result survives executor loss.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

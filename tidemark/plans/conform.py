@@ -102,3 +102,48 @@ SELECT date,
 FROM wide
 WINDOW w AS (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+def scan_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every snapshot row of the standard series, read with the fixed bronze schema.
+
+    The filter on ``variable`` reaches the Parquet scan (and prunes partitions
+    of a partitioned bronze store).
+    """
+    series = standard_series(tables.read_catalog(spark, tables_dir))
+    return tables.read_bronze(spark, tables_dir).where(F.col("variable").isin(series))
+
+
+def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows typed for the conform step: DATE dates, NaN values as NULL.
+
+    Rows whose date text is not a real ``yyyy-MM-dd`` day are dropped.
+    """
+    return clean_observations(tables.read_bronze(spark, tables_dir))
+
+
+def project_series(spark: SparkSession, tables_dir: str, series: str = "dolar_oficial") -> DataFrame:
+    """One series' deduplicated values as ``date`` and a column named after the series."""
+    bronze = tables.read_bronze(spark, tables_dir).where(F.col("variable") == series)
+    return latest_observation(bronze).select("date", F.col("value").alias(series))
+
+
+SCAN_SERIES_SQL = """
+SELECT * FROM bronze_observations
+WHERE variable IN (SELECT variable FROM series_catalog WHERE silver_order IS NOT NULL)
+"""
+
+PARSE_DATES_SQL = """
+SELECT * FROM (
+    SELECT variable,
+           CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS date,
+           CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+           ingestion_date
+    FROM bronze_observations
+) WHERE date IS NOT NULL
+"""
+
+PROJECT_SERIES_SQL = f"""
+SELECT date, value AS dolar_oficial FROM ({LATEST_OBSERVATION_SQL}) WHERE variable = 'dolar_oficial'
+"""

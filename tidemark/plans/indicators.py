@@ -202,3 +202,47 @@ SELECT min(date) AS start_date, max(date) AS end_date, count(*) AS n_rows, max(b
        avg(brecha) AS mean_brecha, arg_min(date, (-brecha, date)) AS peak_date
 FROM r WHERE above GROUP BY run_id
 """
+
+
+def lag_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The previous silver row's official rate, parallel rate and monetary base."""
+    silver = silver_from_tables(spark, tables_dir)
+    w = Window.orderBy("date")
+    return silver.select(
+        "date",
+        F.lag("dolar_oficial").over(w).alias("lag_oficial"),
+        F.lag("dolar_blue").over(w).alias("lag_blue"),
+        F.lag("base_monetaria").over(w).alias("lag_base"),
+    )
+
+
+def rolling_mean(spark: SparkSession, tables_dir: str, rows: int = 7) -> DataFrame:
+    """Mean official rate over each silver row and up to ``rows - 1`` before it."""
+    silver = silver_from_tables(spark, tables_dir)
+    frame = Window.orderBy("date").rowsBetween(-(rows - 1), 0)
+    return silver.select("date", "dolar_oficial", F.avg("dolar_oficial").over(frame).alias("oficial_promedio7d"))
+
+
+def rolling_volatility(spark: SparkSession, tables_dir: str, rows: int = 7) -> DataFrame:
+    """Sample standard deviation of the official rate's level over the same frame."""
+    silver = silver_from_tables(spark, tables_dir)
+    frame = Window.orderBy("date").rowsBetween(-(rows - 1), 0)
+    return silver.select("date", "dolar_oficial", F.stddev_samp("dolar_oficial").over(frame).alias("volatilidad7d"))
+
+
+LAG_VALUES_SQL = f"""
+SELECT date, lag(dolar_oficial) OVER w AS lag_oficial, lag(dolar_blue) OVER w AS lag_blue,
+       lag(base_monetaria) OVER w AS lag_base
+FROM ({SILVER_SQL}) WINDOW w AS (ORDER BY date)
+"""
+
+ROLLING_MEAN_SQL = f"""
+SELECT date, dolar_oficial, avg(dolar_oficial) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS oficial_promedio7d
+FROM ({SILVER_SQL})
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+SELECT date, dolar_oficial,
+       stddev_samp(dolar_oficial) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS volatilidad7d
+FROM ({SILVER_SQL})
+"""

@@ -416,3 +416,92 @@ SELECT ok.response_id,
         OR coalesce(per.text_valor, 0) > 0 OR coalesce(per.null_valor, 0) > 0) AS drifted
 FROM ok LEFT JOIN per USING (response_id)
 """
+
+
+def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed response labelled ``ok`` or ``rejected`` with the reason."""
+    mon = monetary_named(spark, tables_dir)
+    mon_reason = F.coalesce(F.col("reason"), F.when(F.col("variable").isNull(), F.lit("unknown_series")))
+    mon = mon.select("response_id", F.lit("monetary").alias("source"), "variable", "run_date", mon_reason.alias("reason"))
+    quo = quotes_named(spark, tables_dir).select(
+        "response_id", F.lit("quote").alias("source"), "variable", "run_date", "reason"
+    )
+    both = mon.unionByName(quo)
+    status = F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected"))
+    return both.select("response_id", "source", "variable", "run_date", status.alias("status"), "reason")
+
+
+def canonical_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of every usable payload under canonical names: ``date`` and ``value``.
+
+    Monetary ``fecha``/``valor`` and quote ``fecha``/mid of ``compra`` and
+    ``venta`` become ``date``/``value``; each row keeps its ``response_id``.
+    """
+    mon = monetary_named(spark, tables_dir).where(F.col("reason").isNull() & F.col("variable").isNotNull())
+    quo = quotes_named(spark, tables_dir).where(F.col("reason").isNull())
+    m = mon.select("response_id", "variable", "run_date", F.inline(
+        F.transform("records", lambda r: F.struct(r["fecha"].alias("date"), r["value"].alias("value")))))
+    q = quo.select("response_id", "variable", "run_date", F.inline(
+        F.transform("records", lambda r: F.struct(r["fecha"].alias("date"), r["mid"].alias("value")))))
+    return m.unionByName(q)
+
+
+def rename_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of both feeds as ``response_id, date, value``."""
+    return canonical_records(spark, tables_dir).select("response_id", "date", "value")
+
+
+def tag_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records tagged with their series and snapshot day, as bronze rows plus ``response_id``."""
+    return canonical_records(spark, tables_dir).select(
+        "date", "value", "variable", F.col("run_date").alias("ingestion_date"), "response_id"
+    )
+
+
+def filter_date_range(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START) -> DataFrame:
+    """Tagged records whose date text lies between ``start`` and the run day, inclusive."""
+    rows = tag_lineage(spark, tables_dir)
+    return rows.where(in_range(F.col("date"), start, F.col("ingestion_date")))
+
+
+def format_run_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run day of every landed response as ``yyyy-MM-dd`` text (the snapshot label)."""
+    mon = tables.read_monetary_responses(spark, tables_dir).select("response_id", "run_date")
+    quo = tables.read_quote_responses(spark, tables_dir).select("response_id", "run_date")
+    return mon.unionByName(quo).select(
+        "response_id", "run_date", F.date_format("run_date", "yyyy-MM-dd").alias("run_day")
+    )
+
+
+VALIDATE_PAYLOADS_SQL = f"""
+SELECT response_id, source, variable, run_date,
+       CASE WHEN reason IS NULL THEN 'ok' ELSE 'rejected' END AS status, reason
+FROM (
+    SELECT m.response_id, 'monetary' AS source, c.variable, m.run_date,
+           coalesce(m.reason, CASE WHEN c.variable IS NULL THEN 'unknown_series' END) AS reason
+    FROM ({_MONETARY_CLASSIFIED}) m
+    LEFT JOIN (SELECT series_id, variable FROM series_catalog WHERE series_id IS NOT NULL) c USING (series_id)
+    UNION ALL
+    SELECT response_id, 'quote', 'dolar_' || feed, run_date, reason FROM ({_QUOTE_CLASSIFIED})
+)
+"""
+
+_TAGGED = f"""
+    SELECT c.fecha AS date, c.value, c.variable, c.run_date AS ingestion_date, c.response_id
+    FROM ({_SNAPSHOT_CANDIDATES}) c
+"""
+
+RENAME_CANONICAL_SQL = f"SELECT response_id, date, value FROM ({_TAGGED})"
+
+TAG_LINEAGE_SQL = f"SELECT * FROM ({_TAGGED})"
+
+FILTER_DATE_RANGE_SQL = f"""
+SELECT * FROM ({_TAGGED})
+WHERE date >= '2022-12-01' AND date <= strftime(ingestion_date, '%Y-%m-%d')
+"""
+
+FORMAT_RUN_DATE_SQL = """
+SELECT response_id, run_date, strftime(run_date, '%Y-%m-%d') AS run_day FROM monetary_responses
+UNION ALL
+SELECT response_id, run_date, strftime(run_date, '%Y-%m-%d') FROM quote_responses
+"""

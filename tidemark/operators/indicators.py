@@ -69,3 +69,42 @@ def gold_indicators(
     if drop_incomplete:
         out = out.where(of.isNotNull() & bl.isNotNull())
     return out
+
+
+def gold_indicators_blocked(
+    silver: DataFrame,
+    official: str = "dolar_oficial",
+    parallel: str = "dolar_blue",
+    money: str = "base_monetaria",
+    window_rows: int = 7,
+    block_rows: int = 4096,
+    width_days: int = 366,
+    drop_incomplete: bool = True,
+) -> DataFrame:
+    """``gold_indicators`` for one long timeline, computed per block of rows.
+
+    Rows are numbered globally (``timeline.number_rows``), each block receives
+    the ``window_rows - 1`` rows before it, and the row-step changes and
+    rolling statistics run per block; only each block's own rows are kept.
+    """
+    from tidemark.operators.timeline import number_rows, with_halo
+
+    numbered = number_rows(silver, width_days)
+    blocks = with_halo(numbered, window_rows - 1, block_rows)
+    w = Window.partitionBy("_block").orderBy("_idx")
+    frame = w.rowsBetween(-(window_rows - 1), 0)
+    of, bl, bm = F.col(official), F.col(parallel), F.col(money)
+    out = blocks.select(
+        *silver.columns,
+        "_own",
+        relative_gap(bl, of).alias("brecha"),
+        absolute_spread(bl, of).alias("spread"),
+        pct_change(of, F.lag(of).over(w)).alias("variacion24hs_oficial"),
+        pct_change(bl, F.lag(bl).over(w)).alias("variacion24hs_blue"),
+        pct_change(bm, F.lag(bm).over(w)).alias("variacion24hs_emision"),
+        F.avg(of).over(frame).alias("oficial_promedio7d"),
+        F.stddev_samp(of).over(frame).alias("volatilidad7d"),
+    ).where("_own").drop("_own")
+    if drop_incomplete:
+        out = out.where(of.isNotNull() & bl.isNotNull())
+    return out

@@ -8,6 +8,7 @@ date and one DOUBLE column per series, in the catalog's ``silver_order``.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,27 @@ from pyspark.sql import functions as F
 from tidemark.operators.align import align_wide, standard_series
 from tidemark.operators.dedup import LATEST_OBSERVATION_SQL, clean_observations, latest_observation
 from tidemark.operators.fill import forward_fill
+from tidemark.operators.timeline import forward_fill_bucketed
 from tidemark.sources import tables
-from tidemark.sources.sinks import new_output_dir, write_table
+from tidemark.sources.sinks import materialize, new_output_dir, write_table
 
+log = logging.getLogger(__name__)
 
-def silver_frame(bronze: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Silver from a bronze DataFrame: dedup -> align -> forward fill."""
+
+def silver_frame(bronze: DataFrame, series: Sequence[str], bucket_days: int | None = None) -> DataFrame:
+    """Silver from a bronze DataFrame: dedup -> align -> forward fill.
+
+    The aligned table has at most one row per calendar day, so by default the
+    fill is one ordered window.  For a timeline too long for one task, pass
+    ``bucket_days``: the aligned table is checkpointed once and filled per
+    time bucket with the last values carried across buckets (same result).
+    """
     series = list(series)
     dedup = latest_observation(bronze.where(F.col("variable").isin(series)))
-    return forward_fill(align_wide(dedup, series), series)
+    aligned = align_wide(dedup, series)
+    if bucket_days is None:
+        return forward_fill(aligned, series)
+    return forward_fill_bucketed(materialize(aligned), series, bucket_days)
 
 
 def silver_from_tables(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -68,13 +81,20 @@ def conform_counts(bronze: DataFrame, series: Sequence[str], silver: DataFrame)
 def build_silver(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Run the conform job: write silver (replacing it) and return the stored table.
 
-    ``output`` defaults to a fresh folder below the work root.  The per-series
-    row counts of the run are logged through ``conform_counts``.
+    ``output`` defaults to a fresh folder below the work root.  The row counts
+    per series before and after deduplication, and silver's row count, are
+    written beside the table (``<output>_row_counts``) and logged.
     """
-    silver = silver_from_tables(spark, tables_dir)
+    series = standard_series(tables.read_catalog(spark, tables_dir))
+    bronze = tables.read_bronze(spark, tables_dir)
     path = output or new_output_dir(spark, "silver")
-    write_table(silver.coalesce(1), path)
-    return spark.read.parquet(path)
+    write_table(silver_frame(bronze, series).coalesce(1), path)
+    stored = spark.read.parquet(path)
+    counts_path = f"{path.rstrip('/')}_row_counts"
+    write_table(conform_counts(bronze, series, stored).coalesce(1), counts_path)
+    for row in spark.read.parquet(counts_path).collect():
+        log.info("conform %s %s: %d rows", row["stage"], row["variable"] or "-", row["n_rows"])
+    return stored
 
 
 STANDARD_SERIES = ["dolar_oficial", "reservas", "base_monetaria", "inflacion", "dolar_blue"]

@@ -40,10 +40,11 @@ def test_build_silver_stores_table_and_row_counts(spark, small_dir):
 
     out = new_output_dir(spark, "silver_test")
     stored = conform.build_silver(spark, small_dir, output=out)
+    n_silver = stored.count()
     counts = {(r["stage"], r["variable"]): r["n_rows"] for r in spark.read.parquet(out + "_row_counts").collect()}
-    assert counts[("silver", None)] == stored.count()
+    assert counts[("silver", None)] == n_silver
     bronze = tables.read_bronze(spark, small_dir)
     assert counts[("bronze", "dolar_oficial")] == bronze.where("variable = 'dolar_oficial'").count()
     assert counts[("deduplicated", "dolar_oficial")] <= counts[("bronze", "dolar_oficial")]
     # A second run replaces the table instead of adding to it.
-    assert conform.build_silver(spark, small_dir, output=out).count() == stored.count()
+    assert conform.build_silver(spark, small_dir, output=out).count() == n_silver

@@ -10,9 +10,9 @@ later ones.  The rule used throughout the library:
 * across snapshots the newest ``ingestion_date`` wins, even when its value is
   NULL, so a stale value never beats its revision.
 
-Plan shape: the raw rows are hash-partitioned once on (variable, date); the
-per-snapshot and the per-date aggregation then both run inside that partitioning
-with no second exchange.  The key is fine grained, so a series holding a large
+Plan shape: the raw rows are hash-partitioned once on (variable, date text);
+the per-snapshot and the per-date aggregation then both run inside that
+partitioning with no second exchange.  The key is fine grained, so a series holding a large
 share of all rows still spreads over every partition.
 """
 
@@ -44,20 +44,62 @@ def resolve_snapshots(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def snapshot_values(bronze: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One resolved value per (variable, date, ingestion_date), valid dates only.
+
+    Columns: ``variable, _text, date, ingestion_date, value``; ``_text`` is the
+    date as written (canonical for a valid date).  The output is
+    hash-partitioned on (variable, _text), so windows and aggregates keyed by
+    (variable, _text) need no further shuffle.
+    """
+    spread = bronze.repartition(*keys, "variable", "date")
+    typed = spread.select(
+        *keys,
+        "variable",
+        F.col("date").alias("_text"),
+        iso_date("date").alias("_date"),
+        clean_double("value").alias("value"),
+        "ingestion_date",
+    )
+    snaps = typed.groupBy(*keys, "variable", "_text", "ingestion_date").agg(
+        F.max("value").alias("value"), F.any_value("_date").alias("date")
+    )
+    return snaps.where(F.col("date").isNotNull()).select(*keys, "variable", "_text", "date", "ingestion_date", "value")
+
+
 def latest_observation(bronze: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Deduplicated long table: one row per (variable, date).
 
     Columns: ``variable, date, value, ingestion_date, n_snapshots`` where
     ``ingestion_date`` is the newest snapshot holding the pair and
     ``n_snapshots`` the number of distinct snapshots holding it.
+
+    Rows are shuffled on the raw date text (for a valid date the text is
+    canonical, so grouping on it equals grouping on the date), and the date is
+    parsed after the shuffle, in parallel, whatever the layout of the input
+    files.  Rows with invalid dates are dropped after the aggregation.
     """
-    clean = clean_observations(bronze, keys).repartition(*keys, "variable", "date")
-    snaps = resolve_snapshots(clean, keys)
-    return snaps.groupBy(*keys, "variable", "date").agg(
+    spread = bronze.repartition(*keys, "variable", "date")
+    typed = spread.select(
+        *keys,
+        "variable",
+        F.col("date").alias("_text"),
+        iso_date("date").alias("_date"),
+        clean_double("value").alias("value"),
+        "ingestion_date",
+    )
+    snaps = typed.groupBy(*keys, "variable", "_text", "ingestion_date").agg(
+        F.max("value").alias("value"), F.any_value("_date").alias("_date")
+    )
+    latest = snaps.groupBy(*keys, "variable", "_text").agg(
+        F.any_value("_date").alias("date"),
         F.max_by("value", "ingestion_date").alias("value"),
         F.max("ingestion_date").alias("ingestion_date"),
         F.count(F.lit(1)).alias("n_snapshots"),
     )
+    return latest.where(F.col("date").isNotNull()).select(
+        *keys, "variable", "date", "value", "ingestion_date", "n_snapshots"
+    )
 
 
 # DuckDB statement of the same rule, over the table ``bronze_observations``.

@@ -12,15 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.dedup import clean_observations, resolve_snapshots
+from tidemark.operators.dedup import snapshot_values
 from tidemark.sources import tables
 from tidemark.sources.sinks import materialize
 
 
 def resolved_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``variable, date, ingestion_date, value``: one resolved value per snapshot."""
-    clean = clean_observations(tables.read_bronze(spark, tables_dir)).repartition("variable", "date")
-    return resolve_snapshots(clean)
+    """``variable, _text, date, ingestion_date, value``: one resolved value per snapshot.
+
+    Partitioned on (variable, _text), the date as written; windows below are
+    keyed on it so they reuse that partitioning.
+    """
+    return snapshot_values(tables.read_bronze(spark, tables_dir))
 
 
 def _changed(value, prev):
@@ -31,14 +34,15 @@ def _changed(value, prev):
 def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series and date: first and latest published value, snapshots and changes."""
     r = resolved_snapshots(spark, tables_dir)
-    w = Window.partitionBy("variable", "date").orderBy("ingestion_date")
+    w = Window.partitionBy("variable", "_text").orderBy("ingestion_date")
     prev = F.lag("value").over(w)
     first = F.row_number().over(w) == 1
     steps = r.select(
-        "variable", "date", "ingestion_date", "value",
+        "variable", "_text", "date", "ingestion_date", "value",
         F.when(~first & _changed(F.col("value"), prev), 1).otherwise(0).alias("_chg"),
     )
-    h = steps.groupBy("variable", "date").agg(
+    h = steps.groupBy("variable", "_text").agg(
+        F.any_value("date").alias("date"),
         F.min("ingestion_date").alias("first_ingestion"),
         F.max("ingestion_date").alias("last_ingestion"),
         F.min_by("value", "ingestion_date").alias("first_value"),
@@ -46,7 +50,7 @@ def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_snapshots"),
         F.sum("_chg").cast("long").alias("n_changes"),
     )
-    return h.select("*", (F.col("last_value") - F.col("first_value")).alias("revision"))
+    return h.drop("_text").select("*", (F.col("last_value") - F.col("first_value")).alias("revision"))
 
 
 def revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,9 +89,9 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lag("ingestion_date").over(ws).alias("previous_ingestion"),
         F.lead("ingestion_date").over(ws).alias("next_ingestion"),
     )
-    wd = Window.partitionBy("variable", "date").orderBy("ingestion_date")
+    wd = Window.partitionBy("variable", "_text").orderBy("ingestion_date")
     rows = r.select(
-        "variable", "date", "ingestion_date", "value",
+        "variable", "_text", "ingestion_date", "value",
         F.lag("ingestion_date").over(wd).alias("_prev_ing"),
         F.lag("value").over(wd).alias("_prev_val"),
         F.lead("ingestion_date").over(wd).alias("_next_ing"),
@@ -121,10 +125,11 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vintage_first_release_gap(spark: SparkSession, tables_dir: str, lag_days: int = 30) -> DataFrame:
     """First published value against the value published up to ``lag_days`` later."""
     r = resolved_snapshots(spark, tables_dir)
-    w = Window.partitionBy("variable", "date")
+    w = Window.partitionBy("variable", "_text")
     staged = r.select("*", F.min("ingestion_date").over(w).alias("first_ingestion"))
     within = F.col("ingestion_date") <= F.date_add("first_ingestion", lag_days)
-    g = staged.groupBy("variable", "date", "first_ingestion").agg(
+    g = staged.groupBy("variable", "_text", "first_ingestion").agg(
+        F.any_value("date").alias("date"),
         F.min_by("value", "ingestion_date").alias("first_value"),
         F.max(F.when(within, F.col("ingestion_date"))).alias("later_ingestion"),
         F.max_by("value", F.when(within, F.col("ingestion_date"))).alias("later_value"),

@@ -9,7 +9,6 @@ import pytest
 from tests.compare import assert_same_rows, spark_rows
 from tidemark.plans import refresh
 from tidemark.sources.sinks import new_output_dir
-from tidemark.sources.tables import read_partitioned_bronze
 
 CASES = [
     (refresh.refresh_all, refresh.REFRESH_ALL_SQL, ["date"]),
@@ -37,12 +36,15 @@ def test_rerun_twice_equals_once(spark, small_dir):
 
 
 def test_catch_up_second_run_adds_nothing(spark, small_dir):
+    from tidemark.sources import tables
+
     store = new_output_dir(spark, "catch_store")
+    history = tables.read_bronze(spark, small_dir)
     first = refresh.catch_up_missing_days(spark, small_dir, store=store).count()
-    before = read_partitioned_bronze(spark, store).count()
+    before = refresh.current_bronze(spark, history, store).count()
     assert refresh.catch_up_missing_days(spark, small_dir, store=store).count() == 0
-    assert read_partitioned_bronze(spark, store).count() == before
-    assert first >= 0
+    assert refresh.current_bronze(spark, history, store).count() == before
+    assert first > 0
 
 
 def test_gold_upsert_repeated_run_finds_no_changes(spark, small_dir):

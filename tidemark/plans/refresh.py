@@ -6,6 +6,11 @@ dynamic partition overwrite, which rewrites only the partitions present in the
 new rows; appending new snapshots never touches existing folders.  Tables that
 are rebuilt as a whole (silver, gold, compacted bronze) are written to a fresh
 folder first and swapped in only once complete.
+
+Bronze as it stands is the store plus, when the older history lives in another
+table (the long ``bronze_observations`` table), the history rows of every
+(variable, ingestion_date) group the store does not hold.  Jobs write only the
+partitions they change; the history is read, never copied or rewritten.
 """
 
 from __future__ import annotations
@@ -42,10 +47,23 @@ def load_bronze_store(spark: SparkSession, tables_dir: str, store: str) -> str:
     return store
 
 
-def _fresh_store(spark: SparkSession, tables_dir: str, store: str | None) -> str:
-    if store is not None and path_exists(spark, store):
-        return store
-    return load_bronze_store(spark, tables_dir, store or new_output_dir(spark, "bronze_store"))
+def current_bronze(spark: SparkSession, history: DataFrame | None, store: str) -> DataFrame:
+    """Bronze as it stands: the store's partitions plus the history groups it does not replace.
+
+    The group list of the store (one row per snapshot) is small next to the
+    history; adaptive execution broadcasts it for the anti-join, so the history
+    is filtered where it is read.
+    """
+    if not path_exists(spark, store):
+        if history is None:
+            raise ValueError(f"no bronze at {store}")
+        return history.select(*BRONZE_COLUMNS)
+    stored = read_partitioned_bronze(spark, store)
+    if history is None:
+        return stored
+    groups = stored.select("variable", "ingestion_date").distinct()
+    kept = history.join(groups, ["variable", "ingestion_date"], "left_anti")
+    return kept.select(*BRONZE_COLUMNS).unionByName(stored)
 
 
 def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -67,21 +85,21 @@ def _latest_run_day(spark: SparkSession, tables_dir: str):
 
 def rerun_run_day(spark: SparkSession, tables_dir: str, run_day: str | None = None,
                   start: str = DEFAULT_START, store: str | None = None) -> DataFrame:
-    """Re-ingest one run day into the bronze store; return the store's content.
+    """Re-ingest one run day into the bronze store; return bronze as it then stands.
 
     Only the (variable, run day) partitions that receive new rows are
     overwritten; a series with no usable payload for the day keeps its old
-    rows, and every other partition stays as it is.  The day's rejected
-    payloads are written next to the store.  ``run_day`` defaults to the latest
-    run day among the landed responses.
+    rows, and every other partition and history row stays as it is.  The day's
+    rejected payloads are written next to the store.  ``run_day`` defaults to
+    the latest run day among the landed responses.
     """
-    store = _fresh_store(spark, tables_dir, store)
+    store = store or new_output_dir(spark, "bronze_store")
     day = run_day or _latest_run_day(spark, tables_dir)
     rows = snapshot_rows(spark, tables_dir, start, run_day=str(day)).select(*BRONZE_COLUMNS)
     write_snapshot_partitions(rows, store, repartition=False)
     rejects = payload_rejects(spark, tables_dir).where(F.col("run_date") == F.lit(str(day)).cast("date"))
     rejects.write.mode("overwrite").parquet(f"{store.rstrip('/')}_rejects/run_day={day}")
-    return read_partitioned_bronze(spark, store)
+    return current_bronze(spark, tables.read_bronze(spark, tables_dir), store)
 
 
 def catch_up_missing_days(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
@@ -89,13 +107,15 @@ def catch_up_missing_days(spark: SparkSession, tables_dir: str, start: str = DEF
     """Ingest the snapshots whose responses landed but that never reached bronze.
 
     Candidates are the (variable, run day) snapshots the ingest makes from the
-    landed responses; those already present in the store are skipped, so a
-    second run adds nothing.  The missing snapshots are staged, appended as new
-    partitions (existing ones are never rewritten) and recorded in a catch-up
-    log next to the store.  Returns what this run caught up.
+    landed responses; those already present in bronze (history or store) are
+    skipped, so a second run adds nothing.  The missing snapshots are staged,
+    appended to the store as new partitions (existing ones are never
+    rewritten) and recorded in a catch-up log next to the store.  Returns what
+    this run caught up.
     """
-    store = _fresh_store(spark, tables_dir, store)
-    existing = read_partitioned_bronze(spark, store).select("variable", "ingestion_date").distinct()
+    store = store or new_output_dir(spark, "bronze_store")
+    history = tables.read_bronze(spark, tables_dir)
+    existing = current_bronze(spark, history, store).select("variable", "ingestion_date").distinct()
     todo = snapshot_rows(spark, tables_dir, start).join(existing, ["variable", "ingestion_date"], "left_anti")
     staged = _stage(spark, todo, "catch_up")
     append_snapshot_partitions(staged.select(*BRONZE_COLUMNS), store)
@@ -108,11 +128,11 @@ def catch_up_missing_days(spark: SparkSession, tables_dir: str, start: str = DEF
 
 def combined_bronze(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
                     store: str | None = None) -> DataFrame:
-    """Land every decoded snapshot into the store and return the resulting bronze."""
-    store = _fresh_store(spark, tables_dir, store)
+    """Land every decoded snapshot into the store and return bronze as it then stands."""
+    store = store or new_output_dir(spark, "bronze_store")
     rows = snapshot_rows(spark, tables_dir, start).select(*BRONZE_COLUMNS)
     write_snapshot_partitions(rows, store, repartition=False)
-    return read_partitioned_bronze(spark, store)
+    return current_bronze(spark, tables.read_bronze(spark, tables_dir), store)
 
 
 def check_standard_series(bronze: DataFrame, series: list[str]) -> None:
@@ -135,8 +155,7 @@ def refresh_all(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START
     writing silver.  Rerunning on the same inputs rewrites the same tables.
     """
     root = root or new_output_dir(spark, "refresh")
-    store = f"{root}/bronze"
-    bronze = combined_bronze(spark, tables_dir, start, store)
+    bronze = combined_bronze(spark, tables_dir, start, f"{root}/bronze")
     payload_rejects(spark, tables_dir).write.mode("overwrite").parquet(f"{root}/payload_rejects")
     series = standard_series(tables.read_catalog(spark, tables_dir))
     check_standard_series(bronze, series)
@@ -299,9 +318,14 @@ def compact_bronze(bronze: DataFrame, keep_days: int = 30) -> DataFrame:
 
 def bronze_compaction(spark: SparkSession, tables_dir: str, keep_days: int = 30,
                       store: str | None = None) -> DataFrame:
-    """Rewrite the bronze store compacted, swapping it in only once complete."""
-    store = _fresh_store(spark, tables_dir, store)
-    compacted = compact_bronze(read_partitioned_bronze(spark, store), keep_days)
+    """Rewrite bronze compacted into the store, swapping it in only once complete.
+
+    The compacted table replaces bronze as a whole, so it is the new store on
+    its own; the history it was computed from is not read again.
+    """
+    store = store or new_output_dir(spark, "bronze_store")
+    history = tables.read_bronze(spark, tables_dir)
+    compacted = compact_bronze(current_bronze(spark, history, store), keep_days)
     staged = new_output_dir(spark, "bronze_compacted")
     write_snapshot_partitions(compacted, staged)
     swap_in(spark, staged, store)

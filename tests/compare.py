@@ -19,7 +19,7 @@ TABLES = [
 
 
 class DuckOracle:
-    """Runs reference SQL over a table folder, each table a view under its name."""
+    """Runs SQL statements over a table folder, each table a view under its name."""
 
     def __init__(self) -> None:
         self._cons: dict[str, duckdb.DuckDBPyConnection] = {}

@@ -1,4 +1,4 @@
-"""Small hand-built inputs with known answers: published gold rows, edge cases, payloads."""
+"""Small hand-built inputs with known answers: a sample of gold rows, edge cases, payloads."""
 
 from __future__ import annotations
 
@@ -27,8 +27,9 @@ def close(a, b, tol=1e-6):
     return math.isclose(a, b, rel_tol=0, abs_tol=tol)
 
 
-def test_published_gold_rows(spark):
-    # The six rates before 2026-03-27 are fitted so the published volatility is reproduced.
+def test_sample_gold_rows(spark):
+    # A known sample of gold rows from 2026-03-27 on; the six official rates
+    # before it are chosen so that the sample's volatility figures come out.
     rows = [
         ("2026-03-21", 1393.44, None),
         ("2026-03-22", 1393.44, None),

@@ -91,17 +91,17 @@ def monthly_resample(obs: DataFrame) -> DataFrame:
     )
 
 
-def asof_lookup(probes: DataFrame, reference: DataFrame, probe_key: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Attach to each probe row the latest reference row at or before its key.
+def asof_lookup(probes: DataFrame, known: DataFrame, probe_key: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Attach to each probe row the latest known row at or before its key.
 
-    ``probes`` has columns ``*keys, <probe_key>, ...``; ``reference`` has
+    ``probes`` has columns ``*keys, <probe_key>, ...``; ``known`` has
     ``*keys, ref_date, ref_value``.  Both are stacked into one frame ordered by
-    date (a reference row sorts before a probe on the same date) and the last
-    reference seen is carried forward onto each probe, an as-of join expressed
+    date (a known row sorts before a probe on the same date) and the last
+    known row seen is carried forward onto each probe, an as-of join expressed
     as one window instead of a range join.
     """
     probe_cols = [c for c in probes.columns]
-    ref = reference.select(
+    ref = known.select(
         *keys,
         F.col("ref_date").alias("_t"),
         F.lit(0).alias("_kind"),
@@ -130,9 +130,9 @@ def yoy_change(obs: DataFrame) -> DataFrame:
     """Change against the latest value known on or before the same day a year earlier.
 
     ``add_months(date, -12)`` maps 29 February to 28 February.  Each row is
-    emitted twice in one pass, once as a reference at its date and once as a
-    probe at its date a year back; a window per series ordered by that time
-    carries the last reference onto each probe (an as-of join without a range
+    emitted twice in one pass, once as a known value at its date and once as
+    a probe at its date a year back; a window per series ordered by that time
+    carries the last known value onto each probe (an as-of join without a range
     join and without reading the input twice).
     """
     ref = F.struct(F.col("date").alias("ref_date"), F.col("value").alias("ref_value"))
@@ -240,7 +240,7 @@ def ewma_volatility(changes: DataFrame, lam: float = 0.94) -> DataFrame:
 def change_outliers(changes: DataFrame, k: float = 4.0, n: int = 30, min_history: int = 10) -> DataFrame:
     """Changes more than ``k`` sample deviations from the mean of the ``n`` rows before.
 
-    The reference frame excludes the row itself; at least ``min_history``
+    The comparison frame excludes the row itself; at least ``min_history``
     non-NULL earlier changes and a positive deviation are required.
     """
     before = _by_series().rowsBetween(-n, -1)

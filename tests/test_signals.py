@@ -90,3 +90,11 @@ def test_signal_jobs_run_on_tables(spark, data_root):
     assert sorted(r["variable"] for r in fc) == ["dolar_blue", "dolar_oficial"]
     assert jobs.seasonal_adjustment(spark, d).count() > 0
     assert jobs.series_clustering(spark, d).count() > 0
+
+
+def test_steady_crawl_is_not_a_level_shift(spark):
+    rng = random.Random(5)
+    # A crawling rate: 1% a row with small noise, no jump.
+    rows = [("crawl", day, 100.0 * 1.01 ** i * (1 + rng.uniform(-0.001, 0.001)))
+            for i, day in enumerate(days("2024-01-01", 200))]
+    assert signals.level_shifts(spark.createDataFrame(rows, LONG)).count() == 0

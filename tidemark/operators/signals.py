@@ -15,18 +15,23 @@ from tidemark.functions import safe_div
 
 
 def level_shifts(series: DataFrame, k: int = 10, threshold: float = 6.0) -> DataFrame:
-    """Dates where a series' level jumps, compared with its local noise.
+    """Dates where a series' level jumps beyond its local drift and noise.
 
     For each row ``t`` the mean of the ``k`` rows before it is compared with
-    the mean of ``t`` and the ``k - 1`` rows after it.  The shift is scaled by
-    the typical row-to-row movement around it (the standard deviation of the
-    row changes in both windows), so a devaluation step stands out while a
-    steady crawl does not.  A date is reported when its score exceeds
-    ``threshold`` and is the largest score within ``k`` rows on either side.
+    the mean of ``t`` and the ``k - 1`` rows after it.  Under a steady trend
+    that difference is ``k`` times the typical row-to-row step, so the steps
+    around ``t`` (the step at ``t`` excluded) give the expected drift, and
+    their standard deviation, times ``sqrt(k)``, the noise of the difference.
+    ``score`` is the excess over the drift in units of that noise, so a
+    devaluation step stands out while a steady crawl does not.  A date is
+    reported when its score exceeds ``threshold`` and is the largest score
+    within ``k`` rows on either side.
     """
     w = Window.partitionBy("variable").orderBy("date")
     before = w.rowsBetween(-k, -1)
     after = w.rowsBetween(0, k - 1)
+    steps_before = w.rowsBetween(-k + 1, -1)
+    steps_after = w.rowsBetween(1, k - 1)
     around = w.rowsBetween(-k, k - 1)
     step = F.col("value") - F.lag("value").over(w)
     staged = series.where(F.col("value").isNotNull()).select("variable", "date", "value", step.alias("_step"))
@@ -38,16 +43,18 @@ def level_shifts(series: DataFrame, k: int = 10, threshold: float = 6.0) -> Data
         F.avg("value").over(after).alias("level_after"),
         F.count("value").over(before).alias("_nb"),
         F.count("value").over(after).alias("_na"),
-        # Row changes inside each window only: the step at t itself is the jump, not noise.
-        F.stddev_samp(F.when(F.col("_step").isNotNull(), F.col("_step"))).over(w.rowsBetween(-k + 1, -1)).alias("_sb"),
-        F.stddev_samp("_step").over(w.rowsBetween(1, k - 1)).alias("_sa"),
+        F.avg("_step").over(steps_before).alias("_mb"),
+        F.avg("_step").over(steps_after).alias("_ma"),
+        F.stddev_samp("_step").over(steps_before).alias("_sb"),
+        F.stddev_samp("_step").over(steps_after).alias("_sa"),
     )
-    noise = F.greatest(F.coalesce("_sb", F.lit(0.0)), F.coalesce("_sa", F.lit(0.0)))
+    drift = F.lit(float(k)) * (F.coalesce("_mb", F.lit(0.0)) + F.coalesce("_ma", F.lit(0.0))) / F.lit(2.0)
+    noise = F.greatest(F.coalesce("_sb", F.lit(0.0)), F.coalesce("_sa", F.lit(0.0))) * F.lit(float(k) ** 0.5)
     shift = F.col("level_after") - F.col("level_before")
     scored = scored.where((F.col("_nb") == k) & (F.col("_na") == k)).select(
         "variable", "date", "level_before", "level_after",
         safe_div(shift, F.col("level_before")).alias("shift_pct"),
-        F.when(noise > 0, F.abs(shift) / noise).alias("score"),
+        F.when(noise > 0, F.abs(shift - drift) / noise).alias("score"),
     )
     peak = F.max("score").over(around)
     return scored.select("*", peak.alias("_peak")).where(

@@ -42,6 +42,21 @@ def align_wide(dedup: DataFrame, series: Sequence[str], keys: Sequence[str] = ()
     )
 
 
+def align_frames(frames: dict[str, DataFrame], keys: Sequence[str] = ()) -> DataFrame:
+    """Align separately held series ``(date, value)`` on the dates any of them has.
+
+    The form for series that arrive as separate frames rather than one long
+    table: a chain of full outer equi-joins on (keys, date).  Each join
+    reshuffles, so for many series prefer ``align_wide`` on the long table,
+    which gives the same rows with one shuffle.
+    """
+    out = None
+    for name, frame in frames.items():
+        f = frame.select(*keys, "date", F.col("value").alias(name))
+        out = f if out is None else out.join(f, [*keys, "date"], "full")
+    return out.select(*keys, "date", *frames.keys())
+
+
 def unpivot_wide(wide: DataFrame, series: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Wide table -> one row per date and series: ``date, variable, value``."""
     return wide.unpivot([*keys, "date"], list(series), "variable", "value")

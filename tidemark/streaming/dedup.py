@@ -19,20 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import clean_observations, resolve_snapshots
-from tidemark.sources.sinks import new_output_dir
+from tidemark.sources.sinks import new_output_dir, path_exists
 from tidemark.sources.tables import BRONZE_SCHEMA
 from tidemark.streaming.common import (
     overwrite_partitions,
-    read_or_empty,
     remove_staged,
     run_to_end,
     stage,
     stream_files,
 )
 
-SNAPSHOT_SCHEMA = "date date, ingestion_date date, value double, variable string"
-
-
 class LatestObservationSink:
     """``foreachBatch`` function keeping ``latest`` up to date under ``root``."""
 
@@ -43,11 +39,19 @@ class LatestObservationSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         resolved = resolve_snapshots(clean_observations(batch))
-        touched = resolved.select("variable").distinct()
-        old = read_or_empty(spark, self.snapshots, SNAPSHOT_SCHEMA).join(touched, "variable", "left_semi")
-        merged = resolve_snapshots(old.select("variable", "date", "ingestion_date", "value").unionByName(resolved))
-        staged, path = stage(merged, f"dedup-{batch_id}")
+        if path_exists(spark, self.snapshots):
+            touched = resolved.select("variable").distinct()
+            old = spark.read.parquet(self.snapshots).join(touched, "variable", "left_semi")
+            merged = resolve_snapshots(old.select("variable", "date", "ingestion_date", "value").unionByName(resolved))
+            # The merge reads the partitions it replaces: stage it first.
+            staged, path = stage(merged, f"dedup-{batch_id}")
+        else:
+            staged, path = resolved, None
         overwrite_partitions(staged.select("date", "ingestion_date", "value", "variable"), self.snapshots, "variable")
+        if path is None:
+            staged = spark.read.parquet(self.snapshots).join(
+                resolved.select("variable").distinct(), "variable", "left_semi"
+            )
         latest = staged.groupBy("variable", "date").agg(
             F.max_by("value", "ingestion_date").alias("value"),
             F.max("ingestion_date").alias("ingestion_date"),
@@ -56,7 +60,8 @@ class LatestObservationSink:
         overwrite_partitions(
             latest.select("date", "value", "ingestion_date", "n_snapshots", "variable"), self.latest, "variable"
         )
-        remove_staged(spark, path)
+        if path is not None:
+            remove_staged(spark, path)
 
 
 def run_dedup_stream(spark: SparkSession, landing: str, root: str, pattern: str = "*.parquet",

@@ -46,6 +46,7 @@ def forward_fill_bucketed(df: DataFrame, columns: Sequence[str], width_days: int
     carry = summary.select(
         "_bucket", *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols]
     )
+    # One row per bucket: at most (span in days / width_days) + 1 rows.
     joined = local.join(F.broadcast(carry), "_bucket", "left")
     return joined.select(
         *[F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) if c in cols else F.col(c) for c in df.columns]
@@ -63,6 +64,7 @@ def number_rows(df: DataFrame, width_days: int = 366, order: str = "date") -> Da
             F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
+    # One row per bucket, as above.
     return staged.select("*", local.alias("_local")).join(F.broadcast(offsets), "_bucket").select(
         *df.columns, (F.col("_offset") + F.col("_local")).alias("_idx")
     )

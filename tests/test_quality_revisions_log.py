@@ -45,3 +45,26 @@ def test_report_matches_sql(spark, oracle, data_root, name, job, sql, key):
 def test_quote_reports_match_sql(spark, oracle, data_root, name, job, sql, key):
     d = os.path.join(data_root, name)
     assert_same_rows(spark_rows(job(spark, d)), oracle.query(d, sql), key=key, rel=1e-9)
+
+
+def test_exact_quantiles_brute_force(spark):
+    import math
+    import random
+
+    from tidemark.operators.quantiles import exact_quantiles
+
+    rng = random.Random(9)
+    rows = []
+    for group, n in [("tiny", 1), ("small", 7), ("ties", 300), ("big", 5000)]:
+        for _ in range(n):
+            v = float(rng.choice([30.0, 30.0, 1.5])) if group == "ties" else rng.uniform(0, 100)
+            rows.append((group, v))
+    rows.append(("small", None))
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = [0.01, 0.5, 0.9, 0.99, 1.0]
+    got = {r["g"]: r for r in exact_quantiles(df, "g", "v", qs, accuracy=1000).collect()}
+    for group in ["tiny", "small", "ties", "big"]:
+        vals = sorted(v for g, v in rows if g == group and v is not None)
+        for i, q in enumerate(qs):
+            want = vals[max(math.ceil(q * len(vals)), 1) - 1]
+            assert got[group][f"q{i}"] == want, (group, q)

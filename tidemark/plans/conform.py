@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.align import align_wide, standard_series
@@ -83,18 +83,28 @@ def build_silver(spark: SparkSession, tables_dir: str, output: str | None = None
 
     ``output`` defaults to a fresh folder below the work root.  The row counts
     per series before and after deduplication, and silver's row count, are
+    observed while silver is written (no extra pass over bronze), then
     written beside the table (``<output>_row_counts``) and logged.
     """
     series = standard_series(tables.read_catalog(spark, tables_dir))
-    bronze = tables.read_bronze(spark, tables_dir)
+    bronze = tables.read_bronze(spark, tables_dir).where(F.col("variable").isin(series))
+    read_obs, dedup_obs, silver_obs = Observation("bronze"), Observation("deduplicated"), Observation("silver")
+
+    def per_series(df: DataFrame, obs: Observation) -> DataFrame:
+        return df.observe(obs, *[F.count_if(F.col("variable") == s).alias(s) for s in series])
+
+    dedup = per_series(latest_observation(per_series(bronze, read_obs)), dedup_obs)
+    silver = forward_fill(align_wide(dedup, series), series).observe(silver_obs, F.count(F.lit(1)).alias("rows"))
     path = output or new_output_dir(spark, "silver")
-    write_table(silver_frame(bronze, series).coalesce(1), path)
-    stored = spark.read.parquet(path)
-    counts_path = f"{path.rstrip('/')}_row_counts"
-    write_table(conform_counts(bronze, series, stored).coalesce(1), counts_path)
-    for row in spark.read.parquet(counts_path).collect():
-        log.info("conform %s %s: %d rows", row["stage"], row["variable"] or "-", row["n_rows"])
-    return stored
+    write_table(silver.coalesce(1), path)
+    counts = [("bronze", s, int(read_obs.get[s])) for s in series]
+    counts += [("deduplicated", s, int(dedup_obs.get[s])) for s in series]
+    counts.append(("silver", None, int(silver_obs.get["rows"])))
+    for stage, variable, n in counts:
+        log.info("conform %s %s: %d rows", stage, variable or "-", n)
+    counts_df = spark.createDataFrame(counts, "stage string, variable string, n_rows long")
+    write_table(counts_df.coalesce(1), f"{path.rstrip('/')}_row_counts")
+    return spark.read.parquet(path)
 
 
 STANDARD_SERIES = ["dolar_oficial", "reservas", "base_monetaria", "inflacion", "dolar_blue"]

@@ -91,3 +91,15 @@ def test_hourly_failures_stream_survives_restart(spark, oracle, small_dir):
     final = fetch_failures.run_hourly_failures(spark, landing, root, max_files_per_trigger=1)
     assert_same_rows(spark_rows(final), oracle.query(small_dir, fetch_failures.HOURLY_FAILURES_SQL),
                      key=["window_start", "status"])
+
+
+def test_latest_quote_mid_survives_restart(spark, oracle, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    work = new_output_dir(spark, "quote_mid_restart")
+    parts = _land_in_chunks(tables.read_quote_responses(spark, d), f"{work}/staging", 3, seed=13)
+    landing, root = f"{work}/landing", f"{work}/state"
+    _move_files(spark, parts[1:], landing)
+    quotes.run_latest_mid(spark, landing, root, max_files_per_trigger=1)
+    _move_files(spark, parts[:1], landing)
+    final = quotes.run_latest_mid(spark, landing, root, max_files_per_trigger=1)
+    assert_same_rows(spark_rows(final), oracle.query(d, quotes.LATEST_QUOTE_MID_SQL), key=["feed"])

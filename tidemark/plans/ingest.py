@@ -273,10 +273,13 @@ _MONETARY_CLASSIFIED = """
 """
 
 _MONETARY_RECORDS = f"""
-    SELECT c.response_id, c.series_id, c.run_date, c.fetched_at, rec
-    FROM ({_MONETARY_CLASSIFIED}) c,
-         unnest(CAST(json_extract(c.body, '$.results[0].detalle[*]') AS JSON[])) AS t(rec)
-    WHERE c.reason IS NULL AND json_type(rec) = 'OBJECT'
+    SELECT a.response_id, a.series_id, a.run_date, a.fetched_at, rec
+    FROM (
+        SELECT response_id, series_id, run_date, fetched_at,
+               CAST(json_extract(body, '$.results[0].detalle[*]') AS JSON[]) AS recs
+        FROM ({_MONETARY_CLASSIFIED}) WHERE reason IS NULL
+    ) a, unnest(a.recs) AS t(rec)
+    WHERE json_type(rec) = 'OBJECT'
 """
 
 _TO_DOUBLE = "CASE WHEN isnan(TRY_CAST(trim({x}) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim({x}) AS DOUBLE) END"
@@ -298,9 +301,12 @@ _QUOTE_CLASSIFIED = """
 
 DECODE_QUOTE_RECORDS_SQL = f"""
 WITH r AS (
-    SELECT c.response_id, c.feed, c.run_date, rec
-    FROM ({_QUOTE_CLASSIFIED}) c, unnest(CAST(json_extract(c.body, '$[*]') AS JSON[])) AS t(rec)
-    WHERE c.reason IS NULL AND json_type(rec) = 'OBJECT'
+    SELECT a.response_id, a.feed, a.run_date, rec
+    FROM (
+        SELECT response_id, feed, run_date, CAST(json_extract(body, '$[*]') AS JSON[]) AS recs
+        FROM ({_QUOTE_CLASSIFIED}) WHERE reason IS NULL
+    ) a, unnest(a.recs) AS t(rec)
+    WHERE json_type(rec) = 'OBJECT'
 ), d AS (
     SELECT response_id, feed, run_date, json_extract_string(rec, '$.fecha') AS fecha,
            {_TO_DOUBLE.format(x="json_extract_string(rec, '$.compra')")} AS compra,
@@ -396,8 +402,9 @@ FROM l GROUP BY ALL HAVING count(*) >= 2
 PAYLOAD_SHAPE_DRIFT_SQL = f"""
 WITH ok AS (SELECT * FROM ({_MONETARY_CLASSIFIED}) WHERE reason IS NULL),
 recs AS (
-    SELECT ok.response_id, rec
-    FROM ok, unnest(CAST(json_extract(ok.body, '$.results[0].detalle[*]') AS JSON[])) AS t(rec)
+    SELECT a.response_id, rec
+    FROM (SELECT response_id, CAST(json_extract(body, '$.results[0].detalle[*]') AS JSON[]) AS recs FROM ok) a,
+         unnest(a.recs) AS t(rec)
     WHERE json_type(rec) = 'OBJECT'
 ), per AS (
     SELECT response_id,

@@ -246,8 +246,11 @@ _QUOTE_RECORDS = """
                 ELSE TRY_CAST(trim(json_extract_string(rec, '$.compra')) AS DOUBLE) END AS compra,
            CASE WHEN isnan(TRY_CAST(trim(json_extract_string(rec, '$.venta')) AS DOUBLE)) THEN NULL
                 ELSE TRY_CAST(trim(json_extract_string(rec, '$.venta')) AS DOUBLE) END AS venta
-    FROM quote_responses q, unnest(CAST(json_extract(q.body, '$[*]') AS JSON[])) AS t(rec)
-    WHERE json_valid(q.body) AND json_type(q.body) = 'ARRAY' AND json_type(rec) = 'OBJECT'
+    FROM (
+        SELECT response_id, feed, fetched_at, CAST(json_extract(body, '$[*]') AS JSON[]) AS recs
+        FROM quote_responses WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+    ) q, unnest(q.recs) AS t(rec)
+    WHERE json_type(rec) = 'OBJECT'
 """
 
 QUOTE_SIDE_ANOMALIES_SQL = f"""

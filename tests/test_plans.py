@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import re
 
-from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import latest_observation
 from tidemark.plans import conform, indicators

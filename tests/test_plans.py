@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 
-
 from tidemark.operators.dedup import latest_observation
 from tidemark.plans import conform, indicators
 from tidemark.sources import tables

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.dedup import clean_observations, resolve_snapshots
+from tidemark.operators.dedup import resolve_snapshots, snapshot_values
 from tidemark.sources.sinks import new_output_dir, path_exists
 from tidemark.sources.tables import BRONZE_SCHEMA
 from tidemark.streaming.common import (
@@ -38,7 +38,7 @@ class LatestObservationSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        resolved = resolve_snapshots(clean_observations(batch))
+        resolved = snapshot_values(batch).select("variable", "date", "ingestion_date", "value")
         if path_exists(spark, self.snapshots):
             touched = resolved.select("variable").distinct()
             old = spark.read.parquet(self.snapshots).join(touched, "variable", "left_semi")

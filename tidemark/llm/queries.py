@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import read_corpus
+from tidemark.llm.dimension_scan import nearest_neighbours
+from tidemark.llm.flat_graph import near_duplicate_vectors
+from tidemark.llm.licences import find_licences
 from tidemark.llm.mixing import mix_sources
+from tidemark.llm.passages import shared_passages
+from tidemark.llm.pieces import default_model, encode_texts
 from tidemark.llm.sharding import shard_documents
 from tidemark.llm.simhash import simhash_groups
+from tidemark.llm.toxicity import held_out, learn_grammar, toxicity
 from tidemark.llm.url_filter import Rule, judge_urls
 
 URL_RULES = [
@@ -51,3 +57,41 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on each page's URL and the rule that gave it."""
     judged = judge_urls(read_corpus(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with earlier ones; one row each."""
+    return shared_passages(read_corpus(spark, tables_dir, "documents"), least=50, similarity=0.8)
+
+
+def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vocabulary pieces of each document, with the scores of its two best segmentations."""
+    return encode_texts(read_corpus(spark, tables_dir, "documents"), default_model(), n=2)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labelled ones that are not held out."""
+    docs = read_corpus(spark, tables_dir, "documents")
+    grammar = learn_grammar(docs, read_corpus(spark, tables_dir, "labels"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity(F.col("text"), grammar).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of each embedding with others at a cosine of 0.9 or more, and its group."""
+    found = near_duplicate_vectors(read_corpus(spark, tables_dir, "embeddings"), radius=0.9)
+    return found.select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), F.col("id").eqNullSafe(F.col("component")).alias("kept")
+    )
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every one whose id is divisible by 20; a row each."""
+    table = read_corpus(spark, tables_dir, "embeddings")
+    found = nearest_neighbours(table, table.where(F.col("vec_id") % 20 == 0), k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph of the documents that states a licence, with the licence's family; one row each."""
+    return find_licences(read_corpus(spark, tables_dir, "documents"))

@@ -23,9 +23,17 @@ def clean_double(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+#: Decimal numbers, with or without an exponent.
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def text_to_double(c: Column | str) -> Column:
-    """Text (a JSON number or quoted number) -> DOUBLE; NULL if not numeric or NaN."""
-    return clean_double(F.trim(_col(c)).try_cast("double"))
+    """Text (a JSON number or quoted number) -> DOUBLE; NULL unless it is a decimal number.
+
+    A plain cast would also take ``12d``, ``0x1p3`` or ``Infinity`` for numbers.
+    """
+    text = F.trim(_col(c))
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def safe_div(num: Column | str, den: Column | str) -> Column:

@@ -289,15 +289,17 @@ def change_quantiles(changes: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def running_index(obs: DataFrame, base: float = 100.0) -> DataFrame:
     """Chain monthly percentage changes into an index starting at ``base``.
 
-    The running product is a running sum of logarithms; a factor ``1 + v/100``
-    that is not positive leaves the index NULL from that row on.
+    The running product is a running sum of the factors' logarithms, with their
+    signs and zeros counted beside it: from a change of -100% on the index is 0, and a
+    change below -100% turns its sign.
     """
     w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     factor = F.lit(1.0) + F.col("value") / F.lit(100.0)
-    bad = F.sum(F.when(factor <= 0, 1).otherwise(0)).over(w)
-    idx = F.lit(base) * F.exp(F.sum(F.log(F.when(factor > 0, factor))).over(w))
+    zeros, negatives = F.count_if(factor == 0).over(w), F.count_if(factor < 0).over(w)
+    size = F.exp(F.coalesce(F.sum(F.log(F.abs(F.when(factor != 0, factor)))).over(w), F.lit(0.0)))
+    idx = F.when(zeros > 0, 0.0).when(negatives % 2 == 1, -base * size).otherwise(base * size)
     return obs.select(
         "date",
         F.col("value").alias("monthly_pct"),
-        F.when(bad == 0, idx).alias("index"),
+        idx.alias("index"),
     ).select("date", "monthly_pct", "index", (F.col("index") - F.lit(base)).alias("cumulative_pct"))

@@ -49,12 +49,16 @@ def level_shifts(series: DataFrame, k: int = 10, threshold: float = 6.0) -> Data
         F.stddev_samp("_step").over(steps_after).alias("_sa"),
     )
     drift = F.lit(float(k)) * (F.coalesce("_mb", F.lit(0.0)) + F.coalesce("_ma", F.lit(0.0))) / F.lit(2.0)
-    noise = F.greatest(F.coalesce("_sb", F.lit(0.0)), F.coalesce("_sa", F.lit(0.0))) * F.lit(float(k) ** 0.5)
+    # A series without any noise would have no scale to measure a shift by, so noise counts as
+    # a thousandth of the level at least.
+    spread = F.greatest(F.coalesce("_sb", F.lit(0.0)), F.coalesce("_sa", F.lit(0.0)), F.abs("level_before") / 1000.0)
+    noise = spread * F.lit(float(k) ** 0.5)
+    bend = F.abs(F.coalesce("_ma", F.lit(0.0)) - F.coalesce("_mb", F.lit(0.0))) * F.lit((k / 2.0) ** 0.5)
     shift = F.col("level_after") - F.col("level_before")
     scored = scored.where((F.col("_nb") == k) & (F.col("_na") == k)).select(
         "variable", "date", "level_before", "level_after",
         safe_div(shift, F.col("level_before")).alias("shift_pct"),
-        F.when(noise > 0, F.abs(shift - drift) / noise).alias("score"),
+        F.when(noise > 0, F.greatest(F.abs(shift - drift) / noise, bend / spread)).alias("score"),
     )
     peak = F.max("score").over(around)
     return scored.select("*", peak.alias("_peak")).where(

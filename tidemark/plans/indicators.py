@@ -14,6 +14,7 @@ from tidemark.operators.indicators import gold_indicators
 from tidemark.plans.conform import SILVER_SQL, silver_from_tables
 from tidemark.sources.sinks import new_output_dir, write_table
 
+#: Gold's columns for the five standard series; further series in silver come along.
 GOLD_COLUMNS = [
     "date",
     "dolar_oficial",
@@ -47,7 +48,7 @@ def build_gold(spark: SparkSession, tables_dir: str, silver_path: str | None = N
         silver_path = new_output_dir(spark, "silver")
         write_table(silver_from_tables(spark, tables_dir).coalesce(1), silver_path)
     silver = spark.read.parquet(silver_path)
-    gold = gold_indicators(silver).select(*GOLD_COLUMNS)
+    gold = gold_indicators(silver)
     path = output or new_output_dir(spark, "gold")
     write_table(gold.coalesce(1), path)
     return spark.read.parquet(path)
@@ -62,7 +63,7 @@ def gap_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2025-06-30") -> DataFrame:
     """Gold as it stood on ``as_of``: only snapshots landed by then are used."""
-    return gold_from_tables(spark, tables_dir, as_of).select(*GOLD_COLUMNS)
+    return gold_from_tables(spark, tables_dir, as_of)
 
 
 def gold_sorted_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

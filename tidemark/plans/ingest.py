@@ -18,6 +18,7 @@ from tidemark.sources.responses import (
     DEFAULT_START,
     count_in_range,
     in_range,
+    is_object,
     monetary_payloads,
     monetary_record_texts,
     quote_payloads,
@@ -202,7 +203,7 @@ def payload_shape_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.coalesce(F.schema_of_variant(v) == F.lit("STRING"), F.lit(False))
 
     def null_valor(rec):
-        return F.from_json(rec, "map<string,string>")["valor"].isNull()
+        return is_object(rec) & F.from_json(rec, "map<string,string>")["valor"].isNull()
 
     def count(pred):
         return F.size(F.filter("raw_records", pred)).cast("int")

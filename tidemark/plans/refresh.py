@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.align import standard_series
-from tidemark.operators.dedup import LATEST_OBSERVATION_SQL, latest_observation
+from tidemark.operators.dedup import LATEST_OBSERVATION_SQL, clean_observations, latest_observation
 from tidemark.operators.indicators import gold_indicators
 from tidemark.plans.conform import SILVER_SQL, silver_frame
 from tidemark.plans.indicators import GOLD_COLUMNS, GOLD_SQL
@@ -191,10 +191,11 @@ def merge_latest(target: DataFrame, source: DataFrame) -> DataFrame:
     """Merge two deduplicated long tables key by key.
 
     Per (variable, date) the side with the newer ``ingestion_date`` wins; on
-    equal days the source wins.  ``n_snapshots`` adds up both sides.
+    equal days the source wins.  ``n_snapshots`` adds up both sides, less the
+    source's ``n_shared``: the days on which the target holds the pair too.
     """
     t = target.select("variable", "date", *[F.col(c).alias(f"t_{c}") for c in ("value", "ingestion_date", "n_snapshots")])
-    s = source.select("variable", "date", *[F.col(c).alias(f"s_{c}") for c in ("value", "ingestion_date", "n_snapshots")])
+    s = source.select("variable", "date", "n_shared", *[F.col(c).alias(f"s_{c}") for c in ("value", "ingestion_date", "n_snapshots")])
     j = t.join(s, ["variable", "date"], "full")
     use_source = F.col("t_ingestion_date").isNull() | (
         F.col("s_ingestion_date").isNotNull() & (F.col("s_ingestion_date") >= F.col("t_ingestion_date"))
@@ -208,7 +209,7 @@ def merge_latest(target: DataFrame, source: DataFrame) -> DataFrame:
         "date",
         pick("value").alias("value"),
         pick("ingestion_date").alias("ingestion_date"),
-        (F.coalesce("t_n_snapshots", F.lit(0)) + F.coalesce("s_n_snapshots", F.lit(0))).alias("n_snapshots"),
+        (F.coalesce("t_n_snapshots", F.lit(0)) + F.coalesce("s_n_snapshots", F.lit(0)) - F.coalesce("n_shared", F.lit(0))).alias("n_snapshots"),
     )
 
 
@@ -217,29 +218,25 @@ def silver_upsert_from_snapshots(spark: SparkSession, tables_dir: str, start: st
     """Merge newly landed snapshots into the stored deduplicated long table.
 
     The stored table is partitioned by ``variable``; only the series that the
-    new snapshots touch are rewritten (dynamic partition overwrite).  Snapshots
-    already merged are recorded in a log beside the table and skipped, so a
-    repeated merge of the same snapshots changes nothing.
+    landed snapshots touch are rewritten (dynamic partition overwrite), each from its
+    bronze history and what has landed by now.  So a repeated merge, also after
+    a run that was stopped, changes nothing, and a later payload for a day merged
+    before gives the same table as a merge from scratch.
     """
     table = table or new_output_dir(spark, "dedup_table")
-    log = f"{table.rstrip('/')}_merged_snapshots"
+    bronze = tables.read_bronze(spark, tables_dir)
     if not path_exists(spark, table):
-        latest_observation(tables.read_bronze(spark, tables_dir)).write.mode("overwrite").partitionBy(
-            "variable"
-        ).parquet(table)
-    new = snapshot_rows(spark, tables_dir, start).select(*BRONZE_COLUMNS)
-    if path_exists(spark, log):
-        new = new.join(spark.read.parquet(log), ["variable", "ingestion_date"], "left_anti")
-    new = _stage(spark, new, "upsert_source")
-    source = latest_observation(new)
-    current = spark.read.parquet(table)
-    touched = source.select("variable").distinct()
-    merged = merge_latest(current.join(touched, "variable", "left_semi"), source)
-    merged = _stage(spark, merged, "upsert_merged")
+        latest_observation(bronze).write.mode("overwrite").partitionBy("variable").parquet(table)
+    new = _stage(spark, snapshot_rows(spark, tables_dir, start).select(*BRONZE_COLUMNS), "upsert_source")
+    pair_day = ["variable", "date", "ingestion_date"]
+    held = bronze.join(new.select(*pair_day).distinct(), pair_day, "left_semi").select(*pair_day).distinct()
+    shared = clean_observations(held.withColumn("value", F.lit(None).cast("double"))).groupBy("variable", "date")
+    source = latest_observation(new).join(shared.agg(F.count("*").alias("n_shared")), ["variable", "date"], "left")
+    touched = new.select("variable").distinct()
+    merged = merge_latest(latest_observation(bronze.join(touched, "variable", "left_semi")), source)
     merged.select("date", "value", "ingestion_date", "n_snapshots", "variable").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("variable").parquet(table)
-    new.select("variable", "ingestion_date").distinct().write.mode("append").parquet(log)
     return spark.read.parquet(table).select("variable", "date", "value", "ingestion_date", "n_snapshots")
 
 
@@ -377,12 +374,15 @@ UNION ALL SELECT 'silver', NULL, count(*) FROM ({SILVER_SQL})
 SILVER_UPSERT_FROM_SNAPSHOTS_SQL = f"""
 WITH {_NEW_ROWS},
 t AS ({LATEST_OBSERVATION_SQL}),
-s AS ({LATEST_OBSERVATION_SQL.replace("FROM bronze_observations", "FROM new_rows")})
+s AS ({LATEST_OBSERVATION_SQL.replace("FROM bronze_observations", "FROM new_rows")}),
+both_sides AS (SELECT * FROM bronze_observations UNION ALL SELECT date, value, variable, ingestion_date FROM new_rows),
+days AS ({LATEST_OBSERVATION_SQL.replace("FROM bronze_observations", "FROM both_sides")})
 SELECT coalesce(s.variable, t.variable) AS variable, coalesce(s.date, t.date) AS date,
        CASE WHEN t.ingestion_date IS NULL OR s.ingestion_date >= t.ingestion_date THEN s.value ELSE t.value END AS value,
        CASE WHEN t.ingestion_date IS NULL OR s.ingestion_date >= t.ingestion_date THEN s.ingestion_date ELSE t.ingestion_date END AS ingestion_date,
-       coalesce(t.n_snapshots, 0) + coalesce(s.n_snapshots, 0) AS n_snapshots
+       days.n_snapshots
 FROM t FULL OUTER JOIN s ON s.variable = t.variable AND s.date = t.date
+JOIN days ON days.variable = coalesce(s.variable, t.variable) AND days.date = coalesce(s.date, t.date)
 """
 
 _GOLD_VALUES = [c for c in GOLD_COLUMNS if c != "date"]

@@ -31,8 +31,12 @@ DEFAULT_START = "2022-12-01"
 
 
 def is_json(body: Column) -> Column:
-    """True when the text parses as JSON."""
-    return F.try_parse_json(body).isNotNull()
+    """True when the text is one JSON value, whatever its size and also if it repeats a key.
+
+    Put in an array with another value it must give two elements; text after the
+    value or a stray bracket spoils that.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
 
 
 def is_object(text: Column) -> Column:
@@ -110,7 +114,7 @@ def monetary_payloads(responses: DataFrame) -> DataFrame:
         "reason",
         F.when(F.col("_fast"), F.size("_nres")).otherwise(F.size(results)).alias("n_results"),
         F.when(F.col("_fast"), F.size(first["detalle"])).when(usable_slow, F.size(detalle)).alias("n_records"),
-        F.when(F.col("_fast"), F.transform(first["detalle"], _monetary_record))
+        F.when(F.col("_fast"), F.transform(F.filter(first["detalle"], F.isnotnull), _monetary_record))
         .when(usable_slow, slow_records)
         .alias("records"),
     )
@@ -160,7 +164,7 @@ def quote_payloads(responses: DataFrame) -> DataFrame:
     )
     staged = staged.select(
         "*",
-        F.when(F.col("_fast"), F.transform("_narr", _quote_sides)).when(usable_slow, slow_sides).alias("_sides"),
+        F.when(F.col("_fast"), F.transform(F.filter("_narr", F.isnotnull), _quote_sides)).when(usable_slow, slow_sides).alias("_sides"),
         F.when(F.col("_fast"), F.size("_narr")).when(usable_slow, F.size(arr)).alias("n_records"),
     )
     return staged.select(

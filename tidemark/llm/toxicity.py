@@ -51,7 +51,7 @@ INSULT, THREAT = "insult", "threat"
 MARKS = ("aimed", "negated", "reported")
 #: What the grammar can put out for a clause, and the weight of each before any label is seen.
 OUTCOMES = [(kind, *on) for kind in (INSULT, THREAT) for on in product((False, True), repeat=3)]
-PRIOR = np.array([-3.0, *(2.0 + 1.0 * aimed - 2.0 * negated - 2.0 * reported for _, aimed, negated, reported in OUTCOMES)])
+PRIOR = np.array([-1.5, *(2.0 + 1.0 * aimed - 2.0 * negated - 2.0 * reported for _, aimed, negated, reported in OUTCOMES)])
 CLAUSE_END = re.compile(r"[.!?;\n]")
 TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 

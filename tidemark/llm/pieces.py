@@ -15,7 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
+from heapq import heappop, heappush, heapreplace
 from pathlib import Path
 from struct import pack
 
@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 #: A run of spaces with the word after it, without other white space in front.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: A piece found in a text: its length, score and ids.
+Match = tuple[int, float, tuple[int, ...]]
 #: Chunks that a worker remembers before it starts anew.
 REMEMBERED = 400_000
 
@@ -57,21 +59,21 @@ class Pieces:
         self.apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.memory: dict[int, dict[str, tuple]] = {}
 
-    def lattice(self, chunk: str) -> tuple[list[float], list[list[tuple[int, float, tuple[int, ...]]]]]:
-        """Best score up to each position, and the pieces that end there: start, score, ids."""
-        best, ending = [0.0] + [-math.inf] * len(chunk), [[] for _ in range(len(chunk) + 1)]
+    def lattice(self, chunk: str) -> tuple[list[float], list[Match | None], list[list[Match]]]:
+        """For each position the best score up to it, the last piece of that way, and all pieces that end there."""
+        best, last, ending = [0.0] + [-math.inf] * len(chunk), [None] * (len(chunk) + 1), [[] for _ in range(len(chunk) + 1)]
         found = self.finder.iter(chunk)
         if not self.letters.issuperset(chunk):
             found = sorted([*found, *self._spelt(chunk)], key=lambda match: match[0])
-        for end, (length, score, ids) in found:
+        for end, piece in found:
             end += 1
-            start = end - length
-            ending[end].append((start, score, ids))
-            if best[start] + score > best[end]:
-                best[end] = best[start] + score
-        return best, ending
+            score = best[end - piece[0]] + piece[1]
+            ending[end].append(piece)
+            if score > best[end]:
+                best[end], last[end] = score, piece
+        return best, last, ending
 
-    def _spelt(self, chunk: str) -> Iterator[tuple[int, tuple[int, float, tuple[int, ...]]]]:
+    def _spelt(self, chunk: str) -> Iterator[tuple[int, Match]]:
         """Characters that are no piece, as bytes."""
         for at, letter in enumerate(chunk):
             if letter not in self.letters:
@@ -79,28 +81,38 @@ class Pieces:
                 yield at, (1, self.byte_score * len(ids), ids)
 
     def best_of_chunk(self, chunk: str, n: int) -> list[tuple[float, bytes]]:
-        """Scores and ids (as 32-bit numbers) of a chunk's ``n`` best segmentations, best first."""
-        best, ending = self.lattice(chunk)
+        """Scores and ids (as 32-bit numbers) of a chunk's ``n`` best segmentations, best first.
+
+        The estimate of an open way is the exact score of the best segmentation it
+        leads to, so a way that ``n - 1`` others already beat is never opened.
+        """
+        best, last, ending = self.lattice(chunk)
         heap = [(-best[-1], 0, len(chunk), 0.0, ())]
-        found, order = [], 0
+        found, order, others = [], 0, [-math.inf] * (n - 1)
         while heap and len(found) < n:
             _, _, at, behind, path = heappop(heap)
-            if not at:
-                ids: list[int] = []
-                while path:
-                    ids += path[0]
-                    path = path[1]
-                found.append((behind, pack(f"<{len(ids)}i", *ids)))
-                continue
-            for start, score, ids in ending[at]:
-                order += 1
-                heappush(heap, (-(best[start] + score + behind), order, start, score + behind, (ids, path)))
+            while at:
+                onward = last[at]
+                for piece in ending[at] if others else ():
+                    estimate = best[at - piece[0]] + piece[1] + behind
+                    if estimate > others[0] and piece is not onward:
+                        heapreplace(others, estimate)
+                        order += 1
+                        heappush(heap, (-estimate, order, at - piece[0], piece[1] + behind, (piece[2], path)))
+                at -= onward[0]
+                behind += onward[1]
+                path = (onward[2], path)
+            ids: list[int] = []
+            while path:
+                ids += path[0]
+                path = path[1]
+            found.append((behind, pack(f"<{len(ids)}i", *ids)))
         return found
 
     def _remember(self, chunk: str, n: int) -> tuple:
         """Score, ids, what the second choice costs, and all choices of a chunk."""
         ways = self.best_of_chunk(chunk, n)
-        return ways[0][0], ways[0][1], ways[0][0] - ways[1][0] if len(ways) > 1 else math.inf, ways[1:]
+        return ways[0][0], ways[0][1], ways[0][0] - ways[1][0] if len(ways) > 1 else math.inf, tuple(ways[1:])
 
     def chunks(self, text: str) -> list[str]:
         text = SPACE + text.replace(" ", SPACE)

@@ -91,9 +91,10 @@ class Pieces:
         found, order, others = [], 0, [-math.inf] * (n - 1)
         while heap and len(found) < n:
             _, _, at, behind, path = heappop(heap)
+            more = len(found) < n - 1
             while at:
                 onward = last[at]
-                for piece in ending[at] if others else ():
+                for piece in ending[at] if more else ():
                     estimate = best[at - piece[0]] + piece[1] + behind
                     if estimate > others[0] and piece is not onward:
                         heapreplace(others, estimate)

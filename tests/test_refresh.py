@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
 from tidemark.plans import refresh
+from tidemark.plans.ingest import changed_run_days, payload_rejects
 from tidemark.sources.sinks import new_output_dir
 
 CASES = [
@@ -72,8 +74,6 @@ def test_compaction_keeps_silver(spark, small_dir):
 
 
 def test_refresh_fails_without_a_standard_series(spark, tmp_path, small_dir):
-    from pyspark.sql import functions as F
-
     from tidemark.sources import tables
 
     # A copy of the small tables with every dolar_blue row removed and no quote responses.
@@ -90,3 +90,43 @@ def test_refresh_fails_without_a_standard_series(spark, tmp_path, small_dir):
     from tidemark.sources.sinks import path_exists
 
     assert not path_exists(spark, f"{root}/silver")
+
+
+def test_refresh_decodes_only_new_run_days(spark, tmp_path, small_dir):
+    from tidemark.plans.ingest import payload_log_path
+    from tidemark.sources import tables
+    from tidemark.sources.tables import SCHEMAS
+
+    # A copy of the small tables; the newest response lands only after the first refresh.
+    d = tmp_path / "tables"
+    for name in SCHEMAS:
+        if name != "monetary_responses":
+            tables.read_table(spark, small_dir, name).write.parquet(str(d / f"{name}.parquet"))
+    landed = tables.read_monetary_responses(spark, small_dir)
+    newest = landed.orderBy(F.desc("run_date"), F.desc("response_id")).first()
+    landed.where(F.col("response_id") != newest.response_id).write.parquet(str(d / "monetary_responses.parquet"))
+    root = new_output_dir(spark, "refresh")
+    refresh.refresh_all(spark, str(d), root=root)
+    landed.where(F.col("response_id") == newest.response_id).write.mode("append").parquet(str(d / "monetary_responses.parquet"))
+    assert changed_run_days(spark, str(d), f"{root}/bronze") == [str(newest.run_date)]
+    again = spark_rows(refresh.refresh_all(spark, str(d), root=root))
+    assert changed_run_days(spark, str(d), f"{root}/bronze") == []
+    assert_same_rows(again, spark_rows(refresh.refresh_all(spark, small_dir)), key=["date"])
+    log = spark.read.parquet(payload_log_path(f"{root}/bronze"))
+    assert log.where("reason is not null").count() == payload_rejects(spark, small_dir).count()
+
+
+def test_compacted_bronze_stays_compacted(spark, small_dir):
+    from tidemark.sources import tables
+
+    store = new_output_dir(spark, "compacted")
+    snapshots = ["variable", "ingestion_date"]
+    history = tables.read_bronze(spark, small_dir)
+    kept = refresh.bronze_compaction(spark, small_dir, keep_days=1, store=store).select(*snapshots).distinct()
+    dropped = {tuple(r) for r in history.select(*snapshots).distinct().subtract(kept).collect()}
+    assert dropped
+    refresh.rerun_run_day(spark, small_dir, store=store)
+    refresh.catch_up_missing_days(spark, small_dir, store=store)
+    now = {tuple(r) for r in refresh.current_bronze(spark, history, store).select(*snapshots).distinct().collect()}
+    newest = max(day for _, day in now)
+    assert not {(variable, day) for variable, day in dropped & now if day != newest}

@@ -9,6 +9,8 @@ larger ``response_id``).  Its in-range records become bronze rows
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from tidemark.sources.responses import (
     monetary_record_texts,
     quote_payloads,
 )
-from tidemark.sources.sinks import new_output_dir, write_snapshot_partitions
+from tidemark.sources.sinks import new_output_dir, path_exists, write_snapshot_partitions
 from tidemark.sources.tables import BRONZE_COLUMNS, read_partitioned_bronze
 
 
@@ -31,16 +33,21 @@ def _catalog_ids(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("series_id").isNotNull()).select("series_id", "variable")
 
 
-def monetary_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _of_days(responses: DataFrame, run_days: list[str] | None) -> DataFrame:
+    """Responses of the given run days, or all; the filter reaches the scan."""
+    return responses if run_days is None else responses.where(F.col("run_date").isin([date.fromisoformat(d) for d in run_days]))
+
+
+def monetary_named(spark: SparkSession, tables_dir: str, run_days: list[str] | None = None) -> DataFrame:
     """Decoded monetary payloads named after their catalog series (``variable`` NULL if unknown)."""
-    payloads = monetary_payloads(tables.read_monetary_responses(spark, tables_dir))
+    payloads = monetary_payloads(_of_days(tables.read_monetary_responses(spark, tables_dir), run_days))
     catalog = _catalog_ids(tables.read_catalog(spark, tables_dir))
     return payloads.join(catalog, "series_id", "left")
 
 
-def quotes_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quotes_named(spark: SparkSession, tables_dir: str, run_days: list[str] | None = None) -> DataFrame:
     """Decoded quote payloads with ``variable = 'dolar_' + feed``."""
-    payloads = quote_payloads(tables.read_quote_responses(spark, tables_dir))
+    payloads = quote_payloads(_of_days(tables.read_quote_responses(spark, tables_dir), run_days))
     return payloads.select("*", F.concat(F.lit("dolar_"), F.col("feed")).alias("variable"))
 
 
@@ -83,18 +90,23 @@ def catalog_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed response that cannot be used, with the first reason that applies."""
-    mon = monetary_named(spark, tables_dir)
+def payload_reasons(spark: SparkSession, tables_dir: str, run_days: list[str] | None = None) -> DataFrame:
+    """Every landed response with the first reason why it can't be used, or NULL."""
+    mon = monetary_named(spark, tables_dir, run_days)
     mon_reason = F.coalesce(F.col("reason"), F.when(F.col("variable").isNull(), F.lit("unknown_series")))
     mon = mon.select(
         "response_id", F.lit("monetary").alias("source"), "variable", "run_date", "http_status",
         mon_reason.alias("reason"),
     )
-    quo = quotes_named(spark, tables_dir).select(
+    quo = quotes_named(spark, tables_dir, run_days).select(
         "response_id", F.lit("quote").alias("source"), "variable", "run_date", "http_status", "reason"
     )
-    return mon.unionByName(quo).where(F.col("reason").isNotNull())
+    return mon.unionByName(quo)
+
+
+def payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed response that cannot be used, with the first reason that applies."""
+    return payload_reasons(spark, tables_dir).where(F.col("reason").isNotNull())
 
 
 def _usable_with_counts(spark: SparkSession, tables_dir: str, start: str) -> DataFrame:
@@ -122,21 +134,17 @@ def latest_payload_per_run_day(spark: SparkSession, tables_dir: str, start: str
 
 
 def snapshot_rows(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
-                  run_day: str | None = None) -> DataFrame:
+                  run_days: list[str] | None = None) -> DataFrame:
     """Bronze rows decoded from the landed responses, plus the ``response_id`` used.
 
     Only in-range records of usable payloads are expanded; the choice of the
     latest-landed payload per (variable, run day) is a window partitioned by
     exactly those keys, which is also the layout bronze is written in, so the
     whole ingest needs one shuffle of records and none of bodies.
-    ``run_day`` restricts the decode to the responses of one run day.
+    ``run_days`` restricts the decode to the responses of some run days.
     """
-    mon_resp = tables.read_monetary_responses(spark, tables_dir)
-    quo_resp = tables.read_quote_responses(spark, tables_dir)
-    if run_day is not None:
-        day = F.lit(run_day).cast("date")
-        mon_resp = mon_resp.where(F.col("run_date") == day)
-        quo_resp = quo_resp.where(F.col("run_date") == day)
+    mon_resp = _of_days(tables.read_monetary_responses(spark, tables_dir), run_days)
+    quo_resp = _of_days(tables.read_quote_responses(spark, tables_dir), run_days)
     catalog = _catalog_ids(tables.read_catalog(spark, tables_dir))
     mon = monetary_payloads(mon_resp).where(F.col("reason").isNull()).join(catalog, "series_id")
     mon = mon.select(
@@ -164,17 +172,52 @@ def snapshot_rows(spark: SparkSession, tables_dir: str, start: str = DEFAULT_STA
     )
 
 
-def ingest(spark: SparkSession, tables_dir: str, store: str, start: str = DEFAULT_START,
-           run_day: str | None = None) -> DataFrame:
-    """Write the decoded snapshots into the partitioned bronze store at ``store``.
+def payload_log_path(store: str) -> str:
+    """Folder beside a bronze store that lists the responses it was made from."""
+    return f"{store.rstrip('/')}_payloads"
 
-    Only the (variable, ingestion_date) partitions that receive rows are
-    replaced; other run days stay as they are, and a payload with zero
-    in-range records writes nothing.  Returns the rows written.
+
+def changed_run_days(spark: SparkSession, tables_dir: str, store: str, start: str = DEFAULT_START) -> list[str] | None:
+    """Run days with a response that the store's payload log lacks; None if there is no log.
+
+    A response counts as new also when the catalog has named its series
+    differently since, or when the log was made for another ``start``.  Only
+    ids are read, no bodies; the result has one entry per calendar day at most.
     """
-    rows = snapshot_rows(spark, tables_dir, start, run_day).select(*BRONZE_COLUMNS)
-    write_snapshot_partitions(rows, store, repartition=False)
-    return rows
+    log = payload_log_path(store)
+    if not path_exists(spark, log):
+        return None
+    catalog = _catalog_ids(tables.read_catalog(spark, tables_dir))
+    mon = tables.read_monetary_responses(spark, tables_dir).join(catalog, "series_id", "left")
+    quo = tables.read_quote_responses(spark, tables_dir).withColumn("variable", F.concat(F.lit("dolar_"), F.col("feed")))
+    landed = mon.select(F.lit("monetary").alias("source"), "response_id", "variable", "run_date").unionByName(
+        quo.select(F.lit("quote").alias("source"), "response_id", "variable", "run_date")
+    )
+    seen = spark.read.parquet(log).where(F.col("start") == start)
+    same = [landed[c].eqNullSafe(seen[c]) for c in ("source", "response_id", "variable")]
+    new = landed.where(F.col("run_date").isNotNull()).join(seen, same, "left_anti")
+    return sorted(str(r[0]) for r in new.select("run_date").distinct().collect())
+
+
+def ingest(spark: SparkSession, tables_dir: str, store: str, start: str = DEFAULT_START) -> list[str] | None:
+    """Write the snapshots of newly landed responses into the partitioned bronze store at ``store``.
+
+    Run days with new responses are decoded anew as a whole, others are not
+    read.  Only the (variable, ingestion_date) partitions that receive rows are
+    replaced, and a payload with zero in-range records writes nothing.  The
+    payload log beside the store (``<store>_payloads``) lists every response with
+    the reason if it was rejected.  It is written last, so a run that
+    stops before that is simply repeated.  Returns the run days decoded, None for all.
+    """
+    days = changed_run_days(spark, tables_dir, store, start)
+    if days != []:
+        rows = snapshot_rows(spark, tables_dir, start, days).select(*BRONZE_COLUMNS)
+        write_snapshot_partitions(rows, store, repartition=False)
+        log = payload_reasons(spark, tables_dir, days).withColumn("start", F.lit(start))
+        log.repartition("run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "run_date"
+        ).parquet(payload_log_path(store))
+    return days
 
 
 def build_bronze(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
@@ -428,15 +471,10 @@ FROM ok LEFT JOIN per USING (response_id)
 
 def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed response labelled ``ok`` or ``rejected`` with the reason."""
-    mon = monetary_named(spark, tables_dir)
-    mon_reason = F.coalesce(F.col("reason"), F.when(F.col("variable").isNull(), F.lit("unknown_series")))
-    mon = mon.select("response_id", F.lit("monetary").alias("source"), "variable", "run_date", mon_reason.alias("reason"))
-    quo = quotes_named(spark, tables_dir).select(
-        "response_id", F.lit("quote").alias("source"), "variable", "run_date", "reason"
-    )
-    both = mon.unionByName(quo)
     status = F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected"))
-    return both.select("response_id", "source", "variable", "run_date", status.alias("status"), "reason")
+    return payload_reasons(spark, tables_dir).select(
+        "response_id", "source", "variable", "run_date", status.alias("status"), "reason"
+    )
 
 
 def canonical_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ folder first and swapped in only once complete.
 Bronze as it stands is the store plus, when the older history lives in another
 table (the long ``bronze_observations`` table), the history rows of every
 (variable, ingestion_date) group the store does not hold.  Jobs write only the
-partitions they change; the history is read, never copied or rewritten.
+partitions they change; the history is read, never copied or rewritten.  A
+compacted store stands on its own: it lists the snapshots it covers, and
+the history is no longer read beside it.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from tidemark.operators.dedup import LATEST_OBSERVATION_SQL, clean_observations,
 from tidemark.operators.indicators import gold_indicators
 from tidemark.plans.conform import SILVER_SQL, silver_frame
 from tidemark.plans.indicators import GOLD_COLUMNS, GOLD_SQL
-from tidemark.plans.ingest import BUILD_BRONZE_SQL, payload_rejects, snapshot_rows
+from tidemark.plans.ingest import BUILD_BRONZE_SQL, ingest, payload_rejects, snapshot_rows
 from tidemark.sources import tables
 from tidemark.sources.responses import DEFAULT_START
 from tidemark.sources.sinks import (
@@ -47,6 +49,14 @@ def load_bronze_store(spark: SparkSession, tables_dir: str, store: str) -> str:
     return store
 
 
+def covered_path(store: str) -> str:
+    """Table inside a compacted store with the (variable, ingestion_date) groups that it was made from.
+
+    Spark passes over names with a leading underscore when it reads the store.
+    """
+    return f"{store.rstrip('/')}/_covered"
+
+
 def current_bronze(spark: SparkSession, history: DataFrame | None, store: str) -> DataFrame:
     """Bronze as it stands: the store's partitions plus the history groups it does not replace.
 
@@ -59,7 +69,7 @@ def current_bronze(spark: SparkSession, history: DataFrame | None, store: str) -
             raise ValueError(f"no bronze at {store}")
         return history.select(*BRONZE_COLUMNS)
     stored = read_partitioned_bronze(spark, store)
-    if history is None:
+    if history is None or path_exists(spark, covered_path(store)):
         return stored
     groups = stored.select("variable", "ingestion_date").distinct()
     kept = history.join(groups, ["variable", "ingestion_date"], "left_anti")
@@ -77,6 +87,13 @@ def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _replace(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write a small table in full, then put it in the place of the one at ``path``."""
+    staged = new_output_dir(spark, "staged")
+    write_table(df.coalesce(1), staged)
+    swap_in(spark, staged, path)
+
+
 def _latest_run_day(spark: SparkSession, tables_dir: str):
     mon = tables.read_monetary_responses(spark, tables_dir).select("run_date")
     quo = tables.read_quote_responses(spark, tables_dir).select("run_date")
@@ -95,7 +112,7 @@ def rerun_run_day(spark: SparkSession, tables_dir: str, run_day: str | None = No
     """
     store = store or new_output_dir(spark, "bronze_store")
     day = run_day or _latest_run_day(spark, tables_dir)
-    rows = snapshot_rows(spark, tables_dir, start, run_day=str(day)).select(*BRONZE_COLUMNS)
+    rows = snapshot_rows(spark, tables_dir, start, run_days=[str(day)]).select(*BRONZE_COLUMNS)
     write_snapshot_partitions(rows, store, repartition=False)
     rejects = payload_rejects(spark, tables_dir).where(F.col("run_date") == F.lit(str(day)).cast("date"))
     rejects.write.mode("overwrite").parquet(f"{store.rstrip('/')}_rejects/run_day={day}")
@@ -116,6 +133,8 @@ def catch_up_missing_days(spark: SparkSession, tables_dir: str, start: str = DEF
     store = store or new_output_dir(spark, "bronze_store")
     history = tables.read_bronze(spark, tables_dir)
     existing = current_bronze(spark, history, store).select("variable", "ingestion_date").distinct()
+    if path_exists(spark, covered_path(store)):
+        existing = existing.union(spark.read.parquet(covered_path(store))).distinct()
     todo = snapshot_rows(spark, tables_dir, start).join(existing, ["variable", "ingestion_date"], "left_anti")
     staged = _stage(spark, todo, "catch_up")
     append_snapshot_partitions(staged.select(*BRONZE_COLUMNS), store)
@@ -128,10 +147,9 @@ def catch_up_missing_days(spark: SparkSession, tables_dir: str, start: str = DEF
 
 def combined_bronze(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
                     store: str | None = None) -> DataFrame:
-    """Land every decoded snapshot into the store and return bronze as it then stands."""
+    """Land the snapshots of new responses into the store and return bronze as it then stands."""
     store = store or new_output_dir(spark, "bronze_store")
-    rows = snapshot_rows(spark, tables_dir, start).select(*BRONZE_COLUMNS)
-    write_snapshot_partitions(rows, store, repartition=False)
+    ingest(spark, tables_dir, store, start)
     return current_bronze(spark, tables.read_bronze(spark, tables_dir), store)
 
 
@@ -150,19 +168,18 @@ def refresh_all(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START
                 root: str | None = None) -> DataFrame:
     """The daily flow: ingest into bronze, rebuild silver, rebuild gold; return gold.
 
-    Rejected payloads are listed in a table and never stop the other series.
+    A repeated run decodes only run days with new responses.  Rejected payloads
+    are listed beside the bronze store and never stop the other series.
     If a standard series is wholly absent from bronze the job stops before
-    writing silver.  Rerunning on the same inputs rewrites the same tables.
+    writing silver.  Silver and gold are swapped in once complete.
     """
     root = root or new_output_dir(spark, "refresh")
     bronze = combined_bronze(spark, tables_dir, start, f"{root}/bronze")
-    payload_rejects(spark, tables_dir).write.mode("overwrite").parquet(f"{root}/payload_rejects")
     series = standard_series(tables.read_catalog(spark, tables_dir))
     check_standard_series(bronze, series)
     silver_path, gold_path = f"{root}/silver", f"{root}/gold"
-    write_table(silver_frame(bronze, series).coalesce(1), silver_path)
-    gold = gold_indicators(spark.read.parquet(silver_path)).select(*GOLD_COLUMNS)
-    write_table(gold.coalesce(1), gold_path)
+    _replace(spark, silver_frame(bronze, series), silver_path)
+    _replace(spark, gold_indicators(spark.read.parquet(silver_path)).select(*GOLD_COLUMNS), gold_path)
     return spark.read.parquet(gold_path)
 
 
@@ -280,14 +297,12 @@ def gold_incremental_upsert(spark: SparkSession, tables_dir: str, start: str = D
         old_gold = gold_indicators(silver_frame(tables.read_bronze(spark, tables_dir), series))
         write_table(old_gold.select(*GOLD_COLUMNS).coalesce(1), table)
     stored = spark.read.parquet(table)
-    bronze = combined_bronze(spark, tables_dir, start)
+    bronze = combined_bronze(spark, tables_dir, start, f"{table.rstrip('/')}_bronze")
     new_gold = _stage(spark, gold_indicators(silver_frame(bronze, series)).select(*GOLD_COLUMNS), "gold_new")
     changes = _stage(spark, gold_changes(stored, new_gold), "gold_changes")
     kept = stored.join(changes.select("date"), "date", "left_anti")
     upserts = changes.where(F.col("action") != "delete").select(*GOLD_COLUMNS)
-    merged_path = new_output_dir(spark, "gold_merged")
-    write_table(kept.unionByName(upserts).coalesce(1), merged_path)
-    swap_in(spark, merged_path, table)
+    _replace(spark, kept.unionByName(upserts), table)
     return changes.select("date", "action", *[c for c in GOLD_COLUMNS if c != "date"])
 
 
@@ -322,9 +337,13 @@ def bronze_compaction(spark: SparkSession, tables_dir: str, keep_days: int = 30,
     """
     store = store or new_output_dir(spark, "bronze_store")
     history = tables.read_bronze(spark, tables_dir)
-    compacted = compact_bronze(current_bronze(spark, history, store), keep_days)
+    bronze = current_bronze(spark, history, store)
+    covered = bronze.select("variable", "ingestion_date")
+    if path_exists(spark, covered_path(store)):
+        covered = covered.union(spark.read.parquet(covered_path(store)))
     staged = new_output_dir(spark, "bronze_compacted")
-    write_snapshot_partitions(compacted, staged)
+    write_snapshot_partitions(compact_bronze(bronze, keep_days), staged)
+    write_table(covered.distinct(), covered_path(staged))
     swap_in(spark, staged, store)
     return read_partitioned_bronze(spark, store)
 

@@ -98,3 +98,15 @@ def test_steady_crawl_is_not_a_level_shift(spark):
     rows = [("crawl", day, 100.0 * 1.01 ** i * (1 + rng.uniform(-0.001, 0.001)))
             for i, day in enumerate(days("2024-01-01", 200))]
     assert signals.level_shifts(spark.createDataFrame(rows, LONG)).count() == 0
+
+
+def test_missing_month_shifts_no_season(spark):
+    # A made-up series that rises by 1 a month and is 10 higher each December; June 2021 is missing.
+    months = [(y, m) for y in range(2018, 2024) for m in range(1, 13) if (y, m) != (2021, 6)]
+    rows = [("x", dt.date(y, m, 1), float(12 * (y - 2018) + m + 10 * (m == 12))) for y, m in months]
+    found = signals.seasonal_decomposition(spark.createDataFrame(rows, "variable string, date date, value double")).collect()
+    for r in found:
+        level = 12 * (r.date.year - 2018) + r.date.month + 10 / 12
+        assert r.trend is None or abs(r.trend - level) < 1e-9
+        assert abs(r.adjusted - level) < 1e-9
+    assert sum(r.trend is None for r in found) == 24

@@ -97,19 +97,18 @@ def drift_forecasts(series: DataFrame, n: int = 30, z: float = 1.96) -> DataFram
 def seasonal_decomposition(monthly: DataFrame) -> DataFrame:
     """Additive decomposition of monthly series: trend, seasonal factor and adjusted value.
 
-    The trend is the centred 2x12 moving average (13 rows, half weight at both
-    ends), defined where six rows exist on each side.  The seasonal factor of a
+    The trend is the centred 2x12 moving average (13 months, half weight at both
+    ends), defined where all 13 months have a value; a missing month leaves a
+    gap and shifts nothing.  The seasonal factor of a
     calendar month is the mean of ``value - trend`` over the years, centred so
     the twelve factors sum to zero; the adjusted value is ``value - factor``.
     """
-    w = Window.partitionBy("variable").orderBy("date")
-    centre = w.rowsBetween(-6, 6)
-    trend = (
-        F.sum("value").over(centre) - F.lit(0.5) * (F.lag("value", 6).over(w) + F.lead("value", 6).over(w))
-    ) / F.lit(12.0)
+    w = Window.partitionBy("variable").orderBy(F.year("date") * 12 + F.month("date"))
+    outer, inner = w.rangeBetween(-6, 6), w.rangeBetween(-5, 5)
+    trend = (F.sum("value").over(outer) + F.sum("value").over(inner)) / F.lit(24.0)
     rows = monthly.where(F.col("value").isNotNull()).select(
         "variable", "date", "value", F.month("date").alias("_m"),
-        F.when(F.count("value").over(centre) == 13, trend).alias("trend"),
+        F.when(F.count("value").over(outer) == 13, trend).alias("trend"),
     )
     raw = rows.where(F.col("trend").isNotNull()).groupBy("variable", "_m").agg(
         F.avg(F.col("value") - F.col("trend")).alias("_raw")

@@ -1,11 +1,12 @@
 """Sharding by balanced label propagation.
 
 Documents with the same text are linked.  All start in a shard by hash; in each
-pass, linked documents move towards the shard that holds most of their
-neighbours, as far as that shard has room.  Unlinked documents then fill what
-is left, so that the shards' row counts differ by one at most and few links
-are cut.  Documents of one text that started in one shard move together, as one
-unit, so a text with any number of copies stays a few rows in every join.
+pass, the documents of every text that is still apart move together to the shard that
+holds most of them, among those with room for all.  What is still apart takes no
+room itself, so texts change places between full shards.  Passes go on until no text
+fits anywhere as a whole; fewer texts than shards are left then, besides those larger
+than a shard.  These and the unlinked documents fill the free slots in a row, so that
+the shards' row counts differ by one at most and few links are cut.
 """
 
 from __future__ import annotations
@@ -33,39 +34,40 @@ def _values(values: list) -> Column:
     return F.array(*map(F.lit, values))
 
 
-def propagate(units: DataFrame, quota: list[int], passes: int) -> DataFrame:
-    """Move units (``linked``, ``start``, ``n``, ``shard``) towards their neighbours' shards.
+def propagate(texts: DataFrame, room: list[int]) -> DataFrame:
+    """Give ``texts`` (``linked``, ``n`` documents, ``held``: those per ``start``) a ``shard``.
 
-    In each pass a unit prefers the shard, among those with room, that holds
-    most documents of its text.  If more want to move into a shard than it has
-    room for, a share of them by lot is let in.
+    A text goes to one shard as a whole, or has NULL if no shard has room for it.
+    If more want to move into a shard than it has room for, some by lot are let in.
     """
-    shards = len(quota)
-    for turn in range(passes):
-        load = _sums(units, "shard", shards)
-        room = [max(0, q - n) for q, n in zip(quota, load, strict=True)]
-        held = units.groupBy("linked", "shard").agg(F.sum("n").alias("held"))
-        order = F.struct("held", F.xxhash64("linked", "shard").alias("lot"), "shard")
-        best = held.where(F.element_at(_values(room), F.col("shard") + 1) > 0).groupBy("linked").agg(F.max(order).alias("best"))
-        wishes = materialize(
-            units.join(held, ["linked", "shard"])
-            .join(best, "linked", "left")
-            .withColumn("to", F.when(F.col("best") > order, F.col("best.shard")))
-            .select("linked", "start", "n", "shard", "to")
-        )
+    shards, room, turn = len(room), list(room), 0
+    texts = materialize(texts.withColumn("shard", F.lit(None).cast("int")))
+    while True:
+        fits = lambda shard: F.element_at(_values(room), shard + 1) >= F.col("n")
+        lot = lambda shard: F.xxhash64("linked", shard, F.lit(turn))
+        own = F.array_max(F.transform(F.filter("held", lambda h: fits(h["start"])), lambda h: F.struct(h["n"], lot(h["start"]), h["start"].alias("to"))))["to"]
+        other = F.array_max(F.transform(F.filter(_values(list(range(shards))), fits), lambda s: F.struct(lot(s), s.alias("to"))))["to"]
+        wishes = materialize(texts.withColumn("to", F.when(F.col("shard").isNull(), F.coalesce(own, other))))
         wanted = _sums(wishes.where("to is not null"), "to", shards)
         if not any(wanted):
-            return wishes.drop("to")
-        let_in = [min(1.0, r / w) if w else 0.0 for r, w in zip(room, wanted, strict=True)]
-        admitted = uniform(F.col("linked"), F.col("start"), F.lit(turn)) < F.element_at(_values(let_in), F.col("to") + 1)
-        moves = F.col("to").isNotNull() & admitted
-        units = materialize(wishes.select("linked", "start", "n", F.when(moves, F.col("to")).otherwise(F.col("shard")).alias("shard")))
-    return units
-
-
-def shard_documents(
-    docs: DataFrame, shards: int = 24, passes: int = 5, text: str = "text", key: str = "doc_id"
-) -> DataFrame:
+            return texts
+        # About twice as many as there is room for draw a place in the queue of their shard.
+        share = [min(1.0, 2 * r / w) if w else 1.0 for r, w in zip(room, wanted, strict=True)]
+        place = F.floor(uniform(F.col("linked"), F.lit(turn)) / F.element_at(_values(share), F.col("to") + 1) * BLOCKS).cast("int")
+        queue = wishes.where("to is not null").select("to", "n", place.alias("place")).where(F.col("place") < BLOCKS)
+        upto, shut = [0] * shards, set()
+        for to, at, n in sorted(queue.groupBy("to", "place").agg(F.sum("n")).collect()):
+            if to not in shut and n <= room[to]:
+                room[to] -= n
+                upto[to] = at + 1
+            else:
+                shut.add(to)
+        moves = F.col("to").isNotNull() & (place < F.element_at(_values(upto), F.col("to") + 1))
+        texts = materialize(wishes.withColumn("shard", F.when(moves, F.col("to")).otherwise(F.col("shard"))).drop("to"))
+        turn += 1
+
+
+def shard_documents(docs: DataFrame, shards: int = 24, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Place every document in a shard, with row counts at most one apart.
 
     Returns ``key``, ``size`` (UTF-8 bytes of the text plus 8), ``text_crc32``,
@@ -86,17 +88,24 @@ def shard_documents(
     total = rows.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]
 
-    units = rows.where("linked is not null").groupBy("linked", "start").agg(F.count("*").alias("n"))
-    units = units.withColumn("all", F.sum("n").over(W.partitionBy("linked"))).where("all > 1")
-    units = materialize(units.select("linked", "start", "n", F.col("start").alias("shard")))
-    placed = propagate(units, quota, passes).select("linked", "start", "shard")
+    units = materialize(rows.where("linked is not null").groupBy("linked", "start").agg(F.count("*").alias("n")))
+    texts = units.groupBy("linked").agg(F.sum("n").alias("n"), F.collect_list(F.struct("n", "start")).alias("held")).where("n > 1")
+    texts = materialize(texts)
+    # Texts larger than a shard fill the first shards.
+    large = texts.where(F.col("n") > max(quota)).agg(F.sum("n")).first()[0] or 0
+    ends = list(accumulate(quota))
+    texts = propagate(texts, [min(q, max(0, end - large)) for q, end in zip(quota, ends, strict=True)])
+    # The few texts without a shard are set in a row, each by itself.
+    apart = texts.where("shard is null").select("linked", F.row_number().over(W.orderBy(F.desc("n"), "linked")).alias("turn"))
+    homes = texts.select("linked", "shard").join(apart, "linked", "left")
+    placed = units.join(homes, "linked").select("linked", "start", "shard", "turn")
 
     # Row numbers: counts of small blocks are summed first, rows are numbered within blocks.
     cell = ["shard", "block"]
     labelled = materialize(
         rows.join(placed, ["linked", "start"], "left")
         .withColumn("shard", F.coalesce("shard", F.lit(shards)))
-        .withColumn("block", F.pmod(F.xxhash64("key", F.lit(5)), F.lit(BLOCKS)).cast("int"))
+        .withColumn("block", (F.coalesce("turn", F.lit(2 * shards)) * BLOCKS + F.pmod(F.xxhash64("key", F.lit(5)), F.lit(BLOCKS))).cast("int"))
         .select("key", "size", "text_crc32", *cell)
     )
     counts = materialize(labelled.groupBy(*cell).agg(F.count("*").alias("n")))

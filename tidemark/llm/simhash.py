@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.llm.common import stage
 from tidemark.llm.graph import connected_components
@@ -157,22 +158,48 @@ def simhash_groups(docs: DataFrame, words: int = 3, text: str = "text", key: str
     other; rows of equal fingerprint are handled as one, so any number of copies
     is fine.  NULL keys are never a component's name unless all its keys are NULL.
     """
+    return _rooted(docs, words, text, key).select(F.col("key").alias(key), "fingerprint", "component")
+
+
+def _rooted(docs: DataFrame, words: int, text: str, key: str) -> DataFrame:
+    """``key``, ``fingerprint``, ``component`` and ``root``, a fingerprint that only one group has."""
     prints = stage(fingerprints(docs, words, text, key), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("least")))
     roots = connected_components(linked_fingerprints(distinct))
     rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
-    names = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component")), "root").select("fingerprint", "component")
-    return prints.join(names, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component")
+    names = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component")), "root").select("fingerprint", "component", "root")
+    return prints.join(names, "fingerprint").select("key", "fingerprint", "component", "root")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 3, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group, the one with the least key.
+    """The rows of ``docs`` without near duplicates: of each group, one with the least key.
 
     Rows that repeat a key are copies of one document as far as they are near
-    duplicates; one of them stays.  Rows with a NULL key stay if their whole group has none.
+    duplicates; one of them stays, chosen by fingerprint and then by content.  The
+    same goes for rows with a NULL key, which stay only if their whole group has none.
     """
-    groups = simhash_groups(docs, words, text, key)
-    kept = groups.where(F.col(key).eqNullSafe(F.col("component"))).select(F.col(key).alias("kept")).distinct()
-    return docs.join(kept, docs[key].eqNullSafe(kept["kept"]), "left_semi")
+    groups = stage(_rooted(docs, words, text, key), "groups")
+    least = F.min(F.struct(F.col("key").isNull().alias("last"), "key", "fingerprint")).alias("row")
+    kept = materialize(groups.groupBy("root").agg(least).select(F.col("row.key").alias("_kept"), F.col("row.fingerprint").alias("_print")))
+    repeated = materialize(groups.groupBy("key").count().where("count > 1").select(F.col("key").alias("_repeated")))
+    single = kept.join(repeated, F.col("_kept").eqNullSafe(F.col("_repeated")), "left_anti")
+    rows = docs.join(single, docs[key].eqNullSafe(single["_kept"]), "left_semi")
+    if repeated.isEmpty():
+        return rows
+
+    # The key doesn't tell these rows apart, so their fingerprints are computed beside them.
+    several = docs.join(repeated, docs[key].eqNullSafe(repeated["_repeated"]), "left_semi")
+    names, place = docs.columns, docs.columns.index(text)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([fingerprint(t.as_py(), words) for t in batch.column(place)], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*names, "_of"])
+
+    several = several.mapInArrow(compute, StructType([*docs.schema.fields, StructField("_of", LongType())]))
+    several = several.join(kept, several[key].eqNullSafe(kept["_kept"]) & (F.col("_of") == F.col("_print")), "left_semi")
+    whole = F.struct(*(several[name] for name in names))
+    one = several.groupBy(several[key].alias("_key"), "_of").agg(F.min_by(whole, F.to_json(whole)).alias("_row"))
+    return rows.unionByName(one.select("_row.*"))

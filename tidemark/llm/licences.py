@@ -1,11 +1,12 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
-Each line of a text is a paragraph.  A logistic regression over hashed words and word
+Each line of a text is a paragraph, and is read in overlapping windows, so that a notice
+counts as much within a long line as alone.  A logistic regression over hashed words and word
 pairs gives the probability of each licence family, of a licence outside the
 families, and of no licence.  It is trained on notices of each family and parts of
 them, on notices that name invented licences, and on ordinary lines of the corpus; its
 probabilities are calibrated on notices kept from the training.  A family counts only if
-the paragraph's word pairs are largely those of a notice of that family.
+the window's word pairs are largely those of a notice of that family.
 """
 
 from __future__ import annotations
@@ -67,6 +68,9 @@ OTHER = ["Licensed under the {} License, Version 1.1.", "This work is licensed u
 UNKNOWN, NONE = "unknown", "none"
 CLASSES = [*NOTICES, UNKNOWN, NONE]
 BUCKETS = 1 << 14
+#: Words of a window, and words from one window to the next; the same for notices of a few words.
+SPAN, STEP = 20, 5
+SHORT_SPAN, SHORT_STEP = 6, 3
 
 
 def _grams(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +85,17 @@ def paragraph_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
 
 
+def cut_windows(hashes: np.ndarray, bounds: np.ndarray, span: int, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all windows end to end, where each window begins (and the last ends), and its paragraph."""
+    length = np.diff(bounds)
+    count = 1 + -(-np.maximum(length - span, 0) // step)
+    of = np.repeat(np.arange(len(length)), count)
+    nth = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
+    start = bounds[of] + np.minimum(nth * step, np.maximum(length[of] - span, 0))
+    edges = np.concatenate([[0], np.cumsum(np.minimum(length[of], span))])
+    return hashes[np.arange(edges[-1]) + np.repeat(start - edges[:-1], np.diff(edges))], edges, of
+
+
 @dataclass(frozen=True)
 class Classifier:
     """``weights`` by bucket and class, a ``bias`` per class and a ``temperature``."""
@@ -104,17 +119,19 @@ def _hashed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def examples(ordinary: list[str], seed: int = 1) -> list[tuple[str, str]]:
-    """Paragraphs with their class: whole notices, parts of them, and some between ordinary words."""
+    """Windows with their class: whole notices, parts of them, and some between ordinary words."""
     draw = np.random.default_rng(seed)
     fill = " ".join(ordinary).split() or ["text"]
-    found = [(line, NONE) for line in ordinary if line.strip()]
+    found = [(" ".join(words[i : i + SPAN]), NONE) for words in map(str.split, ordinary) for i in range(0, len(words), SPAN)]
     invented = ["".join(draw.choice(list("abcdefghilmnoprstu"), 6)).title() for _ in range(40)]
     notices = [(n, family) for family, group in NOTICES.items() for n in group] + [(o.format(name), UNKNOWN) for o in OTHER for name in invented[:12]]
     for notice, family in notices:
         words = notice.split()
         for _ in range(8 if family == UNKNOWN else 16):
-            around = [list(draw.choice(fill, draw.integers(0, 4))) for _ in range(2)]
             keep = max(4, len(words) - int(draw.integers(0, 3)))
+            more = int(draw.integers(0, max(6, SPAN - keep) + 1))
+            before = int(draw.integers(0, more + 1))
+            around = [list(draw.choice(fill, n)) for n in (before, more - before)]
             found.append((" ".join([*around[0], *words[:keep], *around[1]]) if draw.random() < 0.5 else notice, family))
     return found
 
@@ -147,8 +164,9 @@ def find_licences(docs: DataFrame, sample: int = 500, least: float = 0.6, agree:
 
     Returns ``key``, ``paragraph`` (line number from 0, blank lines counted), ``family``
     (``unknown`` for a licence outside the families), ``probability`` and
-    ``agreement``: the share of the paragraph's word pairs that one notice of the family has, or the
-    other way round for notices inside longer paragraphs.  A family needs a probability of
+    ``agreement``: the share of a window's word pairs that one notice of the family has, or the
+    other way round for notices between other words.  Both are those of the paragraph's best
+    window; one that names a family goes before others.  A family needs a probability of
     ``least`` and an agreement of ``agree``; a paragraph is ``unknown`` if a licence outside
     the families has that probability.
     Ordinary paragraphs for the training are the first lines of at most ``sample`` documents.
@@ -161,10 +179,12 @@ def find_licences(docs: DataFrame, sample: int = 500, least: float = 0.6, agree:
     pairs_of = {}
     for family, group in NOTICES.items():
         hashes, bounds = _hashed(group)
-        pairs_of[family] = np.split(_grams(hashes, bounds)[1], bounds[1:-1])
+        # Without the pair of the last word and the end, which a notice before other words doesn't have.
+        pairs_of[family] = [pairs[:-1] for pairs in np.split(_grams(hashes, bounds)[1], bounds[1:-1])]
 
-    def agreement(found: np.ndarray, family: str) -> float:
-        return max(np.isin(found, known).sum() / min(len(found), len(known)) for known in pairs_of[family])
+    def agreement(found: np.ndarray, family: str, short: bool) -> float:
+        # A short window has only part of a longer notice, which may be that of another licence.
+        return max(np.isin(found, known).sum() / (len(known) if short else min(len(found), len(known))) for known in pairs_of[family])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,20 +195,23 @@ def find_licences(docs: DataFrame, sample: int = 500, least: float = 0.6, agree:
                 if not len(full):
                     continue
                 hashes, edges = word_hashes(data, first, end), np.append(bounds[full], len(first))
-                chances = model.probabilities(hashes, edges)
-                likely = np.flatnonzero(chances[:, -1] <= 1 - least)
-                of = np.searchsorted(offsets, starts[full[likely]], "right") - 1
+                best: dict = {}
+                for short, span, step in ((False, SPAN, STEP), (True, SHORT_SPAN, SHORT_STEP)):
+                    words, cuts, within = cut_windows(hashes, edges, span, step)
+                    chances, pairs = model.probabilities(words, cuts), _grams(words, cuts)[1]
+                    for i in np.flatnonzero(chances[:, -1] <= 1 - least):
+                        likely = int(chances[i, :-2].argmax())
+                        same = float(agreement(pairs[cuts[i] : cuts[i + 1]], CLASSES[likely], short))
+                        sure = chances[i, likely] >= least and same >= agree
+                        chance = float(chances[i, likely if sure else -2])
+                        if chance >= least and (sure or not short):
+                            stated = (sure, chance, same, CLASSES[likely] if sure else UNKNOWN)
+                            best[within[i]] = max(best.get(within[i], stated), stated)
+                lines = full[np.array(list(best), dtype=np.int64)]
+                of = np.searchsorted(offsets, starts[lines], "right") - 1
                 # Texts without a byte begin where the next one does; the last of these is meant.
-                number = full[likely] - np.searchsorted(starts, offsets[of])
-                pairs, out = _grams(hashes, edges)[1], []
-                for i in likely:
-                    best = int(chances[i, :-2].argmax())
-                    same = agreement(pairs[edges[i] : edges[i + 1]], CLASSES[best])
-                    sure = chances[i, best] >= least and same >= agree
-                    out.append((CLASSES[best], float(chances[i, best]), float(same)) if sure else (UNKNOWN, float(chances[i, -2]), float(same)))
-                stated = [i for i, (_, chance, _) in enumerate(out) if chance >= least]
-                of, number = of[stated], number[stated]
-                family, chance, same = zip(*(out[i] for i in stated), strict=True) if stated else ((), (), ())
+                number = lines - np.searchsorted(starts, offsets[of])
+                _, chance, same, family = zip(*best.values(), strict=True) if best else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(of + row)), pa.array(number.astype(np.int32)), pa.array(family, pa.string()), pa.array(chance, pa.float64()), pa.array(same, pa.float64())],
                     names=[key, "paragraph", "family", "probability", "agreement"],

@@ -45,6 +45,16 @@ def test_neighbours_are_nearly_all_found(table, vectors):
     assert [(-r.score, r.id) for r in rows] == sorted((-r.score, r.id) for r in rows) and 0 not in {r.id for r in rows}
 
 
+def test_long_vectors_in_other_lists_are_found(spark):
+    draw = np.random.default_rng(2)
+    centres = draw.normal(size=(20, 24))
+    found = np.repeat(centres, 150, axis=0) + 0.5 * draw.normal(size=(3000, 24))
+    found *= draw.lognormal(0, 1, size=(3000, 1))
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(found)], SCHEMA)
+    near = nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=20, rows_per_list=150)
+    assert measured_recall(near, table, queries=150) >= 0.95
+
+
 def test_few_and_no_vectors(spark, table):
     few = table.where("vec_id < 5")
     assert nearest_neighbours(few, few.where("vec_id = 0")).count() == 4

@@ -19,7 +19,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import stage
-from tidemark.llm.vectors import LISTS, assign_lists, fit_centroids, in_blocks, list_sizes, nearest_lists, sample_vectors, usable_vectors
+from tidemark.llm.vectors import LISTS, assign_lists, fit_centroids, in_blocks, list_sizes, nearest_lists, sample_vectors, unit_vectors, usable_vectors
+from tidemark.sources.sinks import materialize
 
 #: Dimensions scanned at a time, standard errors that a candidate may lack, queries held against a list at once.
 DIMENSIONS, ERRORS, QUERIES = 16, 3.0, 256
@@ -63,7 +64,7 @@ def scan(queries: np.ndarray, vectors: np.ndarray, turn: np.ndarray, k: int, own
 
 
 def probes_needed(sample: np.ndarray, centroids: np.ndarray, k: int, recall: float, queries: int = 400) -> int:
-    """Lists to look into so that they hold a share ``recall`` of the sample's true neighbours."""
+    """Lists to look into so that they hold a share ``recall`` of the sample's true neighbours by inner product."""
     asked = sample[:queries]
     near = asked @ sample.T
     near[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
@@ -83,7 +84,9 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score`` (computed in double
     precision on the original vectors); equal scores go by the smaller id.  A row
     is no neighbour of the query with its own key.  Centroids and the number of lists to look into
-    are fitted to at most 20,000 sampled vectors; every row is indexed.  Rows
+    are fitted to at most 20,000 sampled vectors; every row is indexed.  The result is
+    held against all rows for some queries, and more lists are looked into while it has
+    less than a share ``recall`` of their true neighbours.  Rows
     that can't be compared take no part (see ``usable_vectors``).
     """
     vectors = stage(usable_vectors(table, vector, key), "vectors")
@@ -94,17 +97,13 @@ def nearest_neighbours(
     if not total:
         return table.sparkSession.createDataFrame([], f"query_id {kind}, rank int, id {kind}, score double")
     sample = sample_vectors(vectors)
-    centroids = fit_centroids(sample, min(LISTS, math.ceil(total / rows_per_list)))
+    centroids = fit_centroids(unit_vectors(sample), min(LISTS, math.ceil(total / rows_per_list)))
     probes = probes_needed(sample, centroids, k, recall)
     indexed = assign_lists(vectors, centroids, 1)
     sizes = list_sizes(indexed, len(centroids))
     # However the lists are filled, those looked into hold k others if there are as many.
     least = np.cumsum(np.sort(sizes))
     probes = max(probes, int(np.searchsorted(least, min(k + 1, total))) + 1)
-    probing = assign_lists(asked, centroids, probes)
-    probing_sizes = list_sizes(probing, len(centroids))
-    left = in_blocks(indexed, "block", sizes, "part", probing_sizes)
-    right = in_blocks(probing, "part", probing_sizes, "block", sizes)
     turn = rotation(centroids.shape[1])
 
     def search(members: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
@@ -120,27 +119,44 @@ def nearest_neighbours(
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})
 
     blocks = ["list", "block", "part"]
-    found = left.groupBy(*blocks).cogroup(right.groupBy(*blocks)).applyInPandas(search, schema)
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
-
-
-def measured_recall(found: DataFrame, table: DataFrame, k: int = 20, queries: int = 100, vector: str = "embedding", key: str = "vec_id") -> float:
-    """Share of the true neighbours of at most ``queries`` queries in ``found``, held against all rows."""
-    vectors = usable_vectors(table, vector, key)
-    drawn = found.select(F.col("query_id").alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(queries)
-    asked = vectors.join(drawn, "id").toPandas()
+    true = materialize(true_neighbours(vectors, asked, k))
+    wanted = true.count()
+    while True:
+        probing = assign_lists(asked, centroids, probes)
+        probing_sizes = list_sizes(probing, len(centroids))
+        left = in_blocks(indexed, "block", sizes, "part", probing_sizes)
+        right = in_blocks(probing, "part", probing_sizes, "block", sizes)
+        found = left.groupBy(*blocks).cogroup(right.groupBy(*blocks)).applyInPandas(search, schema)
+        found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        found = stage(found.select("query_id", "rank", "id", "score"), "neighbours")
+        if probes >= len(centroids) or true.join(found, ["query_id", "id"], "left_semi").count() >= recall * wanted:
+            return found
+        probes = min(2 * probes, len(centroids))
+
+
+def true_neighbours(vectors: DataFrame, asked: DataFrame, k: int, queries: int = 100) -> DataFrame:
+    """``query_id`` and ``id`` of the true neighbours of at most ``queries`` of ``asked``, held against all rows."""
+    drawn = asked.orderBy(F.xxhash64("id"), "id").limit(queries).toPandas()
 
     def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                scores = np.stack(asked["vector"]) @ np.stack(batch["vector"]).T
-                for row, query in enumerate(asked["id"]):
+            if len(batch) and len(drawn):
+                scores = np.stack(drawn["vector"]) @ np.stack(batch["vector"]).T
+                for row, query in enumerate(drawn["id"]):
                     frame = pd.DataFrame({"query_id": query, "id": batch["id"], "score": scores[row]})
                     yield frame[frame["id"] != query].nlargest(k, "score")
 
     kind = vectors.schema["id"].dataType.simpleString()
     true = vectors.mapInPandas(best, f"query_id {kind}, id {kind}, score double")
-    true = true.withColumn("rank", F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "id"))).where(F.col("rank") <= k)
+    order = W.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return true.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "id")
+
+
+def measured_recall(found: DataFrame, table: DataFrame, k: int = 20, queries: int = 100, vector: str = "embedding", key: str = "vec_id") -> float:
+    """Share of the true neighbours of at most ``queries`` queries in ``found``, held against all rows."""
+    vectors = usable_vectors(table, vector, key)
+    asked = vectors.join(found.select(F.col("query_id").alias("id")).distinct(), "id", "left_semi")
+    true = true_neighbours(vectors, asked, k, queries)
     n = true.count()
     return true.join(found, ["query_id", "id"], "left_semi").count() / n if n else 1.0

@@ -175,7 +175,7 @@ def near_duplicate_vectors(table: DataFrame, radius: float = 0.9, recall: float
     if not total:
         return ids.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     vectors = distinct.select("id", "vector")
-    centroids = fit_centroids(sample_vectors(vectors), min(LISTS, math.ceil(total / 256)))
+    centroids = fit_centroids(_unit(sample_vectors(vectors)), min(LISTS, math.ceil(total / 256)))
     graph, sizes = _graph(vectors, centroids, min(2, len(centroids)))
     probes = min(3, len(centroids))
     links = _links(graph, sizes, vectors, centroids, probes, radius)

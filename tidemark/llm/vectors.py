@@ -30,9 +30,13 @@ def usable_vectors(table: DataFrame, vector: str, key: str) -> DataFrame:
 
 
 def sample_vectors(vectors: DataFrame, most: int = SAMPLE) -> np.ndarray:
-    """At most ``most`` unit vectors, drawn by a hash of their id."""
+    """At most ``most`` vectors, drawn by a hash of their id."""
     rows = vectors.orderBy(F.xxhash64("id"), "id").limit(most).select("vector").toPandas()
-    found = np.stack(rows["vector"]) if len(rows) else np.zeros((0, 1))
+    return np.stack(rows["vector"]) if len(rows) else np.zeros((0, 1))
+
+
+def unit_vectors(found: np.ndarray) -> np.ndarray:
+    """The same directions with length 1."""
     return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-300)
 
 

@@ -203,7 +203,8 @@ def encode_texts(docs: DataFrame, model: bytes, n: int = 2, text: str = "text",
     """Piece ids of whole texts, and how the ``n`` best segmentations score.
 
     Returns ``key``, ``ids`` (best segmentation), ``pieces`` (their number), ``scores``
-    (of the ``n`` best, falling) and ``restored``: whether decoding the ids gives the
+    (of the ``n`` best, falling), ``segmentations`` (the piece ids of each of these, the
+    best one first) and ``restored``: whether decoding the ids gives the
     text back, which fails only for texts that hold the vocabulary's own mark
     for a space.  NULL texts have NULL ids; empty ones none.  ``model`` is the
     content of a model file, so no task needs the file.
@@ -214,20 +215,22 @@ def encode_texts(docs: DataFrame, model: bytes, n: int = 2, text: str = "text",
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids, scores, restored = [], [], []
+                ids, scores, segmentations, restored = [], [], [], []
                 for value in part.column(1):
                     value = value.as_py()
                     ways = pieces.encode(value, n) if value is not None else None
-                    best = np.frombuffer(ways[0][1], dtype="<i4") if ways else None
+                    cuts = [np.frombuffer(found, dtype="<i4") for _, found in ways] if ways else None
+                    best = cuts[0] if cuts else None
                     ids.append(best)
                     scores.append([s for s, _ in ways] if ways else None)
+                    segmentations.append(cuts)
                     restored.append(pieces.decode(best.tolist()) == value if ways else None)
                 columns = [pa.array(ids, pa.list_(pa.int32())), pa.array([None if i is None else len(i) for i in ids], pa.int32())]
-                columns += [pa.array(scores, pa.list_(pa.float64())), pa.array(restored, pa.bool_())]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=[key, "ids", "pieces", "scores", "restored"])
+                columns += [pa.array(scores, pa.list_(pa.float64())), pa.array(segmentations, pa.list_(pa.list_(pa.int32()))), pa.array(restored, pa.bool_())]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=[key, "ids", "pieces", "scores", "segmentations", "restored"])
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {kind}, ids array<int>, pieces int, scores array<double>, restored boolean"
+    schema = f"`{key}` {kind}, ids array<int>, pieces int, scores array<double>, segmentations array<array<int>>, restored boolean"
     return docs.select(key, text).mapInArrow(compute, schema)
 
 

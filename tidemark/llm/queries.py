@@ -6,9 +6,13 @@ unless it says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
+from tidemark.llm.byte_pairs import decode_bytes, default_ranks, encode_bytes
 from tidemark.llm.common import read_corpus
 from tidemark.llm.dimension_scan import nearest_neighbours
 from tidemark.llm.flat_graph import near_duplicate_vectors
@@ -16,10 +20,12 @@ from tidemark.llm.licences import find_licences
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.passages import shared_passages
 from tidemark.llm.pieces import default_model, encode_texts
+from tidemark.llm.runs import periodic_runs
 from tidemark.llm.sharding import shard_documents
 from tidemark.llm.simhash import simhash_groups
 from tidemark.llm.toxicity import held_out, learn_grammar, toxicity
 from tidemark.llm.url_filter import Rule, judge_urls
+from tidemark.llm.whitening import whiten
 
 URL_RULES = [
     Rule("allow", "org", "/"),
@@ -95,3 +101,63 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every paragraph of the documents that states a licence, with the licence's family; one row each."""
     return find_licences(read_corpus(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding along the four leading components of all distinct ones; a row per embedding and component."""
+    found = whiten(read_corpus(spark, tables_dir, "embeddings"), components=4, scale=256)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return found.select("*", parts).select(
+        F.col("id").alias("vec_id"),
+        (F.col("at") + 1).alias("component"),
+        F.col("count").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        "part.whitened",
+        "part.explained",
+        F.col("error").alias("identity_error"),
+    )
+
+
+def _most_repeated(a: Column, b: Column) -> Column:
+    """Order of runs: most periods first, compared as exact fractions, then by first word and period."""
+    x, y = a["length"] * b["period"], b["length"] * a["period"]
+    later = F.struct(a["start"], a["period"]) > F.struct(b["start"], b["period"])
+    return F.when(x > y, -1).when(x < y, 1).when(later, 1).otherwise(-1)
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """How often each document repeats words over and over: its runs, the one with most periods, and digests.
+
+    One digest covers all runs, the other the words left when each run keeps its first period only.
+    """
+    most = F.get(F.array_sort("runs", _most_repeated), F.lit(0))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs(docs).select("doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"), F.array_join(lines, "").alias("lines"), "collapsed")
+    return found.select(
+        "doc_id",
+        "n_runs",
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+@F.pandas_udf(BinaryType())
+def _little_endian(ids: pd.Series) -> pd.Series:
+    """Lists of numbers as 32-bit ones, lowest byte first."""
+    return ids.map(lambda found: np.asarray(found, dtype="<u4").tobytes())
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of byte-level tokens of each document, with digests of their ids and of the text decoded from them."""
+    ranks = default_ranks()
+    decoded = decode_bytes(encode_bytes(read_corpus(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(_little_endian("ids"), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )

@@ -176,7 +176,7 @@ def _squares(rows: np.ndarray) -> list[int]:
 
 
 def apply_whitening(vectors: DataFrame, fitted: dict[int, Whitening]) -> DataFrame:
-    """Adds ``whitened``, and ``deviation``: the squared distance from the mean times the squared count."""
+    """Adds the columns that ``whiten`` describes; what holds for all vectors of a length comes along in the model."""
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in vectors.schema)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,10 +185,12 @@ def apply_whitening(vectors: DataFrame, fitted: dict[int, Whitening]) -> DataFra
                 if model := fitted.get(length):
                     away = model.count * _matrix(part.column("x")) - model.sums
                     whitened = (away / model.count) @ model.directions
-                    columns = [pa.array(list(whitened), pa.list_(pa.float64())), pa.array(_squares(away), pa.decimal128(38, 0))]
-                    yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, "whitened", "deviation"])
+                    same = [(model.count, pa.int64()), (model.explained, pa.list_(pa.float64())), (model.error, pa.float64())]
+                    columns = [pa.array(_squares(away), pa.decimal128(38, 0)), pa.array(list(whitened), pa.list_(pa.float64()))]
+                    columns += [pa.array([value] * part.num_rows, kind) for value, kind in same]
+                    yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, "deviation", "whitened", "count", "explained", "error"])
 
-    return vectors.mapInArrow(compute, f"{kinds}, whitened array<double>, deviation decimal(38,0)")
+    return vectors.mapInArrow(compute, f"{kinds}, deviation decimal(38,0), whitened array<double>, count bigint, explained array<double>, error double")
 
 
 def whiten(table: DataFrame, components: int = 4, scale: int = 256, vector: str = "embedding", key: str = "vec_id") -> DataFrame:
@@ -214,8 +216,4 @@ def whiten(table: DataFrame, components: int = 4, scale: int = 256, vector: str
     )
     for r in spread.toLocalIterator():
         fitted[r.length].error = max((abs(r[f"c{i}_{j}"] - (i == j)) for i, j in pairs if r[f"c{i}_{j}"] is not None), default=0.0)
-    models = [(n, m.count, m.explained, m.error) for n, m in fitted.items()]
-    # One row per length of a vector.
-    shown = table.sparkSession.createDataFrame(models, "length int, count bigint, explained array<double>, error double")
-    whitened = apply_whitening(vectors, fitted).select("id", length, "deviation", known.alias("whitened"))
-    return whitened.join(shown, "length").select("id", "length", "count", "deviation", "whitened", "explained", "error")
+    return apply_whitening(vectors, fitted).select("id", length, "count", "deviation", known.alias("whitened"), "explained", "error")

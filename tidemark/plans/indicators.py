@@ -70,7 +70,7 @@ def gold_sorted_export(spark: SparkSession, tables_dir: str, output: str | None
     """Gold with a gap-free 1-based ``position`` by date, written sorted by date."""
     gold = gold_from_tables(spark, tables_dir)
     ranked = gold.select(
-        F.row_number().over(Window.orderBy("date")).cast("long").alias("position"), *GOLD_COLUMNS
+        F.row_number().over(Window.orderBy("date")).cast("long").alias("position"), *gold.columns
     )
     path = output or new_output_dir(spark, "gold_export")
     ranked.orderBy("date").coalesce(1).write.mode("overwrite").parquet(path)

@@ -177,6 +177,19 @@ def payload_log_path(store: str) -> str:
     return f"{store.rstrip('/')}_payloads"
 
 
+def withdrawn_path(store: str) -> str:
+    """Folder beside a bronze store with the snapshots taken out of bronze, partitioned like the store."""
+    return f"{store.rstrip('/')}_withdrawn"
+
+
+def without_withdrawn(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame:
+    """Bronze rows less those of withdrawn snapshots, so that no repeated ingest brings a faulty one back."""
+    path = withdrawn_path(store)
+    if not path_exists(spark, path):
+        return rows
+    return rows.join(read_partitioned_bronze(spark, path).select("variable", "ingestion_date").distinct(), ["variable", "ingestion_date"], "left_anti")
+
+
 def changed_run_days(spark: SparkSession, tables_dir: str, store: str, start: str = DEFAULT_START) -> list[str] | None:
     """Run days with a response that the store's payload log lacks; None if there is no log.
 
@@ -211,8 +224,8 @@ def ingest(spark: SparkSession, tables_dir: str, store: str, start: str = DEFAUL
     """
     days = changed_run_days(spark, tables_dir, store, start)
     if days != []:
-        rows = snapshot_rows(spark, tables_dir, start, days).select(*BRONZE_COLUMNS)
-        write_snapshot_partitions(rows, store, repartition=False)
+        rows = without_withdrawn(spark, snapshot_rows(spark, tables_dir, start, days), store)
+        write_snapshot_partitions(rows.select(*BRONZE_COLUMNS), store, repartition=False)
         log = payload_reasons(spark, tables_dir, days).withColumn("start", F.lit(start))
         log.repartition("run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "run_date"

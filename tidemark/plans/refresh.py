@@ -12,7 +12,8 @@ table (the long ``bronze_observations`` table), the history rows of every
 (variable, ingestion_date) group the store does not hold.  Jobs write only the
 partitions they change; the history is read, never copied or rewritten.  A
 compacted store stands on its own: it lists the snapshots it covers, and
-the history is no longer read beside it.
+the history is no longer read beside it.  Withdrawn snapshots lie beside the store
+and count in neither.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.align import standard_series
+from tidemark.operators.align import align_wide, standard_series
 from tidemark.operators.dedup import LATEST_OBSERVATION_SQL, clean_observations, latest_observation
 from tidemark.operators.indicators import gold_indicators
+from tidemark.operators.reach import gold_between, reached_dates
 from tidemark.plans.conform import SILVER_SQL, silver_frame
 from tidemark.plans.indicators import GOLD_COLUMNS, GOLD_SQL
-from tidemark.plans.ingest import BUILD_BRONZE_SQL, ingest, payload_rejects, snapshot_rows
+from tidemark.plans.ingest import BUILD_BRONZE_SQL, ingest, payload_rejects, snapshot_rows, without_withdrawn
 from tidemark.sources import tables
 from tidemark.sources.responses import DEFAULT_START
 from tidemark.sources.sinks import (
@@ -64,6 +66,8 @@ def current_bronze(spark: SparkSession, history: DataFrame | None, store: str) -
     history; adaptive execution broadcasts it for the anti-join, so the history
     is filtered where it is read.
     """
+    if history is not None:
+        history = without_withdrawn(spark, history, store)
     if not path_exists(spark, store):
         if history is None:
             raise ValueError(f"no bronze at {store}")
@@ -112,8 +116,8 @@ def rerun_run_day(spark: SparkSession, tables_dir: str, run_day: str | None = No
     """
     store = store or new_output_dir(spark, "bronze_store")
     day = run_day or _latest_run_day(spark, tables_dir)
-    rows = snapshot_rows(spark, tables_dir, start, run_days=[str(day)]).select(*BRONZE_COLUMNS)
-    write_snapshot_partitions(rows, store, repartition=False)
+    rows = without_withdrawn(spark, snapshot_rows(spark, tables_dir, start, run_days=[str(day)]), store)
+    write_snapshot_partitions(rows.select(*BRONZE_COLUMNS), store, repartition=False)
     rejects = payload_rejects(spark, tables_dir).where(F.col("run_date") == F.lit(str(day)).cast("date"))
     rejects.write.mode("overwrite").parquet(f"{store.rstrip('/')}_rejects/run_day={day}")
     return current_bronze(spark, tables.read_bronze(spark, tables_dir), store)
@@ -135,7 +139,7 @@ def catch_up_missing_days(spark: SparkSession, tables_dir: str, start: str = DEF
     existing = current_bronze(spark, history, store).select("variable", "ingestion_date").distinct()
     if path_exists(spark, covered_path(store)):
         existing = existing.union(spark.read.parquet(covered_path(store))).distinct()
-    todo = snapshot_rows(spark, tables_dir, start).join(existing, ["variable", "ingestion_date"], "left_anti")
+    todo = without_withdrawn(spark, snapshot_rows(spark, tables_dir, start), store).join(existing, ["variable", "ingestion_date"], "left_anti")
     staged = _stage(spark, todo, "catch_up")
     append_snapshot_partitions(staged.select(*BRONZE_COLUMNS), store)
     caught = staged.groupBy("variable", F.col("ingestion_date").alias("run_date")).agg(
@@ -164,6 +168,26 @@ def check_standard_series(bronze: DataFrame, series: list[str]) -> None:
         raise MissingSeriesError(f"no bronze rows for {', '.join(missing)}")
 
 
+def catalog_path(root: str) -> str:
+    """The flow's own catalog, written once a series has been added to the standard ones."""
+    return f"{root.rstrip('/')}/series_catalog"
+
+
+def configured_series(spark: SparkSession, tables_dir: str, root: str) -> list[str]:
+    """Standard series of the flow at ``root``, in silver order."""
+    own = catalog_path(root)
+    catalog = spark.read.schema(tables.CATALOG_SCHEMA).parquet(own) if path_exists(spark, own) else tables.read_catalog(spark, tables_dir)
+    return standard_series(catalog)
+
+
+def rebuild_tables(spark: SparkSession, bronze: DataFrame, series: list[str], root: str) -> DataFrame:
+    """Build silver and gold anew from bronze, each swapped in once complete; return the stored gold."""
+    silver_path, gold_path = f"{root}/silver", f"{root}/gold"
+    _replace(spark, silver_frame(bronze, series), silver_path)
+    _replace(spark, gold_indicators(spark.read.parquet(silver_path)), gold_path)
+    return spark.read.parquet(gold_path)
+
+
 def refresh_all(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
                 root: str | None = None) -> DataFrame:
     """The daily flow: ingest into bronze, rebuild silver, rebuild gold; return gold.
@@ -175,12 +199,9 @@ def refresh_all(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START
     """
     root = root or new_output_dir(spark, "refresh")
     bronze = combined_bronze(spark, tables_dir, start, f"{root}/bronze")
-    series = standard_series(tables.read_catalog(spark, tables_dir))
+    series = configured_series(spark, tables_dir, root)
     check_standard_series(bronze, series)
-    silver_path, gold_path = f"{root}/silver", f"{root}/gold"
-    _replace(spark, silver_frame(bronze, series), silver_path)
-    _replace(spark, gold_indicators(spark.read.parquet(silver_path)).select(*GOLD_COLUMNS), gold_path)
-    return spark.read.parquet(gold_path)
+    return rebuild_tables(spark, bronze, series, root)
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START) -> DataFrame:
@@ -260,10 +281,12 @@ def silver_upsert_from_snapshots(spark: SparkSession, tables_dir: str, start: st
 def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows to insert, update or delete to turn gold ``old`` into ``new``.
 
-    Values are compared exactly, NULL equal to NULL.  Deletes carry the old row.
+    Values are compared exactly, NULL equal to NULL.  Deletes carry the old row.  A
+    column that ``old`` lacks counts as NULL there.
     """
-    cols = [c for c in GOLD_COLUMNS if c != "date"]
-    o = old.select("date", *[F.col(c).alias(f"o_{c}") for c in cols], F.lit(True).alias("_old"))
+    cols = [c for c in new.columns if c != "date"]
+    held = [F.col(c) if c in old.columns else F.lit(None).cast("double") for c in cols]
+    o = old.select("date", *[h.alias(f"o_{c}") for h, c in zip(held, cols, strict=True)], F.lit(True).alias("_old"))
     n = new.select("date", *[F.col(c).alias(f"n_{c}") for c in cols], F.lit(True).alias("_new"))
     j = o.join(n, "date", "full")
     differs = None
@@ -282,28 +305,58 @@ def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     ).where(F.col("action").isNotNull())
 
 
+def aligned_path(table: str) -> str:
+    """The aligned, unfilled values beside a gold table that it was last made from."""
+    return f"{table.rstrip('/')}_aligned"
+
+
+def update_gold(spark: SparkSession, table: str, aligned: DataFrame, series: list[str]) -> DataFrame:
+    """Bring the gold table at ``table`` up to date with ``aligned`` and return the changed rows with their action.
+
+    Only the dates that a difference from the last aligned values can reach are
+    computed (see ``operators.reach``); all others keep their stored rows.  The
+    aligned values are replaced last, so a run that stops before is simply repeated.
+    """
+    aligned = _stage(spark, aligned, "aligned")
+    columns = gold_indicators(aligned.limit(0)).columns
+    if path_exists(spark, aligned_path(table)):
+        stored, before = spark.read.parquet(table), spark.read.parquet(aligned_path(table))
+    else:
+        before = aligned.limit(0)
+        stored = gold_indicators(before)
+    reached = reached_dates(before, aligned, series)
+    if reached is None:
+        first = last = None
+        changes = gold_changes(stored, stored).limit(0)
+    else:
+        first, last = reached
+        within = stored.where(F.col("date").between(F.lit(first), F.lit(last)))
+        changes = _stage(spark, gold_changes(within, gold_between(aligned, series, first, last)), "gold_changes")
+    if reached or not path_exists(spark, table):
+        kept = stored.join(changes.select("date"), "date", "left_anti")
+        upserts = changes.where(F.col("action") != "delete").select(*columns)
+        _replace(spark, kept.unionByName(upserts, allowMissingColumns=True).select(*columns), table)
+        _replace(spark, aligned, aligned_path(table))
+    return changes.select("date", "action", *[c for c in changes.columns if c not in ("date", "action")])
+
+
 def gold_incremental_upsert(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
                             table: str | None = None) -> DataFrame:
-    """Merge the gold recomputed after new snapshots into the stored gold table.
+    """Merge what new snapshots change in gold into the stored gold table.
 
-    The stored gold (from the existing bronze) is compared with the gold of the
-    refreshed bronze; the changed dates are applied as one merge: the merged
-    table is written to a fresh folder and swapped in.  Unchanged dates keep
-    their values, and a repeated run finds no changes.  Returns the changes.
+    The first run stores the gold of the existing bronze.  New snapshots are then
+    landed, and only the dates that they can reach are computed anew and merged;
+    a repeated run finds no changes.  Returns the changes.
     """
     table = table or new_output_dir(spark, "gold_table")
     series = standard_series(tables.read_catalog(spark, tables_dir))
+
+    def aligned(bronze: DataFrame) -> DataFrame:
+        return align_wide(latest_observation(bronze.where(F.col("variable").isin(series))), series)
+
     if not path_exists(spark, table):
-        old_gold = gold_indicators(silver_frame(tables.read_bronze(spark, tables_dir), series))
-        write_table(old_gold.select(*GOLD_COLUMNS).coalesce(1), table)
-    stored = spark.read.parquet(table)
-    bronze = combined_bronze(spark, tables_dir, start, f"{table.rstrip('/')}_bronze")
-    new_gold = _stage(spark, gold_indicators(silver_frame(bronze, series)).select(*GOLD_COLUMNS), "gold_new")
-    changes = _stage(spark, gold_changes(stored, new_gold), "gold_changes")
-    kept = stored.join(changes.select("date"), "date", "left_anti")
-    upserts = changes.where(F.col("action") != "delete").select(*GOLD_COLUMNS)
-    _replace(spark, kept.unionByName(upserts), table)
-    return changes.select("date", "action", *[c for c in GOLD_COLUMNS if c != "date"])
+        update_gold(spark, table, aligned(tables.read_bronze(spark, tables_dir)), series)
+    return update_gold(spark, table, aligned(combined_bronze(spark, tables_dir, start, f"{table.rstrip('/')}_bronze")), series)
 
 
 def compact_bronze(bronze: DataFrame, keep_days: int = 30) -> DataFrame:

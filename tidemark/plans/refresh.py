@@ -91,7 +91,7 @@ def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _replace(spark: SparkSession, df: DataFrame, path: str) -> None:
+def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Write a small table in full, then put it in the place of the one at ``path``."""
     staged = new_output_dir(spark, "staged")
     write_table(df.coalesce(1), staged)
@@ -173,18 +173,22 @@ def catalog_path(root: str) -> str:
     return f"{root.rstrip('/')}/series_catalog"
 
 
+def read_flow_catalog(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """The catalog that the flow at ``root`` follows: its own, or the stored one."""
+    own = catalog_path(root)
+    return spark.read.schema(tables.CATALOG_SCHEMA).parquet(own) if path_exists(spark, own) else tables.read_catalog(spark, tables_dir)
+
+
 def configured_series(spark: SparkSession, tables_dir: str, root: str) -> list[str]:
     """Standard series of the flow at ``root``, in silver order."""
-    own = catalog_path(root)
-    catalog = spark.read.schema(tables.CATALOG_SCHEMA).parquet(own) if path_exists(spark, own) else tables.read_catalog(spark, tables_dir)
-    return standard_series(catalog)
+    return standard_series(read_flow_catalog(spark, tables_dir, root))
 
 
 def rebuild_tables(spark: SparkSession, bronze: DataFrame, series: list[str], root: str) -> DataFrame:
     """Build silver and gold anew from bronze, each swapped in once complete; return the stored gold."""
     silver_path, gold_path = f"{root}/silver", f"{root}/gold"
-    _replace(spark, silver_frame(bronze, series), silver_path)
-    _replace(spark, gold_indicators(spark.read.parquet(silver_path)), gold_path)
+    replace_table(spark, silver_frame(bronze, series), silver_path)
+    replace_table(spark, gold_indicators(spark.read.parquet(silver_path)), gold_path)
     return spark.read.parquet(gold_path)
 
 
@@ -335,8 +339,8 @@ def update_gold(spark: SparkSession, table: str, aligned: DataFrame, series: lis
     if reached or not path_exists(spark, table):
         kept = stored.join(changes.select("date"), "date", "left_anti")
         upserts = changes.where(F.col("action") != "delete").select(*columns)
-        _replace(spark, kept.unionByName(upserts, allowMissingColumns=True).select(*columns), table)
-        _replace(spark, aligned, aligned_path(table))
+        replace_table(spark, kept.unionByName(upserts, allowMissingColumns=True).select(*columns), table)
+        replace_table(spark, aligned, aligned_path(table))
     return changes.select("date", "action", *[c for c in changes.columns if c not in ("date", "action")])
 
 

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -99,6 +100,21 @@ def swap_in(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"could not move {staged} to {target}")
 
 
+def set_partitions_aside(spark: SparkSession, root: str, condition) -> None:
+    """Take the partitions whose rows meet ``condition`` out of the table at ``root``.
+
+    Their folders are moved next to the table under a unique name rather than
+    deleted.  ``condition`` is on partition columns, so only those partitions are listed.
+    """
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    found = [r[0] for r in spark.read.parquet(root).where(condition).select(folder).distinct().collect()]
+    jvm = spark.sparkContext._jvm
+    for name in found:
+        fs, aside = _fs(spark, f"{root.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}")
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name)), aside):
+            raise OSError(f"could not move {name} aside")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the checkpoint folder and cut its lineage.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -12,13 +13,16 @@ from tidemark.operators.dedup import LATEST_OBSERVATION_SQL
 from tidemark.plans.ingest import BUILD_BRONZE_SQL
 from tidemark.sources import tables
 from tidemark.sources.sinks import new_output_dir
-from tidemark.streaming import dedup, fetch_failures, ingest, quotes
+from tidemark.operators.align import standard_series
+from tidemark.plans.indicators import GOLD_SQL
+from tidemark.streaming import dedup, fetch_failures, gold, ingest, quotes
 
 CASES = [
     (dedup.stream_dedup_latest, LATEST_OBSERVATION_SQL, ["variable", "date"]),
     (fetch_failures.stream_fetch_failures_hourly, fetch_failures.HOURLY_FAILURES_SQL, ["window_start", "status"]),
     (quotes.stream_latest_quote_mid, quotes.LATEST_QUOTE_MID_SQL, ["feed"]),
     (ingest.stream_ingest_responses, BUILD_BRONZE_SQL, None),
+    (gold.stream_gold, GOLD_SQL, ["date"]),
 ]
 
 
@@ -65,6 +69,30 @@ def test_dedup_stream_survives_restart_and_disorder(spark, oracle, small_dir):
     assert_same_rows(spark_rows(final), oracle.query(small_dir, LATEST_OBSERVATION_SQL), key=["variable", "date"])
 
 
+def test_gold_stream_survives_restart_and_disorder(spark, oracle, small_dir):
+    work = new_output_dir(spark, "gold_restart")
+    bronze, series = tables.read_bronze(spark, small_dir), standard_series(tables.read_catalog(spark, small_dir))
+    parts = _land_in_chunks(bronze.where(F.col("variable").isin(series)), f"{work}/staging", 3, seed=17)
+    parts += _land_in_chunks(bronze.where(~F.col("variable").isin(series)), f"{work}/others", 1, seed=18)
+    landing, root = f"{work}/landing", f"{work}/state"
+    _move_files(spark, parts[:2], landing)
+    gold.run_gold_stream(spark, landing, root, series, max_files_per_trigger=1)
+    _move_files(spark, parts[2:], landing)
+    final = gold.run_gold_stream(spark, landing, root, series, max_files_per_trigger=1)
+    assert_same_rows(spark_rows(final), oracle.query(small_dir, GOLD_SQL), key=["date"], rel=1e-7)
+
+
+def test_dedup_stream_rewrites_only_years_that_a_batch_touches(spark):
+    root = new_output_dir(spark, "dedup_years")
+    sink = dedup.LatestObservationSink(root)
+    day = dt.date(2024, 5, 1)
+    sink(spark.createDataFrame([(f"{y}-01-02", float(y), "a", day) for y in (2021, 2022, 2023)], tables.BRONZE_SCHEMA), 0)
+    files = {r.year: r.name for r in spark.read.parquet(sink.latest).select("year", F.col("_metadata.file_name").alias("name")).collect()}
+    sink(spark.createDataFrame([("2022-01-02", 5.0, "a", day + dt.timedelta(1)), ("bad", 1.0, "a", day)], tables.BRONZE_SCHEMA), 1)
+    now = {r.year: (r.name, r.value) for r in spark.read.parquet(sink.latest).select("year", "value", F.col("_metadata.file_name").alias("name")).collect()}
+    assert {y for y in files if now[y][0] != files[y]} == {2022} and now[2022][1] == 5.0
+
+
 def test_ingest_stream_survives_restart_and_disorder(spark, oracle, data_root):
     d = os.path.join(data_root, "sf0.01")
     work = new_output_dir(spark, "ingest_restart")

@@ -1,16 +1,17 @@
 """Deduplicated long table maintained as bronze snapshot rows stream in.
 
 Rows may arrive in any order, old snapshots after newer ones.  Two stored
-tables, both partitioned by ``variable``, carry the state between
+tables, both partitioned by ``variable`` and ``year`` (of the date), carry the state between
 micro-batches:
 
 * ``snapshots``: one resolved value per (variable, date, ingestion_date);
 * ``latest``: the deduplicated table, one row per (variable, date).
 
 Each batch resolves its rows per snapshot, merges them into the snapshot
-values of the series it touches (max of non-NULL values is idempotent), and
-recomputes those series' latest rows.  A late older snapshot only adds to the
-snapshot count; it cannot win against a newer one.
+values of the years it touches (max of non-NULL values is idempotent), and
+recomputes the latest rows of those years; other years of a series are not
+rewritten.  A late older snapshot only adds to the snapshot count; it
+cannot win against a newer one.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ from tidemark.streaming.common import (
     stream_files,
 )
 
+#: Columns that both stored tables are partitioned by.
+PARTITIONS = ["variable", "year"]
+
+
 class LatestObservationSink:
     """``foreachBatch`` function keeping ``latest`` up to date under ``root``."""
 
@@ -39,29 +44,25 @@ class LatestObservationSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         resolved = snapshot_values(batch).select("variable", "date", "ingestion_date", "value")
+        resolved, new_path = stage(resolved.withColumn("year", F.year("date")), f"dedup-new-{batch_id}")
         if path_exists(spark, self.snapshots):
-            touched = resolved.select("variable").distinct()
-            old = spark.read.parquet(self.snapshots).join(touched, "variable", "left_semi")
-            merged = resolve_snapshots(old.select("variable", "date", "ingestion_date", "value").unionByName(resolved))
+            touched = resolved.select(*PARTITIONS).distinct()
+            old = spark.read.parquet(self.snapshots).join(touched, PARTITIONS, "left_semi")
+            merged = resolve_snapshots(old.select(*resolved.columns).unionByName(resolved), ["year"])
             # The merge reads the partitions it replaces: stage it first.
             staged, path = stage(merged, f"dedup-{batch_id}")
         else:
             staged, path = resolved, None
-        overwrite_partitions(staged.select("date", "ingestion_date", "value", "variable"), self.snapshots, "variable")
-        if path is None:
-            staged = spark.read.parquet(self.snapshots).join(
-                resolved.select("variable").distinct(), "variable", "left_semi"
+        if not staged.isEmpty():
+            overwrite_partitions(staged.select("date", "ingestion_date", "value", *PARTITIONS).repartition(*PARTITIONS), self.snapshots, *PARTITIONS)
+            latest = staged.repartition(*PARTITIONS).groupBy("date", *PARTITIONS).agg(
+                F.max_by("value", "ingestion_date").alias("value"),
+                F.max("ingestion_date").alias("ingestion_date"),
+                F.count(F.lit(1)).alias("n_snapshots"),
             )
-        latest = staged.groupBy("variable", "date").agg(
-            F.max_by("value", "ingestion_date").alias("value"),
-            F.max("ingestion_date").alias("ingestion_date"),
-            F.count(F.lit(1)).alias("n_snapshots"),
-        )
-        overwrite_partitions(
-            latest.select("date", "value", "ingestion_date", "n_snapshots", "variable"), self.latest, "variable"
-        )
-        if path is not None:
-            remove_staged(spark, path)
+            overwrite_partitions(latest.select("date", "value", "ingestion_date", "n_snapshots", *PARTITIONS), self.latest, *PARTITIONS)
+        for staging in filter(None, (path, new_path)):
+            remove_staged(spark, staging)
 
 
 def run_dedup_stream(spark: SparkSession, landing: str, root: str, pattern: str = "*.parquet",

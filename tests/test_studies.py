@@ -16,6 +16,7 @@ CASES = [
     (studies.devaluation_event_study, studies.DEVALUATION_EVENT_STUDY_SQL, ["event_date", "row_offset"]),
     (studies.leading_indicators, studies.LEADING_INDICATORS_SQL, ["variable", "lead"]),
     (studies.monthly_macro_report, studies.MONTHLY_MACRO_REPORT_SQL, ["month"]),
+    (studies.restate_peso_series, studies.RESTATE_PESO_SERIES_SQL, ["variable", "date"]),
     (exports.paged_series_export, exports.PAGED_SERIES_EXPORT_SQL, ["position"]),
 ]
 

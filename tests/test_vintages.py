@@ -66,6 +66,14 @@ def test_published_rows_are_those_of_gold_on_each_run_day(spark, oracle, data_ro
     assert set(found) <= {d.date() for d in days}
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_origins_match_sql(spark, oracle, data_root, name):
+    tables = os.path.join(data_root, name)
+    found = spark_rows(vintages.trace_gold_inputs(spark, tables))
+    assert_same_rows(found, oracle.query(tables, vintages.TRACE_GOLD_INPUTS_SQL), key=["date", "variable"])
+    assert found["response_id"].notna().any() and found["response_id"].isna().any()
+
+
 def test_values_are_carried_over_long_gaps_and_revisions(spark):
     rows = [(0, 100.0, "dolar_blue", 30), (1, 7.0, "base_monetaria", 30), *((d, 10.0 + d, "dolar_oficial", 30) for d in range(12))]
     rows += [(0, None, "dolar_blue", 31), (0, 120.0, "dolar_blue", 32), (12, None, "dolar_oficial", 33), (11, None, "dolar_oficial", 34), (3, 1.0, "other", 35)]

@@ -415,6 +415,12 @@ combined_bronze AS (
     UNION ALL SELECT * FROM new_rows
 )"""
 
+
+def combined_statement() -> str:
+    """Common table expressions ``new_rows`` and ``combined_bronze``."""
+    return _COMBINED
+
+
 REFRESH_ALL_SQL = f"""
 WITH {_COMBINED}
 SELECT * FROM ({GOLD_SQL.replace("FROM bronze_observations", "FROM combined_bronze")})

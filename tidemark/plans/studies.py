@@ -9,11 +9,13 @@ from tidemark.functions import safe_div
 from tidemark.functions.dates import month_start
 from tidemark.functions.numbers import pct_change
 from tidemark.operators import series as ops
-from tidemark.operators.dedup import latest_observation
+from tidemark.operators.align import align_wide
+from tidemark.operators.dedup import LATEST_OBSERVATION_SQL, latest_observation
+from tidemark.operators.fill import forward_fill
 from tidemark.operators.indicators import gold_indicators
 from tidemark.plans.conform import SILVER_SQL, silver_from_tables
 from tidemark.plans.indicators import GOLD_SQL
-from tidemark.plans.series import MONTHLY_RESAMPLE_SQL, monthly_resample
+from tidemark.plans.series import CUMULATIVE_INFLATION_INDEX_SQL, MONTHLY_RESAMPLE_SQL, monthly_resample
 from tidemark.sources import tables
 from tidemark.sources.sinks import materialize
 
@@ -98,6 +100,35 @@ def monthly_macro_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+#: Units of series held in pesos, in any case and with any space around.
+PESOS = r"(?i)^\s*(millones de )?ARS\s*$"
+
+
+def restate_peso_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every peso series in dollars at both rates and in pesos of the last month with known inflation.
+
+    Each rate and the price index count from their latest date on or before the row's.
+    They are filled once on the dates that any row has, one row per calendar day, and joined by date.
+    """
+    catalog = tables.read_catalog(spark, tables_dir).where(F.col("unit").rlike(PESOS)).select("variable").distinct()
+    known = materialize(ops.observed(latest_observation(tables.read_bronze(spark, tables_dir))))
+    pesos = known.join(catalog, "variable", "left_semi")
+    index = ops.running_index(known.where("variable = 'inflacion'")).select(F.lit("index").alias("variable"), "date", F.col("index").alias("value"))
+    rates = known.where("variable in ('dolar_oficial', 'dolar_blue')").unionByName(index)
+    dates = pesos.select(F.lit("dates").alias("variable"), "date", F.lit(None).cast("double").alias("value")).distinct()
+    names = ["dolar_oficial", "dolar_blue", "index"]
+    axis = forward_fill(align_wide(rates.unionByName(dates), [*names, "dates"]), names)
+    axis = axis.withColumn("last", F.last("index", ignorenulls=True).over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    return pesos.join(axis, "date").select(
+        "variable",
+        "date",
+        "value",
+        safe_div("value", "dolar_oficial").alias("usd_official"),
+        safe_div("value", "dolar_blue").alias("usd_blue"),
+        safe_div(F.col("value") * F.col("last"), "index").alias("constant_pesos"),
+    )
+
+
 DEVALUATION_EVENT_STUDY_SQL = f"""
 WITH s AS (
     SELECT *, row_number() OVER w AS at, (dolar_blue - dolar_oficial) / NULLIF(dolar_oficial, 0) AS brecha,
@@ -143,3 +174,14 @@ g AS (
 SELECT c.*, i.inflation, (1 + devaluation) / NULLIF(1 + inflation, 0) - 1 AS real_devaluation, brecha_mean, brecha_max, brecha_end
 FROM c LEFT JOIN i USING (month) LEFT JOIN g USING (month)
 """
+
+RESTATE_PESO_SERIES_SQL = rf"""
+WITH obs AS (SELECT variable, date, value FROM ({LATEST_OBSERVATION_SQL}) WHERE value IS NOT NULL),
+i AS (SELECT date, index, last_value(index) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last FROM ({CUMULATIVE_INFLATION_INDEX_SQL})),
+o AS (SELECT date, value AS o FROM obs WHERE variable = 'dolar_oficial'),
+b AS (SELECT date, value AS b FROM obs WHERE variable = 'dolar_blue'),
+p AS (SELECT * FROM obs WHERE variable IN (SELECT variable FROM series_catalog WHERE regexp_full_match(unit, '(?i)\s*(millones de )?ARS\s*')))
+SELECT p.variable, p.date, p.value, p.value / NULLIF(o.o, 0) AS usd_official, p.value / NULLIF(b.b, 0) AS usd_blue,
+       p.value * i.last / NULLIF(i.index, 0) AS constant_pesos
+FROM p ASOF LEFT JOIN o ON p.date >= o.date ASOF LEFT JOIN b ON p.date >= b.date ASOF LEFT JOIN i ON p.date >= i.date
+"""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +29,10 @@ RECORD = '{"fecha":"2024-01-02","valor":7}'
         ('{"results":[{"detalle":[%s]}]} <html>' % RECORD, "not_json"),
         ('{"results":[{"detalle":[%s]}]}]' % RECORD, "not_json"),
         ('{"results":[{"detalle":[%s' % RECORD, "not_json"),
+        ('{"results":[{"detalle":[%s]}]},0]' % RECORD, "not_json"),
+        ('{"results":[{"detalle":[%s]}]},{}] trailing' % RECORD, "not_json"),
+        ('{"results":[{"detalle":[%s]}]},"other":1}' % RECORD, "not_json"),
+        ('{"results":[{"detalle":[%s]}]},' % RECORD, "not_json"),
         ("", "not_json"),
         (None, "not_json"),
     ],
@@ -84,17 +87,17 @@ def test_gold_keeps_further_series_of_silver(spark, small_dir):
 
 
 def test_a_later_payload_gives_the_table_of_a_merge_from_scratch(spark, small_dir, tmp_path):
-    tables = str(tmp_path / "tables")
-    shutil.copytree(small_dir, tables)
     path = os.path.join(small_dir, "monetary_responses.parquet")
     table = new_output_dir(spark, "dedup_table")
-    refresh.silver_upsert_from_snapshots(spark, tables, table=table)
+    refresh.silver_upsert_from_snapshots(spark, small_dir, table=table)
     landed = spark.read.parquet(path)
     # A payload made up for the test, landed a day after the newest good one of its series and run day.
     last = landed.where("http_status = 200 and body like '%detalle%'").orderBy(F.desc("run_date"), "response_id").first()
     body = '{"results":[{"detalle":[{"fecha":"2023-02-01","valor":42.5}]}]}'
     later = spark.createDataFrame([(10**9, last.series_id, last.run_date, last.fetched_at + dt.timedelta(days=1), 200, body)], landed.schema)
-    os.rename(os.path.join(tables, "monetary_responses.parquet"), os.path.join(tables, "before.parquet"))
-    landed.union(later).write.parquet(os.path.join(tables, "monetary_responses.parquet"))
-    again = spark_rows(refresh.silver_upsert_from_snapshots(spark, tables, table=table))
-    assert_same_rows(again, spark_rows(refresh.silver_upsert_from_snapshots(spark, tables)))
+    changed = str(tmp_path / "changed")
+    for name in ("series_catalog", "bronze_observations", "quote_responses"):
+        spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).write.parquet(os.path.join(changed, f"{name}.parquet"))
+    landed.union(later).write.parquet(os.path.join(changed, "monetary_responses.parquet"))
+    again = spark_rows(refresh.silver_upsert_from_snapshots(spark, changed, table=table))
+    assert_same_rows(again, spark_rows(refresh.silver_upsert_from_snapshots(spark, changed)))

@@ -104,6 +104,31 @@ def payload_reasons(spark: SparkSession, tables_dir: str, run_days: list[str] |
     return mon.unionByName(quo)
 
 
+def decoded_payloads(spark: SparkSession, tables_dir: str, start: str, run_days: list[str] | None = None) -> DataFrame:
+    """Every landed response with its reason if it can't be used, its ``records`` (``date, value``) if it can, and whether any is ``in_range``."""
+    columns = ["response_id", "source", "variable", "run_date", "fetched_at", "http_status", "reason"]
+
+    def records(value: str):
+        # The range is tested on the first record that meets it here, and on single rows once the records are spread.
+        inside = F.exists("records", lambda r: in_range(r["fecha"], start, F.col("run_date"))).alias("in_range")
+        return F.arrays_zip(F.col("records.fecha").alias("date"), F.col(f"records.{value}").alias("value")).alias("records"), inside
+
+    mon = monetary_named(spark, tables_dir, run_days).withColumns({
+        "source": F.lit("monetary"), "reason": F.coalesce("reason", F.when(F.col("variable").isNull(), F.lit("unknown_series"))),
+    })
+    quo = quotes_named(spark, tables_dir, run_days).withColumn("source", F.lit("quote"))
+    return mon.select(*columns, *records("value")).unionByName(quo.select(*columns, *records("mid")))
+
+
+def chosen_payloads(payloads: DataFrame) -> DataFrame:
+    """Add ``chosen``: whether the payload defines its series' snapshot of the run day.  Only keys are compared, no records."""
+    usable = F.col("reason").isNull() & F.col("in_range")
+    landed = F.struct("fetched_at", "response_id")
+    latest = payloads.where(usable).groupBy("variable", "run_date").agg(F.max(landed).alias("latest"))
+    found = payloads.join(latest, ["variable", "run_date"], "left")
+    return found.withColumn("chosen", F.coalesce(usable & (landed == F.col("latest")), F.lit(False))).drop("latest")
+
+
 def payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed response that cannot be used, with the first reason that applies."""
     return payload_reasons(spark, tables_dir).where(F.col("reason").isNotNull())
@@ -217,16 +242,22 @@ def ingest(spark: SparkSession, tables_dir: str, store: str, start: str = DEFAUL
 
     Run days with new responses are decoded anew as a whole, others are not
     read.  Only the (variable, ingestion_date) partitions that receive rows are
-    replaced, and a payload with zero in-range records writes nothing.  The
+    replaced, and a payload with zero in-range records writes nothing.  Each body is
+    decoded once, into a staged table that both the rows and the log come from.  The
     payload log beside the store (``<store>_payloads``) lists every response with
-    the reason if it was rejected.  It is written last, so a run that
+    the reason if it was rejected, and whether a snapshot was made from it.  It is written last, so a run that
     stops before that is simply repeated.  Returns the run days decoded, None for all.
     """
     days = changed_run_days(spark, tables_dir, store, start)
     if days != []:
-        rows = without_withdrawn(spark, snapshot_rows(spark, tables_dir, start, days), store)
-        write_snapshot_partitions(rows.select(*BRONZE_COLUMNS), store, repartition=False)
-        log = payload_reasons(spark, tables_dir, days).withColumn("start", F.lit(start))
+        staged = new_output_dir(spark, "payloads")
+        decoded_payloads(spark, tables_dir, start, days).write.parquet(staged)
+        payloads = chosen_payloads(spark.read.parquet(staged))
+        rows = payloads.where("chosen").select(
+            F.inline("records"), "variable", F.col("run_date").alias("ingestion_date")
+        ).where(in_range(F.col("date"), start, F.col("ingestion_date")))
+        write_snapshot_partitions(without_withdrawn(spark, rows, store).select(*BRONZE_COLUMNS), store)
+        log = payloads.drop("records", "in_range", "fetched_at").withColumn("start", F.lit(start))
         log.repartition("run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "run_date"
         ).parquet(payload_log_path(store))

@@ -67,14 +67,14 @@ def quarantine_frame(bronze: DataFrame, catalog: DataFrame) -> DataFrame:
     return bronze.join(names, "variable", "left").select(*BRONZE_COLUMNS, reason.alias("reason"))
 
 
-def quarantine_bronze_rows(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Split off unusable bronze rows into a quarantine table written next to bronze.
+def quarantine_bronze_rows(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Split off unusable bronze rows into a quarantine table written next to the bronze store (``<store>_quarantine``).
 
     Usable rows continue unchanged; the quarantine table holds the rest with
     their reason.  Returns the stored quarantine table.
     """
     tagged = quarantine_frame(tables.read_bronze(spark, tables_dir), tables.read_catalog(spark, tables_dir))
-    path = output or new_output_dir(spark, "bronze_quarantine")
+    path = f"{(store or new_output_dir(spark, 'bronze_store')).rstrip('/')}_quarantine"
     tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*BRONZE_COLUMNS, "reason")
 

@@ -10,7 +10,7 @@ from tidemark.operators.align import align_wide, standard_series
 from tidemark.operators.dedup import LATEST_OBSERVATION_SQL, latest_observation
 from tidemark.operators.indicators import GOLD_INDICATORS
 from tidemark.plans.conform import STANDARD_SERIES
-from tidemark.plans.ingest import LATEST_PAYLOAD_PER_RUN_DAY_SQL, latest_payload_per_run_day
+from tidemark.plans.ingest import LATEST_PAYLOAD_PER_RUN_DAY_SQL, payload_log_path
 from tidemark.plans.refresh import REFRESH_ALL_SQL, check_standard_series, combined_bronze, combined_statement, configured_series
 from tidemark.sources import tables
 from tidemark.sources.responses import DEFAULT_START
@@ -62,7 +62,8 @@ def trace_gold_inputs(spark: SparkSession, tables_dir: str, start: str = DEFAULT
     complete = F.last("dolar_oficial", True).over(upto).isNotNull() & F.last("dolar_blue", True).over(upto).isNotNull()
     filled = aligned.select("date", complete.alias("complete"), F.array(*cells).alias("cells")).where("complete").select("date", F.inline("cells"))
     held = latest.select("variable", F.col("date").alias("observed_on"), "ingestion_date")
-    landed = latest_payload_per_run_day(spark, tables_dir, start).select("variable", F.col("run_date").alias("ingestion_date"), "response_id")
+    log = spark.read.parquet(payload_log_path(f"{root}/bronze")).where("chosen")
+    landed = log.select("variable", F.col("run_date").alias("ingestion_date"), "response_id")
     traced = filled.join(held, ["variable", "observed_on"], "left").join(landed, ["variable", "ingestion_date"], "left")
     return traced.select("date", "variable", "value", "observed_on", "ingestion_date", "response_id")
 

@@ -30,13 +30,18 @@ QUOTE_RECORD_SCHEMA = "struct<casa: string, compra: string, venta: string, fecha
 DEFAULT_START = "2022-12-01"
 
 
+#: A key that stands after the body when it is tested, and that no body has.
+AFTER = "after-6f1c2e90-the-body"
+
+
 def is_json(body: Column) -> Column:
     """True when the text is one JSON value, whatever its size and also if it repeats a key.
 
-    Put in an array with another value it must give two elements; text after the
-    value or a stray bracket spoils that.
+    It is put into an object as the first of two values, and the second must still be found. Text after
+    the value or a stray bracket spoils that.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
+    held = F.concat(F.lit('{"body":'), body, F.lit(f',"{AFTER}":1}}'))
+    return F.coalesce(F.get_json_object(held, f"$.{AFTER}") == "1", F.lit(False))
 
 
 def is_object(text: Column) -> Column:

@@ -61,3 +61,25 @@ def test_few_and_no_vectors(spark, table):
     none = table.where("vec_id >= 5000 and vec_id < 5003")
     assert nearest_neighbours(none, none).count() == 0 and near_duplicate_vectors(none).count() == 3
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_are_compared_within_each_length(spark):
+    draw = np.random.default_rng(3)
+    long, short = draw.normal(size=(60, 16)), draw.normal(size=8) + 0.01 * draw.normal(size=(25, 8))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate([*long, *short])]
+    table = spark.createDataFrame(rows, SCHEMA)
+    links = {r.id: r for r in near_duplicate_vectors(table).collect()}
+    assert all(links[i].n_links == 24 and links[i].component == 60 for i in range(60, 85)) and links[0].n_links == 0
+    near = nearest_neighbours(table, table.where("vec_id in (3, 70)"), k=20).collect()
+    assert {r.id >= 60 for r in near if r.query_id == 70} == {True} and {r.id < 60 for r in near if r.query_id == 3} == {True} and len(near) == 40
+
+
+def test_later_lists_return_only_what_reaches_the_bar(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(4000, 8))
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], SCHEMA)
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=10, rows_per_list=60)
+    product = vectors[::20] @ vectors.T
+    product[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    true = {(20 * q, int(i)) for q, row in enumerate(product) for i in np.argsort(-row)[:10]}
+    assert len({(r.query_id, r.id) for r in found.collect()} & true) >= 0.95 * len(true)

@@ -42,3 +42,13 @@ def running_before(value: Column, partition: list[str], order: list[str]) -> Col
     """Sum of ``value`` over the rows before this one."""
     window = W.partitionBy(*partition).orderBy(*order).rowsBetween(W.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(window), F.lit(0))
+
+
+def among_least(hashed: Column, most: int, total: int) -> Column:
+    """Whether a 64-bit hash may be one of the ``most`` least among ``total``.
+
+    Used before sorting for a sample: nearly all other rows are passed over, so that
+    partitions don't each send ``most`` rows to the driver.
+    """
+    share = min(1.0, (1.2 * most + 50) / max(total, 1))
+    return hashed <= F.lit(min(int(share * 2.0**64) - (1 << 63), (1 << 63) - 1))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,11 +20,13 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import stage
-from tidemark.llm.vectors import LISTS, assign_lists, fit_centroids, in_blocks, list_sizes, nearest_lists, sample_vectors, unit_vectors, usable_vectors
+from tidemark.llm.vectors import LISTS, assign_lists, by_length, draw_rows, fit_centroids, in_blocks, list_sizes, nearest_lists, sample_vectors, unit_vectors, usable_vectors
 from tidemark.sources.sinks import materialize
 
 #: Dimensions scanned at a time, standard errors that a candidate may lack, queries held against a list at once.
 DIMENSIONS, ERRORS, QUERIES = 16, 3.0, 256
+#: Lists that are searched before there is a score to reach.
+FIRST = 4
 
 
 def rotation(size: int, seed: int = 5) -> np.ndarray:
@@ -32,11 +35,12 @@ def rotation(size: int, seed: int = 5) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def scan(queries: np.ndarray, vectors: np.ndarray, turn: np.ndarray, k: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def scan(queries: np.ndarray, vectors: np.ndarray, turn: np.ndarray, k: int, own: np.ndarray, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query, vector and inner product of the candidates that outlast the scan.
 
-    ``own`` (queries x vectors) marks pairs that don't count.  Each query's ``k``
-    best are among the result unless the test gave one up by mistake.
+    ``own`` (queries x vectors) marks pairs that don't count; ``reached`` is the value that a
+    candidate of each query must have at least.  Each query's ``k``
+    best that have it are among the result unless the test gave one up by mistake.
     """
     size = vectors.shape[1]
     q, x = queries @ turn, vectors @ turn
@@ -50,6 +54,7 @@ def scan(queries: np.ndarray, vectors: np.ndarray, turn: np.ndarray, k: int, own
     exact = np.einsum("qd,qcd->qc", queries, vectors[first])
     exact[np.take_along_axis(own, first, axis=1)] = -np.inf
     bar = np.sort(exact, axis=1)[:, -k] if few >= k else np.full(len(queries), -np.inf)
+    bar = np.maximum(bar, reached)
     rows, columns = np.nonzero(~own)
     values = part[rows, columns]
     while True:
@@ -57,7 +62,9 @@ def scan(queries: np.ndarray, vectors: np.ndarray, turn: np.ndarray, k: int, own
         alive = values * (size / seen) + slack >= bar[rows] - 1e-9 * reach[rows, columns]
         rows, columns, values = rows[alive], columns[alive], values[alive]
         if seen >= size:
-            return rows, columns, np.einsum("cd,cd->c", queries[rows], vectors[columns])
+            values = np.einsum("cd,cd->c", queries[rows], vectors[columns])
+            good = values >= reached[rows]
+            return rows[good], columns[good], values[good]
         upto = min(seen + DIMENSIONS, size)
         values = values + np.einsum("cd,cd->c", q[rows, seen:upto], x[columns, seen:upto])
         seen = upto
@@ -76,6 +83,42 @@ def probes_needed(sample: np.ndarray, centroids: np.ndarray, k: int, recall: flo
     return int(np.quantile(needed, recall, method="higher")) + 1 if needed.size else len(centroids)
 
 
+def list_extents(indexed: DataFrame, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each list the length of its longest vector, and the widest angle between a vector and the centroid."""
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                x, own = np.stack(batch["vector"]), batch["list"].to_numpy()
+                size = np.linalg.norm(x, axis=1)
+                cosine = np.einsum("cd,cd->c", x, centroids[own]) / (size * np.linalg.norm(centroids[own], axis=1))
+                yield pd.DataFrame({"list": own, "size": size, "angle": np.arccos(np.clip(cosine, -1, 1))}).groupby("list", as_index=False).max()
+
+    longest, widest = np.zeros(len(centroids)), np.zeros(len(centroids))
+    for r in indexed.mapInPandas(measure, "list int, size double, angle double").groupBy("list").agg(F.max("size"), F.max("angle")).collect():
+        longest[r[0]], widest[r[0]] = r[1], r[2]
+    return longest, widest
+
+
+def ask_lists(asked: DataFrame, centroids: np.ndarray, extents: tuple[np.ndarray, np.ndarray], since: int, upto: int) -> DataFrame:
+    """Queries with each of their lists from the ``since``-th to the ``upto``-th nearest that can hold a product of ``reached`` or more."""
+    longest, widest = extents
+
+    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                q = np.stack(batch["vector"])
+                lists = nearest_lists(q, centroids, upto)[:, since:]
+                cosine = unit_vectors(q) @ unit_vectors(centroids).T
+                apart = np.maximum(np.arccos(np.clip(cosine, -1, 1)) - widest, 0)
+                most = np.linalg.norm(q, axis=1)[:, None] * longest * np.maximum(np.cos(apart), 0)
+                rows, places = np.nonzero(np.take_along_axis(most, lists, axis=1) * (1 + 1e-9) + 1e-300 >= batch["reached"].to_numpy()[:, None])
+                yield batch.iloc[rows].assign(list=lists[rows, places].astype(np.int32))
+
+    kind = asked.schema["id"].dataType.simpleString()
+    return asked.mapInPandas(compute, f"id {kind}, vector array<double>, reached double, list int")
+
+
 def nearest_neighbours(
     table: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.97, rows_per_list: int = 1024, vector: str = "embedding", key: str = "vec_id"
 ) -> DataFrame:
@@ -83,27 +126,36 @@ def nearest_neighbours(
 
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score`` (computed in double
     precision on the original vectors); equal scores go by the smaller id.  A row
-    is no neighbour of the query with its own key.  Centroids and the number of lists to look into
-    are fitted to at most 20,000 sampled vectors; every row is indexed.  The result is
-    held against all rows for some queries, and more lists are looked into while it has
-    less than a share ``recall`` of their true neighbours.  Rows
-    that can't be compared take no part (see ``usable_vectors``).
+    is no neighbour of the query with its own key.  Vectors of different lengths can't be
+    neighbours, and rows that can't be compared at all take no part (see ``usable_vectors``).
+
+    The nearest lists are searched first.  The ``k``-th score found so far is what later
+    lists must reach: those that can't by the length and angle of their vectors are
+    skipped, and only candidates that do are returned.  Each pass takes as many lists as all before.
+    Centroids are fitted to at most 20,000 sampled vectors; every row is indexed.  The result is
+    held against all rows for some queries, and further lists are searched while it has
+    less than a share ``recall`` of their true neighbours.
     """
     vectors = stage(usable_vectors(table, vector, key), "vectors")
-    asked = vectors.join(queries.select(F.col(key).alias("id")).distinct(), "id", "left_semi")
-    total = vectors.count()
-    kind = vectors.schema["id"].dataType.simpleString()
-    schema = f"query_id {kind}, id {kind}, score double"
-    if not total:
+    wanted = queries.select(F.col(key).alias("id")).distinct()
+    found = [_nearest_of_length(own, own.join(wanted, "id", "left_semi"), total, k, recall, rows_per_list) for own, total in by_length(vectors)]
+    if not found:
+        kind = vectors.schema["id"].dataType.simpleString()
         return table.sparkSession.createDataFrame([], f"query_id {kind}, rank int, id {kind}, score double")
-    sample = sample_vectors(vectors)
+    return reduce(DataFrame.union, found)
+
+
+def _nearest_of_length(vectors: DataFrame, asked: DataFrame, total: int, k: int, recall: float, rows_per_list: int) -> DataFrame:
+    """``nearest_neighbours`` among ``total`` vectors of one length."""
+    kind = vectors.schema["id"].dataType.simpleString()
+    sample = sample_vectors(vectors, total)
     centroids = fit_centroids(unit_vectors(sample), min(LISTS, math.ceil(total / rows_per_list)))
     probes = probes_needed(sample, centroids, k, recall)
-    indexed = assign_lists(vectors, centroids, 1)
-    sizes = list_sizes(indexed, len(centroids))
+    indexed = stage(assign_lists(vectors, centroids, 1), "lists")
+    sizes, extents = list_sizes(indexed, len(centroids)), list_extents(indexed, centroids)
     # However the lists are filled, those looked into hold k others if there are as many.
     least = np.cumsum(np.sort(sizes))
-    probes = max(probes, int(np.searchsorted(least, min(k + 1, total))) + 1)
+    probes = min(len(centroids), max(probes, int(np.searchsorted(least, min(k + 1, total))) + 1))
     turn = rotation(centroids.shape[1])
 
     def search(members: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
@@ -113,7 +165,7 @@ def nearest_neighbours(
             for at in range(0, len(asking), QUERIES):
                 part = asking.iloc[at : at + QUERIES]
                 own = part["id"].to_numpy()[:, None] == ids
-                rows, columns, scores = scan(np.stack(part["vector"]), x, turn, k, own)
+                rows, columns, scores = scan(np.stack(part["vector"]), x, turn, k, own, part["reached"].to_numpy())
                 frame = pd.DataFrame({"query_id": part["id"].to_numpy()[rows], "id": ids[columns], "score": scores})
                 found.append(frame.sort_values(["query_id", "score", "id"], ascending=[True, False, True]).groupby("query_id").head(k))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})
@@ -121,23 +173,30 @@ def nearest_neighbours(
     blocks = ["list", "block", "part"]
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "id")
     true = materialize(true_neighbours(vectors, asked, k))
-    wanted = true.count()
+    expected = true.count()
+    found, since, upto = None, 0, min(FIRST, len(centroids))
     while True:
-        probing = assign_lists(asked, centroids, probes)
-        probing_sizes = list_sizes(probing, len(centroids))
-        left = in_blocks(indexed, "block", sizes, "part", probing_sizes)
-        right = in_blocks(probing, "part", probing_sizes, "block", sizes)
-        found = left.groupBy(*blocks).cogroup(right.groupBy(*blocks)).applyInPandas(search, schema)
-        found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        found = stage(found.select("query_id", "rank", "id", "score"), "neighbours")
-        if probes >= len(centroids) or true.join(found, ["query_id", "id"], "left_semi").count() >= recall * wanted:
+        if found is None:
+            barred = asked.select("id", "vector", F.lit(float("-inf")).alias("reached"))
+        else:
+            bars = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bar"))
+            barred = asked.join(bars, "id", "left").select("id", "vector", F.coalesce("bar", F.lit(float("-inf"))).alias("reached"))
+        asking = stage(ask_lists(barred, centroids, extents, since, upto), "asking")
+        asking_sizes = list_sizes(asking, len(centroids))
+        left = in_blocks(indexed, "block", sizes, "part", asking_sizes)
+        right = in_blocks(asking, "part", asking_sizes, "block", sizes)
+        new = left.groupBy(*blocks).cogroup(right.groupBy(*blocks)).applyInPandas(search, f"query_id {kind}, id {kind}, score double")
+        both = new if found is None else new.union(found.select("query_id", "id", "score"))
+        ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        found = stage(ranked.select("query_id", "rank", "id", "score"), "neighbours")
+        if upto >= len(centroids) or (upto >= probes and true.join(found, ["query_id", "id"], "left_semi").count() >= recall * expected):
             return found
-        probes = min(2 * probes, len(centroids))
+        since, upto = upto, min(2 * upto, len(centroids))
 
 
 def true_neighbours(vectors: DataFrame, asked: DataFrame, k: int, queries: int = 100) -> DataFrame:
     """``query_id`` and ``id`` of the true neighbours of at most ``queries`` of ``asked``, held against all rows."""
-    drawn = asked.orderBy(F.xxhash64("id"), "id").limit(queries).toPandas()
+    drawn = draw_rows(asked, queries, asked.count())
 
     def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -155,8 +214,8 @@ def true_neighbours(vectors: DataFrame, asked: DataFrame, k: int, queries: int =
 
 def measured_recall(found: DataFrame, table: DataFrame, k: int = 20, queries: int = 100, vector: str = "embedding", key: str = "vec_id") -> float:
     """Share of the true neighbours of at most ``queries`` queries in ``found``, held against all rows."""
-    vectors = usable_vectors(table, vector, key)
-    asked = vectors.join(found.select(F.col("query_id").alias("id")).distinct(), "id", "left_semi")
-    true = true_neighbours(vectors, asked, k, queries)
+    asked = found.select(F.col("query_id").alias("id")).distinct()
+    lengths = [own for own, _ in by_length(usable_vectors(table, vector, key))]
+    true = materialize(reduce(DataFrame.union, [true_neighbours(own, own.join(asked, "id", "left_semi"), k, queries) for own in lengths]))
     n = true.count()
     return true.join(found, ["query_id", "id"], "left_semi").count() / n if n else 1.0

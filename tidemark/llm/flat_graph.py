@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import stage
 from tidemark.llm.graph import connected_components
-from tidemark.llm.vectors import LISTS, assign_lists, fit_centroids, in_blocks, list_sizes, sample_vectors, usable_vectors
+from tidemark.llm.vectors import LISTS, assign_lists, by_length, draw_rows, fit_centroids, in_blocks, list_sizes, sample_vectors, usable_vectors
 
 #: Edges per vector and shard, and the candidates they are chosen from.
 EDGES, CANDIDATES = 16, 64
@@ -144,9 +145,9 @@ def _links(graph: DataFrame, sizes: list[int], vectors: DataFrame, centroids: np
     return stage(found.distinct(), "vector-links")
 
 
-def link_recall(links: DataFrame, vectors: DataFrame, radius: float, queries: int = 1024) -> float:
+def link_recall(links: DataFrame, vectors: DataFrame, total: int, radius: float, queries: int = 1024) -> float:
     """Share of the links of at most ``queries`` sampled vectors, found by brute force over all rows, that ``links`` holds."""
-    asked = vectors.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(queries).toPandas()
+    asked = draw_rows(vectors, queries, total, seed=1)
     ids, sample = asked["id"].to_numpy(), _unit(np.stack(asked["vector"]))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,28 +161,33 @@ def link_recall(links: DataFrame, vectors: DataFrame, radius: float, queries: in
     return min(1.0, ends.count() / true) if true else 1.0
 
 
+def _links_of_length(vectors: DataFrame, total: int, radius: float, recall: float) -> DataFrame:
+    """Links between vectors of one length; more shards are searched while too few are found."""
+    centroids = fit_centroids(_unit(sample_vectors(vectors, total)), min(LISTS, math.ceil(total / 256)))
+    graph, sizes = _graph(vectors, centroids, min(2, len(centroids)))
+    probes = min(3, len(centroids))
+    links = _links(graph, sizes, vectors, centroids, probes, radius)
+    while link_recall(links, vectors, total, radius) < recall and probes < len(centroids):
+        probes = min(2 * probes, len(centroids))
+        links = _links(graph, sizes, vectors, centroids, probes, radius)
+    return links
+
+
 def near_duplicate_vectors(table: DataFrame, radius: float = 0.9, recall: float = 0.95, vector: str = "embedding", key: str = "vec_id") -> DataFrame:
     """Links between vectors with a cosine of ``radius`` or more, as one row per row of ``table``.
 
     Returns ``id``, ``n_links`` (other vectors linked directly) and ``component``
     (least id reachable over links, its own included).  Equal vectors are searched
-    for once and linked to each other, however many there are.  Vectors that
-    can't be compared (see ``usable_vectors``) have no links.
+    for once and linked to each other, however many there are.  Only vectors of one length are compared; those that
+    can't be compared at all (see ``usable_vectors``) have no links.
     """
     ids = table.select(F.col(key).alias("id"))
     rows = stage(usable_vectors(table, vector, key), "vectors")
     distinct = stage(rows.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
-    total = distinct.count()
-    if not total:
+    found = [_links_of_length(vectors, total, radius, recall) for vectors, total in by_length(distinct.select("id", "vector"))]
+    if not found:
         return ids.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    vectors = distinct.select("id", "vector")
-    centroids = fit_centroids(_unit(sample_vectors(vectors)), min(LISTS, math.ceil(total / 256)))
-    graph, sizes = _graph(vectors, centroids, min(2, len(centroids)))
-    probes = min(3, len(centroids))
-    links = _links(graph, sizes, vectors, centroids, probes, radius)
-    while link_recall(links, vectors, radius) < recall and probes < len(centroids):
-        probes = min(2 * probes, len(centroids))
-        links = _links(graph, sizes, vectors, centroids, probes, radius)
+    links = reduce(DataFrame.union, found)
 
     copies = distinct.select("id", "copies")
     both = links.union(links.select("b", "a")).toDF("id", "other")

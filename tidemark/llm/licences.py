@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import among_least
 from tidemark.llm.words import mix64, text_blocks, word_hashes, word_spans
 
 #: Usual notices of each family.
@@ -172,8 +173,9 @@ def find_licences(docs: DataFrame, sample: int = 500, least: float = 0.6, agree:
     Ordinary paragraphs for the training are the first lines of at most ``sample`` documents.
     NULL, empty and blank texts state nothing.
     """
-    drawn = docs.select(F.col(text).alias("text"), F.xxhash64(F.col(key)).alias("lot")).where("text is not null").orderBy("lot").limit(sample)
-    lines = [r[0] for r in drawn.select(F.substring(F.substring_index("text", "\n", 1), 1, 500)).collect()]
+    first_line = F.substring(F.substring_index(text, "\n", 1), 1, 500).alias("line")
+    lots = docs.select(first_line, F.xxhash64(key).alias("lot")).where("line is not null")
+    lines = [r.line for r in lots.where(among_least(F.col("lot"), sample, docs.count())).orderBy("lot").limit(sample).collect()]
     known = {w.lower() for group in NOTICES.values() for n in group for w in n.split() if "icen" in w.lower()}
     model = train([line for line in lines if known.isdisjoint(line.lower().split())])
     pairs_of = {}

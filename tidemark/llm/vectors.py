@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import among_least
+
 #: Vectors that centroids are fitted to, at most; lists, at most; rows of a list that one task holds, about.
 SAMPLE, LISTS, BLOCK = 20_000, 1024, 4096
 
@@ -17,21 +19,30 @@ SAMPLE, LISTS, BLOCK = 20_000, 1024, 4096
 def usable_vectors(table: DataFrame, vector: str, key: str) -> DataFrame:
     """``id`` and ``vector`` (double) of the rows that can be compared.
 
-    Left out are NULL keys, vectors that are NULL, zero, or hold a NULL or non-finite
-    component, and those whose length is not the most common one (the
-    longer of two equally common).  Of rows that repeat a key the least vector stays.
+    Left out are NULL keys and vectors that are NULL, zero, or hold a NULL or non-finite
+    component.  Of rows that repeat a key the least vector stays.
     """
     vectors = table.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector")).where("id is not null")
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     vectors = vectors.where(F.col("vector").isNotNull() & sound)
-    common = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    vectors = vectors.where(F.size("vector") == (common.n if common else 0))
     return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def sample_vectors(vectors: DataFrame, most: int = SAMPLE) -> np.ndarray:
-    """At most ``most`` vectors, drawn by a hash of their id."""
-    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(most).select("vector").toPandas()
+def by_length(vectors: DataFrame) -> list[tuple[DataFrame, int]]:
+    """The vectors of each length and their number; only those of one length can be compared."""
+    lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy("length").collect()
+    return [(vectors.where(F.size("vector") == r.length), r["count"]) for r in lengths]
+
+
+def draw_rows(vectors: DataFrame, most: int, total: int, seed: int = 0) -> pd.DataFrame:
+    """At most ``most`` of ``total`` rows, those with the least hashes of their id."""
+    lot = F.xxhash64("id", F.lit(seed)) if seed else F.xxhash64("id")
+    return vectors.where(among_least(lot, most, total)).orderBy(lot, "id").limit(most).toPandas()
+
+
+def sample_vectors(vectors: DataFrame, total: int, most: int = SAMPLE) -> np.ndarray:
+    """At most ``most`` of ``total`` vectors."""
+    rows = draw_rows(vectors.select("id", "vector"), most, total)
     return np.stack(rows["vector"]) if len(rows) else np.zeros((0, 1))
 
 

@@ -45,7 +45,7 @@ CONTRACTIONS = ["s", "t", "m", "d", "re", "ve", "ll"]
 #: Characters that are composed one after the other, in all rows of a block at once.
 ROW = 64
 #: Slices that a worker remembers, and the bytes of the longest of them.
-REMEMBERED, LONGEST = 600_000, 64
+REMEMBERED, LONGEST = 400_000, 64
 
 
 @lru_cache(maxsize=1)
@@ -227,11 +227,21 @@ def default_ranks(folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes()
 
 
-def encode_bytes(docs: DataFrame, ranks: bytes, text: str = "text", key: str = "doc_id") -> DataFrame:
+def _pieces_of(data: bytes, bounds: np.ndarray) -> pa.Array:
+    """``data`` cut at ``bounds`` as a binary column."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+
+
+#: Columns that the encoding can return, and their types.
+COLUMNS = {"ids": "array<int>", "starts": "array<int>", "packed": "binary", "bytes": "binary"}
+
+
+def encode_bytes(docs: DataFrame, ranks: bytes, text: str = "text", key: str = "doc_id", columns: tuple[str, ...] = ("ids", "starts")) -> DataFrame:
     """Token ids of whole texts.
 
-    Returns ``key``, ``ids`` and ``starts`` (the byte of the text where each token begins), a row
-    for each of ``docs``.  NULL and empty texts have no tokens.  Bytes that aren't UTF-8 count as the
+    Returns a row for each of ``docs`` with ``key`` and the wanted ``columns``: ``ids``, ``starts`` (the byte of the
+    text where each token begins), ``packed`` (the ids as 32-bit numbers, lowest byte first) and ``bytes`` (decoded from the
+    ids).  NULL and empty texts have no tokens.  Bytes that aren't UTF-8 count as the
     replacement character.  ``ranks`` is the content of a rank file, so no task needs the file.
     A worker holds a few megabytes of text at a time, or one text if that is longer.
     """
@@ -241,12 +251,17 @@ def encode_bytes(docs: DataFrame, ranks: bytes, text: str = "text", key: str = "
         for batch in batches:
             for at, data, offsets in text_blocks(batch.column(1)):
                 ids, starts, before = vocabulary.encode(data, offsets)
-                starts = starts - np.repeat(offsets[:-1], np.diff(before))
-                lists = [pa.ListArray.from_arrays(before.astype(np.int32), values.astype(np.int32)) for values in (ids, starts)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(offsets) - 1), *lists], names=[key, "ids", "starts"])
+                lists = before.astype(np.int32)
+                make = {
+                    "ids": lambda: pa.ListArray.from_arrays(lists, ids),
+                    "starts": lambda: pa.ListArray.from_arrays(lists, (starts - np.repeat(offsets[:-1], np.diff(before))).astype(np.int32)),
+                    "packed": lambda: _pieces_of(ids.tobytes(), 4 * before),
+                    "bytes": lambda: _pieces_of(vocabulary.decode(ids, starts), np.append(starts, vocabulary.sizes[ids].sum())[before]),
+                }
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(offsets) - 1), *(make[c]() for c in columns)], names=[key, *columns])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, F.make_valid_utf8(text)).mapInArrow(compute, f"`{key}` {kind}, ids array<int>, starts array<int>")
+    return docs.select(key, F.make_valid_utf8(text)).mapInArrow(compute, f"`{key}` {kind}, {', '.join(f'{c} {COLUMNS[c]}' for c in columns)}")
 
 
 def decode_bytes(encoded: DataFrame, ranks: bytes) -> DataFrame:

@@ -6,13 +6,10 @@ unless it says otherwise.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from tidemark.llm.byte_pairs import decode_bytes, default_ranks, encode_bytes
+from tidemark.llm.byte_pairs import default_ranks, encode_bytes
 from tidemark.llm.common import read_corpus
 from tidemark.llm.dimension_scan import nearest_neighbours
 from tidemark.llm.flat_graph import near_duplicate_vectors
@@ -145,19 +142,12 @@ def run_summary(docs: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf(BinaryType())
-def _little_endian(ids: pd.Series) -> pd.Series:
-    """Lists of numbers as 32-bit ones, lowest byte first."""
-    return ids.map(lambda found: np.asarray(found, dtype="<u4").tobytes())
-
-
 def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of byte-level tokens of each document, with digests of their ids and of the text decoded from them."""
-    ranks = default_ranks()
-    decoded = decode_bytes(encode_bytes(read_corpus(spark, tables_dir, "documents"), ranks), ranks)
-    return decoded.select(
+    encoded = encode_bytes(read_corpus(spark, tables_dir, "documents"), default_ranks(), columns=("packed", "bytes"))
+    return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(_little_endian("ids"), 256).alias("ids_sha256"),
+        F.floor(F.octet_length("packed") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
     )

@@ -12,6 +12,7 @@ large the corpus is, and is part of the expression that reads the URL: no join.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -71,12 +72,9 @@ class Level:
         return [F.pmod(F.xxhash64(key, F.lit(self.seed * 64 + i)), F.lit(bits)) for i in range(self.hashes)]
 
     def has(self, key: Column) -> Column:
-        words = F.array(*map(F.lit, self.words))
-        found = F.lit(True)
-        for place in self.places(key):
-            word = F.element_at(words, (F.floor(place / 64) + 1).cast("int"))
-            found = found & (F.getbit(word, (place % 64).cast("int")) == 1)
-        return found
+        # One text holds all words, so the plan doesn't grow by an expression for each; Spark reads it once.
+        words = F.from_json(F.lit(json.dumps(self.words)), "array<bigint>")
+        return F.forall(F.array(*self.places(key)), lambda place: F.getbit(F.element_at(words, (F.floor(place / 64) + 1).cast("int")), (place % 64).cast("int")) == 1)
 
 
 def build_level(keys: DataFrame, n: int, error: float, seed: int) -> Level:
@@ -119,7 +117,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, universe_size: int, se
     levels = [build_level(listed, n, min(0.5, n / max(universe_size, 1)), seed)]
     inside = listed
     mistaken = materialize(
-        universe.select("key").where(levels[0].has(F.col("key"))).distinct().join(F.broadcast(listed), "key", "left_anti")
+        universe.select("key").where(levels[0].has(F.col("key"))).distinct().join(listed, "key", "left_anti")
     )
     while wrong := mistaken.count():
         levels.append(build_level(mistaken, wrong, 0.5, seed + len(levels)))

@@ -4,7 +4,8 @@ A text is cut before white space, where no piece continues, into chunks.  For ea
 a forward Viterbi pass over the lattice of pieces gives the best score up to
 every position.  A backward A* search from the chunk's end uses these scores as
 its estimate of what remains; as they are exact, it puts out the segmentations in order.
-The best segmentations of a text combine those of its chunks.
+The best segmentations of a text combine those of its chunks.  Short chunks, nearly all,
+go through both passes together; long ones, as in texts without spaces, one by one.
 """
 
 from __future__ import annotations
@@ -24,13 +25,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tidemark.llm.lattices import LONGEST, Trie, cut_words
+
 SPACE = "▁"
 #: A run of spaces with the word after it, without other white space in front.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Added to ranks before their logarithm, as the most frequent pieces are nearly equally frequent.
+SHIFT = 50.0
 #: A piece found in a text: its length, score and ids.
 Match = tuple[int, float, tuple[int, ...]]
-#: Chunks that a worker remembers before it starts anew.
-REMEMBERED = 400_000
+#: Bytes of chunks that a worker remembers before it starts anew, and about what one takes besides its characters.
+REMEMBERED, ENTRY = 200_000_000, 500
+#: Characters of texts, and of new chunks, that are worked on together.
+TOGETHER = 300_000
 
 
 class Pieces:
@@ -53,16 +60,19 @@ class Pieces:
         self.byte_score = low
         self.letters = frozenset(piece for piece in self.ids if len(piece) == 1)
         self.finder = ahocorasick.Automaton()
-        for piece, (i, score) in self.ids.items():
-            self.finder.add_word(piece, (len(piece), score, (i,)))
+        for piece, (i, _) in self.ids.items():
+            self.finder.add_word(piece, i)
         self.finder.make_automaton()
+        self.matches: list[Match] = [(len(piece), score, (i,)) for i, (piece, score) in enumerate(entries)]
+        self.trie = Trie(self.ids, [self.bytes[b] for b in range(256)], low)
         self.apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.memory: dict[int, dict[str, tuple]] = {}
+        self.remembered = 0
 
     def lattice(self, chunk: str) -> tuple[list[float], list[Match | None], list[list[Match]]]:
         """For each position the best score up to it, the last piece of that way, and all pieces that end there."""
         best, last, ending = [0.0] + [-math.inf] * len(chunk), [None] * (len(chunk) + 1), [[] for _ in range(len(chunk) + 1)]
-        found = self.finder.iter(chunk)
+        found = ((end, self.matches[i]) for end, i in self.finder.iter(chunk))
         if not self.letters.issuperset(chunk):
             found = sorted([*found, *self._spelt(chunk)], key=lambda match: match[0])
         for end, piece in found:
@@ -110,10 +120,29 @@ class Pieces:
             found.append((behind, pack(f"<{len(ids)}i", *ids)))
         return found
 
-    def _remember(self, chunk: str, n: int) -> tuple:
-        """Score, ids, what the second choice costs, and all choices of a chunk."""
-        ways = self.best_of_chunk(chunk, n)
-        return ways[0][0], ways[0][1], ways[0][0] - ways[1][0] if len(ways) > 1 else math.inf, tuple(ways[1:])
+    def _remember(self, chunks: set[str], n: int) -> None:
+        """Keep score, ids, what the second choice costs, and all further choices of new chunks."""
+        memory, short, size = self.memory.setdefault(n, {}), [], 0
+
+        def keep(chunk: str, ways: list[tuple[float, bytes]]) -> None:
+            memory[chunk] = ways[0][0], ways[0][1], ways[0][0] - ways[1][0] if len(ways) > 1 else math.inf, tuple(ways[1:])
+            self.remembered += ENTRY + 4 * (n + 1) * len(chunk)
+
+        def cut() -> None:
+            for chunk, ways in zip(short, cut_words(self.trie, short, n), strict=True):
+                keep(chunk, ways)
+            short.clear()
+
+        for chunk in chunks:
+            if len(chunk) > LONGEST:
+                keep(chunk, self.best_of_chunk(chunk, n))
+                continue
+            short.append(chunk)
+            size += len(chunk)
+            if size > TOGETHER:
+                cut()
+                size = 0
+        cut()
 
     def chunks(self, text: str) -> list[str]:
         text = SPACE + text.replace(" ", SPACE)
@@ -124,17 +153,28 @@ class Pieces:
 
         An empty text has one segmentation without pieces.
         """
-        if not text:
-            return [(0.0, b"")]
-        memory = self.memory.setdefault(n, {})
-        if len(memory) > REMEMBERED:
-            memory.clear()
-        known = []
-        for chunk in self.chunks(text):
-            choice = memory.get(chunk)
-            if choice is None:
-                choice = memory[chunk] = self._remember(chunk, n)
-            known.append(choice)
+        return next(self.encode_all([text], n))
+
+    def encode_all(self, texts: list[str], n: int = 1) -> Iterator[list[tuple[float, bytes]]]:
+        """``encode`` for each text, with the new chunks of several texts cut together."""
+        at = 0
+        while at < len(texts):
+            parts, size = [], 0
+            while at < len(texts) and size <= TOGETHER:
+                parts.append(self.chunks(texts[at]) if texts[at] else [])
+                size += len(texts[at])
+                at += 1
+            if self.remembered > REMEMBERED:
+                self.memory.clear()
+                self.remembered = 0
+            memory = self.memory.setdefault(n, {})
+            self._remember(set().union(*parts).difference(memory), n)
+            for part in parts:
+                yield self._combine([memory[chunk] for chunk in part], n) if part else [(0.0, b"")]
+
+    @staticmethod
+    def _combine(known: list[tuple], n: int) -> list[tuple[float, bytes]]:
+        """The ``n`` best segmentations of a text from those of its chunks."""
         scores, ids, costs, others = zip(*known, strict=True)
         ways = [(math.fsum(scores), b"".join(ids))]
         if n > 1:
@@ -179,9 +219,9 @@ def _next_best(options: dict[int, list], total: float, n: int) -> list[tuple[flo
 def load_pieces(model: bytes) -> Pieces:
     """Vocabulary of a SentencePiece model.
 
-    Models trained by merging pairs hold the order of the merges in place of
-    scores; their pieces are scored by the logarithm of their rank, as word
-    frequencies fall.
+    Models trained by merging pairs hold the order of the merges in place of scores.
+    Their pieces get the probabilities of Zipf's law with a shifted rank, which sum to
+    one.  The best segmentation then is mostly, not always, that of merging pairs.
     """
     from sentencepiece import SentencePieceProcessor
 
@@ -189,7 +229,8 @@ def load_pieces(model: bytes) -> Pieces:
     ids = range(source.get_piece_size())
     scores = [source.get_score(i) for i in ids]
     if all(s <= 0 and s == int(s) for s in scores):
-        scores = [-math.log(2.0 - s) for s in scores]
+        whole = math.log(sum(1 / (SHIFT - s) for s in scores if s > -len(scores)))
+        scores = [-math.log(SHIFT - s) - whole for s in scores]
     special = frozenset(i for i in ids if source.is_control(i) or source.is_unknown(i) or source.is_unused(i))
     return Pieces([(source.id_to_piece(i), s) for i, s in zip(ids, scores, strict=True)], special)
 
@@ -216,9 +257,10 @@ def encode_texts(docs: DataFrame, model: bytes, n: int = 2, text: str = "text",
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 ids, scores, segmentations, restored = [], [], [], []
-                for value in part.column(1):
-                    value = value.as_py()
-                    ways = pieces.encode(value, n) if value is not None else None
+                values = part.column(1).to_pylist()
+                encoded = pieces.encode_all([value for value in values if value is not None], n)
+                for value in values:
+                    ways = next(encoded) if value is not None else None
                     cuts = [np.frombuffer(found, dtype="<i4") for _, found in ways] if ways else None
                     best = cuts[0] if cuts else None
                     ids.append(best)

@@ -100,6 +100,12 @@ def cut_words(trie: Trie, words: list[str], n: int) -> list[list[tuple[float, by
         # Of equal ways the first is taken, which is written last.
         equal = low + np.flatnonzero(ways == np.repeat(best[a:b], count[a:b]))[::-1]
         onward[end[equal] + len(words)] = equal
+    if n > 1:
+        ways = best[begin] + score
+        ways[onward[len(words) :]] = -np.inf
+        equal = np.flatnonzero(ways == np.repeat(np.maximum.reduceat(ways, first[len(words) :]), count[len(words) :]))[::-1]
+        second = np.zeros_like(onward)
+        second[end[equal] + len(words)] = equal
 
     # A way is open at a node; the pieces behind it are a chain of links.
     links, linked = [], 0
@@ -119,10 +125,14 @@ def cut_words(trie: Trie, words: list[str], n: int) -> list[list[tuple[float, by
         while len(live):
             here = at[live]
             if turn < n - 1:
-                of = np.repeat(live, count[here])
-                match = np.arange(len(of)) + np.repeat(first[here] - np.cumsum(count[here]) + count[here], count[here])
-                aside = match != onward[at[of]]
-                of, match = of[aside], match[aside]
+                if turn == n - 2:  # one more way is wanted, so a node's second choice is enough
+                    of = live[count[here] > 1]
+                    match = second[at[of]]
+                else:
+                    of = np.repeat(live, count[here])
+                    match = np.arange(len(of)) + np.repeat(first[here] - np.cumsum(count[here]) + count[here], count[here])
+                    aside = match != onward[at[of]]
+                    of, match = of[aside], match[aside]
                 beyond = behind[of] + score[match]
                 others.append((word[of], best[begin[match]] + beyond, beyond, match, chain[of]))
             match = onward[here]

@@ -47,7 +47,7 @@ class Pieces:
     """
 
     def __init__(self, entries: list[tuple[str, float]], special: frozenset[int] = frozenset()):
-        self.texts, self.ids, self.bytes = [piece for piece, _ in entries], {}, {}
+        self.ids, self.bytes = {}, {}
         low = min((score for _, score in entries), default=0.0) - 10.0
         for i, (piece, score) in enumerate(entries):
             if m := re.fullmatch(r"<0x([0-9A-F]{2})>", piece):
@@ -56,7 +56,9 @@ class Pieces:
                 self.ids[piece] = (i, score)
         if len(self.bytes) < 256:
             raise ValueError("the vocabulary has no piece for some bytes, so some texts could not be restored")
-        self.byte_of = {i: b for b, i in self.bytes.items()}
+        self.spelling = [piece.encode("utf-8", "surrogatepass") for piece, _ in entries]
+        for b, i in self.bytes.items():
+            self.spelling[i] = bytes([b])
         self.byte_score = low
         self.letters = frozenset(piece for piece in self.ids if len(piece) == 1)
         self.finder = ahocorasick.Automaton()
@@ -121,28 +123,23 @@ class Pieces:
         return found
 
     def _remember(self, chunks: set[str], n: int) -> None:
-        """Keep score, ids, what the second choice costs, and all further choices of new chunks."""
+        """Keep score, ids, what the second choice costs, and all choices of new chunks."""
         memory, short, size = self.memory.setdefault(n, {}), [], 0
 
-        def keep(chunk: str, ways: list[tuple[float, bytes]]) -> None:
-            memory[chunk] = ways[0][0], ways[0][1], ways[0][0] - ways[1][0] if len(ways) > 1 else math.inf, tuple(ways[1:])
-            self.remembered += ENTRY + 4 * (n + 1) * len(chunk)
-
-        def cut() -> None:
-            for chunk, ways in zip(short, cut_words(self.trie, short, n), strict=True):
-                keep(chunk, ways)
-            short.clear()
+        def keep(some: list[str], found: list[list[tuple[float, bytes]]]) -> None:
+            memory.update((chunk, (*ways[0], ways[0][0] - ways[1][0] if len(ways) > 1 else math.inf, ways)) for chunk, ways in zip(some, found, strict=True))
+            self.remembered += ENTRY * len(some) + 4 * (n + 1) * sum(map(len, some))
 
         for chunk in chunks:
             if len(chunk) > LONGEST:
-                keep(chunk, self.best_of_chunk(chunk, n))
+                keep([chunk], [self.best_of_chunk(chunk, n)])
                 continue
             short.append(chunk)
             size += len(chunk)
             if size > TOGETHER:
-                cut()
-                size = 0
-        cut()
+                keep(short, cut_words(self.trie, short, n))
+                short, size = [], 0
+        keep(short, cut_words(self.trie, short, n))
 
     def chunks(self, text: str) -> list[str]:
         text = SPACE + text.replace(" ", SPACE)
@@ -175,12 +172,12 @@ class Pieces:
     @staticmethod
     def _combine(known: list[tuple], n: int) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of a text from those of its chunks."""
-        scores, ids, costs, others = zip(*known, strict=True)
+        scores, ids, costs, choices = zip(*known, strict=True)
         ways = [(math.fsum(scores), b"".join(ids))]
         if n > 1:
             # Only the chunks whose second choice costs least can differ from the best.
             cheap = heapq.nsmallest(n - 1, range(len(costs)), key=costs.__getitem__)
-            options = {i: [(scores[i], ids[i]), *others[i]] for i in cheap}
+            options = {i: choices[i] for i in cheap}
             for score, choice in _next_best(options, ways[0][0], n - 1):
                 changed = list(ids)
                 for i, k in choice.items():
@@ -190,11 +187,7 @@ class Pieces:
 
     def decode(self, ids: list[int]) -> str:
         """The text that a list of ids stands for."""
-        texts, byte_of = self.texts, self.byte_of
-        if byte_of.keys().isdisjoint(ids):
-            text = "".join([texts[i] for i in ids])
-        else:
-            text = b"".join([bytes([byte_of[i]]) if i in byte_of else texts[i].encode() for i in ids]).decode("utf-8", "surrogatepass")
+        text = b"".join(map(self.spelling.__getitem__, ids)).decode("utf-8", "surrogatepass")
         return text.replace(SPACE, " ")[1:]
 
 

@@ -23,6 +23,7 @@ from struct import pack
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tidemark.llm.lattices import LONGEST, Trie, cut_words
@@ -233,6 +234,13 @@ def default_model(folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
 
 
+def _lists(parts: list[bytes], missing: pa.Array | None = None) -> pa.ListArray:
+    """Lists of 32-bit numbers from their bytes."""
+    edges = np.concatenate([[0], np.cumsum([len(part) // 4 for part in parts])]).astype(np.int32)
+    numbers = pa.Array.from_buffers(pa.int32(), int(edges[-1]), [None, pa.py_buffer(b"".join(parts))])
+    return pa.ListArray.from_arrays(edges, numbers, mask=missing)
+
+
 def encode_texts(docs: DataFrame, model: bytes, n: int = 2, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Piece ids of whole texts, and how the ``n`` best segmentations score.
 
@@ -249,19 +257,16 @@ def encode_texts(docs: DataFrame, model: bytes, n: int = 2, text: str = "text",
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids, scores, segmentations, restored = [], [], [], []
                 values = part.column(1).to_pylist()
                 encoded = pieces.encode_all([value for value in values if value is not None], n)
-                for value in values:
-                    ways = next(encoded) if value is not None else None
-                    cuts = [np.frombuffer(found, dtype="<i4") for _, found in ways] if ways else None
-                    best = cuts[0] if cuts else None
-                    ids.append(best)
-                    scores.append([s for s, _ in ways] if ways else None)
-                    segmentations.append(cuts)
-                    restored.append(pieces.decode(best.tolist()) == value if ways else None)
-                columns = [pa.array(ids, pa.list_(pa.int32())), pa.array([None if i is None else len(i) for i in ids], pa.int32())]
-                columns += [pa.array(scores, pa.list_(pa.float64())), pa.array(segmentations, pa.list_(pa.list_(pa.int32()))), pa.array(restored, pa.bool_())]
+                ways = [next(encoded) if value is not None else [] for value in values]
+                missing = pa.array([not found for found in ways])
+                ids = _lists([found[0][1] if found else b"" for found in ways], missing)
+                edges = np.concatenate([[0], np.cumsum([len(found) for found in ways])]).astype(np.int32)
+                segmentations = pa.ListArray.from_arrays(edges, _lists([cut for found in ways for _, cut in found]), mask=missing)
+                scores = pa.ListArray.from_arrays(edges, pa.array([score for found in ways for score, _ in found], pa.float64()), mask=missing)
+                restored = [pieces.decode(np.frombuffer(found[0][1], "<i4").tolist()) == value if found else None for found, value in zip(ways, values, strict=True)]
+                columns = [ids, pc.list_value_length(ids), scores, segmentations, pa.array(restored, pa.bool_())]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=[key, "ids", "pieces", "scores", "segmentations", "restored"])
 
     kind = docs.schema[key].dataType.simpleString()

@@ -7,6 +7,8 @@ import math
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from tidemark.operators import signals
 from tidemark.plans import signals as jobs
 
@@ -82,6 +84,15 @@ def test_clusters_separate_two_groups(spark):
     assert got["a1"] == got["a2"] == got["a3"] != got["b1"] == got["b2"] == got["b3"]
 
 
+def test_clusters_do_not_depend_on_the_layout(spark):
+    draw = random.Random(4)
+    rows = [(f"s{i}", day, draw.gauss(0, 0.01)) for i in range(40) for day in days("2023-01-02", 7 * 12)]
+    changes = spark.createDataFrame(rows, "variable string, date date, change double")
+    layouts = [changes.coalesce(1), changes.repartition(7), changes.repartition(13, "date").orderBy(F.desc("variable"))]
+    groups = [{r["variable"]: r["cluster"] for r in signals.comovement_clusters(df, k=5).collect()} for df in layouts]
+    assert groups[0] == groups[1] == groups[2] and len(set(groups[0].values())) == 5
+
+
 def test_signal_jobs_run_on_tables(spark, data_root):
     d = os.path.join(data_root, "odd")
     assert jobs.changepoint_detection(spark, d).columns == [

@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import safe_div
+from tidemark.sources.sinks import materialize
+
+#: Partitions that the vectors of ``comovement_clusters`` are dealt to, whatever the session's settings.
+VECTOR_PARTITIONS = 32
 
 
 def level_shifts(series: DataFrame, k: int = 10, threshold: float = 6.0) -> DataFrame:
@@ -159,6 +163,8 @@ def comovement_clusters(changes: DataFrame, k: int = 4, seed: int = 7) -> DataFr
             F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.coalesce(F.col("_cells")[i], F.lit(0.0)))
         ).alias("features"),
     )
+    # Starting centres are drawn by partition and place, so both must follow from the names alone.
+    vectors = materialize(vectors.repartition(VECTOR_PARTITIONS, "variable").sortWithinPartitions("variable"))
     n_series = vectors.count()
     model = KMeans(k=max(1, min(k, n_series)), seed=seed, featuresCol="features").fit(vectors)
     centres = model.clusterCenters()

@@ -1,7 +1,7 @@
 """Continuous ingest of landed responses into the bronze store.
 
 Both response feeds are read as file streams and processed together.  Per
-micro-batch:
+micro-batch, each body is decoded once into a staged table, and then:
 
 1. rejected payloads go to a quarantine table with their reason;
 2. each usable payload with in-range records is a candidate snapshot of its
@@ -66,27 +66,30 @@ class IngestSink:
         self.catalog = catalog.where(F.col("series_id").isNotNull()).select("series_id", "variable")
         self.start = start
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def decode(self, batch: DataFrame) -> DataFrame:
+        """One row per response: its series, the reason if it is rejected, and its records (``fecha``, ``value``)."""
+        meta = ["response_id", "variable", "run_date", "fetched_at", "http_status"]
+
+        def records(value: str):
+            return F.arrays_zip(F.col("records.fecha").alias("fecha"), F.col(f"records.{value}").alias("value")).alias("records")
+
         mon = monetary_payloads(batch.where(F.col("kind") == "monetary")).join(self.catalog, "series_id", "left")
-        mon_reason = F.coalesce("reason", F.when(F.col("variable").isNull(), F.lit("unknown_series")))
-        quo = quote_payloads(batch.where(F.col("kind") == "quote")).select(
-            "*", F.concat(F.lit("dolar_"), F.col("feed")).alias("variable")
+        reason = F.coalesce("reason", F.when(F.col("variable").isNull(), F.lit("unknown_series")))
+        quo = quote_payloads(batch.where(F.col("kind") == "quote")).withColumn("variable", F.concat(F.lit("dolar_"), F.col("feed")))
+        return mon.select(F.lit("monetary").alias("source"), *meta, reason.alias("reason"), records("value")).unionByName(
+            quo.select(F.lit("quote").alias("source"), *meta, "reason", records("mid"))
         )
-        rejects = mon.select("response_id", F.lit("monetary").alias("source"), "variable", "run_date",
-                             "http_status", mon_reason.alias("reason")).unionByName(
-            quo.select("response_id", F.lit("quote").alias("source"), "variable", "run_date", "http_status", "reason")
-        ).where(F.col("reason").isNotNull())
-        rejects.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         meta = ["variable", "run_date", "fetched_at", "response_id"]
-        m_rows = mon.where(mon_reason.isNull()).select(
-            *meta, F.inline(F.transform("records", lambda r: F.struct(r["fecha"].alias("fecha"), r["value"].alias("value"))))
-        )
-        q_rows = quo.where(F.col("reason").isNull()).select(
-            *meta, F.inline(F.transform("records", lambda r: F.struct(r["fecha"].alias("fecha"), r["mid"].alias("value"))))
+        payloads, decoded = stage(self.decode(batch), f"payloads-{batch_id}")
+        rejects = payloads.where(F.col("reason").isNotNull())
+        rejects.select("response_id", "source", "variable", "run_date", "http_status", "reason").write.mode("overwrite").parquet(
+            f"{self.quarantine}/batch={batch_id}"
         )
-        rows = m_rows.unionByName(q_rows).where(in_range(F.col("fecha"), self.start, F.col("run_date")))
+        rows = payloads.where(F.col("reason").isNull()).select(*meta, F.inline("records"))
+        rows = rows.where(in_range(F.col("fecha"), self.start, F.col("run_date")))
         landed = F.struct("fetched_at", "response_id")
         w = Window.partitionBy("variable", "run_date")
         best = rows.select("*", F.max(landed).over(w).alias("_pick")).where(landed == F.col("_pick")).drop("_pick")
@@ -110,6 +113,7 @@ class IngestSink:
         overwrite_partitions(updated.select("run_date", "fetched_at", "response_id", "variable"), self.registry, "variable")
         remove_staged(spark, reg_path)
         remove_staged(spark, path)
+        remove_staged(spark, decoded)
 
 
 def run_ingest_stream(spark: SparkSession, monetary_landing: str, quote_landing: str, catalog: DataFrame,

@@ -11,6 +11,7 @@ documents.  Insults that the word lists lack are learned from the same labels.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -103,16 +104,17 @@ class Grammar:
         """1 for the bias, then how often each outcome occurs, damped."""
         counts: Counter = Counter()
         text = (text or "").lower()
+        ends: list[int] = []
         clauses: set[int] = set()
         for end, word in _finder(self.stems).iter(text):
             start = end - len(word) + 1
             if start and text[start - 1].isalnum():
                 continue
-            begin = max(text.rfind(c, 0, start) for c in ".!?;\n") + 1
-            if begin not in clauses:
-                clauses.add(begin)
-                found = CLAUSE_END.search(text, end)
-                counts.update(self.clause(text[begin : found.start() if found else len(text)]))
+            ends = ends or [*(m.start() for m in CLAUSE_END.finditer(text)), len(text)]
+            nth = bisect_left(ends, start)
+            if nth not in clauses:
+                clauses.add(nth)
+                counts.update(self.clause(text[ends[nth - 1] + 1 if nth else 0 : ends[nth]]))
         return np.array([1.0, *(np.log1p(counts[o]) for o in OUTCOMES)])
 
     def clause(self, clause: str) -> list[tuple]:

@@ -63,7 +63,8 @@ def draw_offsets(placed: DataFrame, seed: int) -> DataFrame:
     """One random offset per source: of ``DRAWS`` drawn, the one whose mix comes nearest to the target.
 
     A source with few documents, one of them very long, would miss its target
-    widely under most offsets.
+    widely under most offsets.  The price is that a document's chance of another copy
+    is only about the fraction of its expected copies, not exactly that.
     """
     draws = [uniform(F.col("stratum"), F.lit(seed), F.lit(i)) for i in range(DRAWS)]
     sums = placed.groupBy("stratum").agg(
@@ -96,7 +97,8 @@ def mix_sources(
         F.col(source).cast("string").alias("source"),
         F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("-")).alias("stratum"),
         word_count(F.col(text)).alias("size"),
-        F.xxhash64(F.col(key), F.lit(seed)).alias("lot"),
+        # With the text, since rows may lack a key or repeat it.
+        F.xxhash64(F.col(key), F.col(text), F.lit(seed)).alias("lot"),
     ).select(
         "*",
         F.floor(F.log2(F.col("size") + 1.0) * SIZE_CLASSES).cast("int").alias("size_class"),

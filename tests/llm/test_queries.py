@@ -1,4 +1,4 @@
-"""Every corpus query on stored tables, each column against a plain reading of what it means."""
+"""Corpus queries and the pipeline on stored tables, against a plain reading of what their columns mean."""
 
 from __future__ import annotations
 
@@ -127,6 +127,29 @@ def test_toxic_documents(spark, small_dir, documents):
         assert r.held_out == (zlib.crc32(str(i).encode()) % 5 == 0) and 0 <= r.score <= 1 and r.predicted == int(r.score >= 0.5)
 
 
+def test_repeated_passages(spark, small_dir, documents):
+    words = {i: [w.lower() for w in WORD.findall(d["text"] or "")] for i, d in documents.items()}
+    first, expected = {}, set()
+    for i in sorted(words):
+        for at in range(len(words[i]) - 49):
+            if first.setdefault(tuple(words[i][at : at + 50]), i) != i:
+                expected.add((i, at))
+    covered = set()
+    for r in queries.repeated_passages(spark, small_dir).collect():
+        assert r.end_word - r.first_word >= 50 and r.similarity >= 0.8 and r.other_id < r.doc_id
+        covered |= {(r.doc_id, at) for at in range(r.first_word, r.end_word - 49)}
+    assert expected <= covered
+
+
+def test_licence_notices(spark, small_dir, documents):
+    notices = {"Licensed under the Apache License, Version 2.0.": "apache", "Released under the MIT License.": "mit", "Licensed under CC BY-NC 4.0.": "cc-by-nc"}
+    lines = {(i, n): line for i, d in documents.items() for n, line in enumerate((d["text"] or "").split("\n"))}
+    expected = {(i, n, family) for (i, n), line in lines.items() for notice, family in notices.items() if notice in line}
+    found = {(r.doc_id, r.paragraph, r.family) for r in queries.licence_notices(spark, small_dir).collect()}
+    # "All rights reserved." states terms outside the families.
+    assert expected <= found and all(re.search("icen[cs]e|public domain|rights reserved", lines[i, n], re.I) for i, n, _ in found)
+
+
 def test_pipeline_stages_take_effect(spark, small_dir, documents):
     clean = {r.doc_id for r in queries.toxic_documents(spark, small_dir).where("predicted = 0").collect()}
     prints = {i: fingerprint(documents[i]["text"]) for i in clean}

@@ -110,6 +110,8 @@ KIN = {"apache-1.1": "apache", "lgpl": "gpl", "agpl": "gpl"} | {f"cc-by{short}":
 TELLING = {"lesser": "lesser", "lgpl": "lesser", "affero": "affero", "agpl": "affero", "1.1": "1.1"}
 TELLING |= {"sharealike": "sa", "sa": "sa", "noncommercial": "nc", "nc": "nc", "noderivatives": "nd", "nd": "nd"}
 NAMING = {"apache": "apache", "mit": "mit", "gnu": "gnu", "gpl": "gnu", "mozilla": "mozilla", "mpl": "mozilla", "bsd": "bsd", "cc": "cc", "creative": "cc", "cc0": "cc0"}
+#: Words of which a notice outside the families has one.
+STATING = "license licence licenses licences licensed spdx-license-identifier rights terms permission permitted".split()
 UNKNOWN, NONE = "unknown", "none"
 CLASSES = [*dict.fromkeys(KIN.get(family, family) for family in NOTICES), UNKNOWN, NONE]
 BUCKETS = 1 << 14
@@ -265,7 +267,7 @@ def find_licences(docs: DataFrame, sample: int = 500, least: float = 0.6, agree:
     lines = [r.line for r in lots.where(among_least(F.col("lot"), sample, docs.count())).orderBy("lot").limit(sample).collect()]
     known = {w.lower() for group in NOTICES.values() for n in group for w in n.split() if "icen" in w.lower()}
     model = train([line for line in lines if known.isdisjoint(line.lower().split())])
-    templates = Templates()
+    templates, stating = Templates(), _hashed(STATING)[0]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -286,7 +288,7 @@ def find_licences(docs: DataFrame, sample: int = 500, least: float = 0.6, agree:
                         same, family = templates.nearest(pairs[cuts[i] : cuts[i + 1]], around, CLASSES[likely], short)
                         sure = chances[i, likely] >= least and same >= agree
                         chance = float(chances[i, likely if sure else -2])
-                        if chance >= least and (sure or not short):
+                        if chance >= least and (sure or not short and np.isin(around, stating).any()):
                             stated = (sure, chance, same, family if sure else UNKNOWN)
                             best[line] = max(best.get(line, stated), stated)
                 lines = full[np.array(list(best), dtype=np.int64)]

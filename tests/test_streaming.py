@@ -131,3 +131,10 @@ def test_latest_quote_mid_survives_restart(spark, oracle, data_root):
     _move_files(spark, parts[:1], landing)
     final = quotes.run_latest_mid(spark, landing, root, max_files_per_trigger=1)
     assert_same_rows(spark_rows(final), oracle.query(d, quotes.LATEST_QUOTE_MID_SQL), key=["feed"])
+
+
+@pytest.mark.parametrize("job,sql,key", CASES[:1], ids=[c[0].__name__ for c in CASES[:1]])
+def test_stream_reads_tables_stored_as_folders(spark, oracle, small_dir, tmp_path, job, sql, key):
+    for name in tables.SCHEMAS:
+        tables.read_table(spark, small_dir, name).repartition(3).write.parquet(tables.table_path(str(tmp_path), name))
+    assert_same_rows(spark_rows(job(spark, str(tmp_path))), oracle.query(small_dir, sql), key=key)

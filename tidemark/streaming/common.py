@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidemark.sources.sinks import path_exists, work_root
+from tidemark.sources.sinks import is_folder, path_exists, work_root
+from tidemark.sources.tables import table_path
 
 
 def stream_files(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet",
@@ -19,6 +20,12 @@ def stream_files(spark: SparkSession, folder: str, schema: T.StructType, pattern
     return reader.parquet(folder)
 
 
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and name pattern of a stored table's files, be the table one file or a folder of them."""
+    path = table_path(tables_dir, name)
+    return (path, "*") if is_folder(spark, path) else (tables_dir, f"{name}.parquet")
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Process everything available now, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

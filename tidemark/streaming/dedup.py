@@ -28,6 +28,7 @@ from tidemark.streaming.common import (
     run_to_end,
     stage,
     stream_files,
+    table_files,
 )
 
 #: Columns that both stored tables are partitioned by.
@@ -76,4 +77,5 @@ def run_dedup_stream(spark: SparkSession, landing: str, root: str, pattern: str
 def stream_dedup_latest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the bronze table of ``tables_dir`` into a deduplicated long table."""
     root = root or new_output_dir(spark, "stream_dedup")
-    return run_dedup_stream(spark, tables_dir, root, pattern="bronze_observations.parquet")
+    landing, pattern = table_files(spark, tables_dir, "bronze_observations")
+    return run_dedup_stream(spark, landing, root, pattern)

@@ -23,6 +23,7 @@ from tidemark.streaming.common import (
     run_to_end,
     stage,
     stream_files,
+    table_files,
 )
 
 PER_SERIES_SCHEMA = "window_start timestamp, status string, variable string, n long, unfinished long, month date"
@@ -75,7 +76,8 @@ def run_hourly_failures(spark: SparkSession, landing: str, root: str, pattern: s
 def stream_fetch_failures_hourly(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the fetch log of ``tables_dir`` into hourly outcome counts."""
     root = root or new_output_dir(spark, "stream_failures")
-    return run_hourly_failures(spark, tables_dir, root, pattern="fetch_attempts.parquet")
+    landing, pattern = table_files(spark, tables_dir, "fetch_attempts")
+    return run_hourly_failures(spark, landing, root, pattern)
 
 
 # DuckDB statement of the final result over the whole fetch log.

@@ -15,7 +15,7 @@ from tidemark.plans.refresh import update_gold
 from tidemark.sources import tables
 from tidemark.sources.sinks import new_output_dir, path_exists
 from tidemark.sources.tables import BRONZE_SCHEMA
-from tidemark.streaming.common import run_to_end, stream_files
+from tidemark.streaming.common import run_to_end, stream_files, table_files
 from tidemark.streaming.dedup import LatestObservationSink
 
 
@@ -48,4 +48,5 @@ def run_gold_stream(spark: SparkSession, landing: str, root: str, series: list[s
 def stream_gold(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the bronze table of ``tables_dir`` into a gold table."""
     series = standard_series(tables.read_catalog(spark, tables_dir))
-    return run_gold_stream(spark, tables_dir, root or new_output_dir(spark, "stream_gold"), series, "bronze_observations.parquet")
+    landing, pattern = table_files(spark, tables_dir, "bronze_observations")
+    return run_gold_stream(spark, landing, root or new_output_dir(spark, "stream_gold"), series, pattern)

@@ -133,7 +133,7 @@ def test_latest_quote_mid_survives_restart(spark, oracle, data_root):
     assert_same_rows(spark_rows(final), oracle.query(d, quotes.LATEST_QUOTE_MID_SQL), key=["feed"])
 
 
-@pytest.mark.parametrize("job,sql,key", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
+@pytest.mark.parametrize("job,sql,key", CASES[:4], ids=[c[0].__name__ for c in CASES[:4]])
 def test_stream_reads_tables_stored_as_folders(spark, oracle, small_dir, tmp_path, job, sql, key):
     for name in tables.SCHEMAS:
         tables.read_table(spark, small_dir, name).repartition(3).write.parquet(tables.table_path(str(tmp_path), name))

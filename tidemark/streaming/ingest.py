@@ -38,6 +38,7 @@ from tidemark.streaming.common import (
     run_to_end,
     stage,
     stream_files,
+    table_files,
 )
 
 REGISTRY_SCHEMA = "variable string, run_date date, fetched_at timestamp, response_id long"
@@ -131,7 +132,8 @@ def stream_ingest_responses(spark: SparkSession, tables_dir: str, root: str | No
     """Stream the response tables of ``tables_dir`` into a bronze store."""
     root = root or new_output_dir(spark, "stream_ingest")
     catalog = tables.read_catalog(spark, tables_dir)
+    monetary, monetary_pattern = table_files(spark, tables_dir, "monetary_responses")
+    quotes, quote_pattern = table_files(spark, tables_dir, "quote_responses")
     return run_ingest_stream(
-        spark, tables_dir, tables_dir, catalog, root,
-        monetary_pattern="monetary_responses.parquet", quote_pattern="quote_responses.parquet",
+        spark, monetary, quotes, catalog, root, monetary_pattern=monetary_pattern, quote_pattern=quote_pattern,
     )

@@ -16,7 +16,7 @@ from tidemark.functions import iso_date
 from tidemark.sources.responses import quote_payloads
 from tidemark.sources.sinks import new_output_dir
 from tidemark.sources.tables import QUOTE_RESPONSES_SCHEMA
-from tidemark.streaming.common import run_to_end, stream_files
+from tidemark.streaming.common import run_to_end, stream_files, table_files
 
 
 def latest_mid(responses: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ def run_latest_mid(spark: SparkSession, landing: str, root: str, pattern: str =
 def stream_latest_quote_mid(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the quote responses of ``tables_dir`` into the latest mid per feed."""
     root = root or new_output_dir(spark, "stream_quote_mid")
-    return run_latest_mid(spark, tables_dir, root, pattern="quote_responses.parquet")
+    landing, pattern = table_files(spark, tables_dir, "quote_responses")
+    return run_latest_mid(spark, landing, root, pattern)
 
 
 # DuckDB statement of the final result over the whole quote-response table.

@@ -164,3 +164,11 @@ def test_pipeline_stages_take_effect(spark, small_dir, documents):
     assert len(kept) == len(set(kept)) and set(kept) == set(groups.values())
     encoded = corpus_pipeline.run(spark, small_dir)
     assert encoded.count() > 0 and {r.doc_id for r in encoded.select("doc_id").collect()} <= {r.doc_id for r in left[2].collect()}
+
+
+def test_piece_encoding_returns_every_segmentation_it_scores(spark, small_dir):
+    found = queries.piece_encoding(spark, small_dir).where("pieces > 5").limit(50).collect()
+    assert found
+    for r in found:
+        assert len(r.segmentations) == len(r.scores) == 2
+        assert r.segmentations[0] == r.ids != r.segmentations[1]

@@ -18,6 +18,7 @@ share of all rows still spreads over every partition.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,19 @@ from pyspark.sql import functions as F
 from tidemark.functions import clean_double, iso_date
 
 
+#: Snapshot rows that one task groups or sorts at a time.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Number of partitions that keeps the rows of one task, and so its memory, the same for any table size.
+
+    Snapshots repeat so much that a shuffled row takes only a few bytes.  Partitions sized
+    by bytes would hold ever more rows as the table grows.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def clean_observations(bronze: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Typed bronze rows: DATE dates (invalid ones dropped), NaN values as NULL."""
     return bronze.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import iso_date
+from tidemark.operators.dedup import tasks_for
 from tidemark.plans.ingest import decode_quote_records
 from tidemark.sources import tables
 from tidemark.sources.responses import quote_payloads
@@ -21,12 +22,12 @@ def bronze_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``conflicting`` counts (valid date, snapshot) pairs with two or more
     distinct values, NULL and NaN counting as one value.
 
-    One shuffle of bronze: rows are hash-partitioned on (variable, date,
-    ingestion_date), which serves both the grouping by all four columns and
-    the grouping by (variable, date, ingestion_date); only small per-group
-    summaries move afterwards.
+    One shuffle of bronze: rows are hash-partitioned on (variable,
+    ingestion_date), so a snapshot lies in one task and all groupings below
+    happen there; only one summary per series and task moves afterwards.
     """
-    b = tables.read_bronze(spark, tables_dir).repartition("variable", "date", "ingestion_date")
+    bronze = tables.read_bronze(spark, tables_dir)
+    b = bronze.repartition(tasks_for(bronze), "variable", "ingestion_date")
     copies = b.groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     valid = iso_date("date").isNotNull()
     missing = F.col("value").isNull() | F.isnan("value")

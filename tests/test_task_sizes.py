@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from tidemark.operators import dedup
-from tidemark.plans import quality
+from tidemark.plans import quality, revisions
 from tidemark.sources import tables
 
 QUERIES = [
     quality.bronze_quality_report,
+    revisions.revision_summary,
 ]
 
 

@@ -66,7 +66,7 @@ def snapshot_values(bronze: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     hash-partitioned on (variable, _text), so windows and aggregates keyed by
     (variable, _text) need no further shuffle.
     """
-    spread = bronze.repartition(*keys, "variable", "date")
+    spread = bronze.repartition(tasks_for(bronze), *keys, "variable", "date")
     typed = spread.select(
         *keys,
         "variable",

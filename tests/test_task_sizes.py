@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators import dedup
-from tidemark.plans import quality, revisions
+from tidemark.plans import quality, refresh, revisions
 from tidemark.sources import tables
 
 QUERIES = [
@@ -27,3 +28,13 @@ def test_number_of_tasks_follows_the_rows(spark, small_dir, monkeypatch, query):
     status = sc.statusTracker()
     stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds]
     assert max(s.numTasks for s in stages if s) >= 20
+
+
+def test_upsert_writes_one_file_per_series(spark, small_dir, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        refresh.silver_upsert_from_snapshots(spark, small_dir, table=str(tmp_path / "table"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = spark.read.parquet(str(tmp_path / "table")).select("variable", F.input_file_name()).distinct()
+    assert {r["count"] for r in files.groupBy("variable").count().collect()} == {1}

@@ -268,7 +268,7 @@ def silver_upsert_from_snapshots(spark: SparkSession, tables_dir: str, start: st
     table = table or new_output_dir(spark, "dedup_table")
     bronze = tables.read_bronze(spark, tables_dir)
     if not path_exists(spark, table):
-        latest_observation(bronze).write.mode("overwrite").partitionBy("variable").parquet(table)
+        latest_observation(bronze).repartition("variable").write.mode("overwrite").partitionBy("variable").parquet(table)
     new = _stage(spark, snapshot_rows(spark, tables_dir, start).select(*BRONZE_COLUMNS), "upsert_source")
     pair_day = ["variable", "date", "ingestion_date"]
     held = bronze.join(new.select(*pair_day).distinct(), pair_day, "left_semi").select(*pair_day).distinct()
@@ -276,7 +276,7 @@ def silver_upsert_from_snapshots(spark: SparkSession, tables_dir: str, start: st
     source = latest_observation(new).join(shared.agg(F.count("*").alias("n_shared")), ["variable", "date"], "left")
     touched = new.select("variable").distinct()
     merged = merge_latest(latest_observation(bronze.join(touched, "variable", "left_semi")), source)
-    merged.select("date", "value", "ingestion_date", "n_snapshots", "variable").write.mode("overwrite").option(
+    merged.select("date", "value", "ingestion_date", "n_snapshots", "variable").repartition("variable").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("variable").parquet(table)
     return spark.read.parquet(table).select("variable", "date", "value", "ingestion_date", "n_snapshots")

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import dedup
-from tidemark.plans import quality, refresh, revisions
+from tidemark.plans import quality, refresh, revisions, vintages
 from tidemark.sources import tables
 
 QUERIES = [
     quality.bronze_quality_report,
     revisions.revision_summary,
+    vintages.value_versions,
 ]
 
 

@@ -13,6 +13,7 @@ QUERIES = [
     quality.bronze_quality_report,
     revisions.revision_summary,
     vintages.value_versions,
+    revisions.revision_history,
 ]
 
 

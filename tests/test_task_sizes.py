@@ -14,6 +14,7 @@ QUERIES = [
     revisions.revision_summary,
     vintages.value_versions,
     revisions.revision_history,
+    revisions.vintage_first_release_gap,
 ]
 
 

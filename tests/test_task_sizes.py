@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import dedup
-from tidemark.plans import quality, refresh, revisions, series, vintages
+from tidemark.plans import exports, quality, refresh, revisions, series, vintages
 from tidemark.sources import tables
 
 QUERIES = [
@@ -16,6 +16,7 @@ QUERIES = [
     revisions.revision_history,
     revisions.vintage_first_release_gap,
     series.dedup_latest_observation,
+    exports.paged_series_export,
 ]
 
 

@@ -17,6 +17,7 @@ QUERIES = [
     revisions.vintage_first_release_gap,
     series.dedup_latest_observation,
     exports.paged_series_export,
+    series.linear_trend_by_series,
 ]
 
 

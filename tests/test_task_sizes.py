@@ -18,6 +18,7 @@ QUERIES = [
     series.dedup_latest_observation,
     exports.paged_series_export,
     series.linear_trend_by_series,
+    series.series_summary,
 ]
 
 

@@ -19,6 +19,7 @@ QUERIES = [
     exports.paged_series_export,
     series.linear_trend_by_series,
     series.series_summary,
+    revisions.snapshot_diff,
 ]
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.dedup import snapshot_values
+from tidemark.operators.dedup import snapshot_values, tasks_for
 from tidemark.sources import tables
 from tidemark.sources.sinks import materialize
 
@@ -95,8 +95,8 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lag("ingestion_date").over(wd).alias("_prev_ing"),
         F.lag("value").over(wd).alias("_prev_val"),
         F.lead("ingestion_date").over(wd).alias("_next_ing"),
-    ).join(snaps, ["variable", "ingestion_date"])
-    rows = materialize(rows)
+    )
+    rows = materialize(rows.repartition(tasks_for(r), "variable", "ingestion_date").join(snaps, ["variable", "ingestion_date"]))
     carried = F.col("_prev_ing").eqNullSafe(F.col("previous_ingestion"))
     per_snapshot = rows.where(F.col("previous_ingestion").isNotNull()).groupBy("variable", "ingestion_date").agg(
         F.count_if(~carried).alias("added"),

@@ -20,6 +20,7 @@ QUERIES = [
     series.linear_trend_by_series,
     series.series_summary,
     revisions.snapshot_diff,
+    series.aligned_filled_long,
 ]
 
 

@@ -21,6 +21,7 @@ QUERIES = [
     series.series_summary,
     revisions.snapshot_diff,
     series.aligned_filled_long,
+    series.approx_change_quantiles,
 ]
 
 

@@ -22,6 +22,7 @@ QUERIES = [
     revisions.snapshot_diff,
     series.aligned_filled_long,
     series.approx_change_quantiles,
+    series.change_outliers,
 ]
 
 

@@ -46,6 +46,22 @@ def test_zero_rows_write_nothing(spark):
     assert [tuple(r) for r in read_partitioned_bronze(spark, store).collect()] == [("2023-12-29", 1.0, "a", d1)]
 
 
+def test_one_task_writes_a_year_of_a_series(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=n) for n in range(30)]
+    rows = [("2023-12-29", float(n), name, day) for name in "ab" for n, day in enumerate(days)]
+    store = new_output_dir(spark, "sink_tasks")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_snapshot_partitions(_rows(spark, rows), store)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(tuple(r) for r in read_partitioned_bronze(spark, store).collect()) == sorted(rows)
+    for name in "ab":
+        files = [f for _, _, found in os.walk(os.path.join(store.replace("file:", ""), f"variable={name}")) for f in found if f.endswith(".parquet")]
+        assert len(files) == 30
+        assert len({f.split("-")[1] for f in files}) == 1
+
+
 def test_swap_keeps_previous_table_aside(spark):
     target = new_output_dir(spark, "swap_target")
     spark.range(3).write.parquet(target)

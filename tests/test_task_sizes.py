@@ -41,6 +41,13 @@ def test_number_of_tasks_follows_the_rows(spark, small_dir, monkeypatch, query):
     assert max(s.numTasks for s in stages if s) >= 20
 
 
+def test_tasks_that_read_write_each_row_at_once(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 1)
+    assert dedup.tasks_for(spark.range(150)) == 150
+    # Above 200 partitions Spark keeps the rows of a task in memory to sort them.
+    assert dedup.tasks_for(spark.range(1000)) == 200
+
+
 def test_upsert_writes_one_file_per_series(spark, small_dir, tmp_path):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

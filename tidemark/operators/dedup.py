@@ -32,12 +32,16 @@ ROWS_PER_TASK = 500_000
 
 
 def tasks_for(rows: DataFrame) -> int:
-    """Number of partitions that keeps the rows of one task, and so its memory, the same for any table size.
+    """Number of partitions that keeps the rows of one task, and so its memory, small.
 
-    Snapshots repeat so much that a shuffled row takes only a few bytes.  Partitions sized
-    by bytes would hold ever more rows as the table grows.
+    Snapshots repeat so much that a stored or shuffled row takes only a few bytes.  Partitions sized
+    by bytes would hold ever more rows as the table grows.  With more partitions than
+    ``spark.shuffle.sort.bypassMergeThreshold`` (200), the tasks that read the table would keep all their rows in
+    memory to sort them by partition; up to that number they write each row at once.
     """
-    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+    sc = rows.sparkSession.sparkContext
+    most = int(sc.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return min(most, max(sc.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK)))
 
 
 def clean_observations(bronze: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
+from tidemark.operators.dedup import latest_observation
 from tidemark.plans import refresh
 from tidemark.plans.ingest import changed_run_days, payload_rejects
 from tidemark.sources.sinks import new_output_dir
@@ -130,3 +132,32 @@ def test_compacted_bronze_stays_compacted(spark, small_dir):
     now = {tuple(r) for r in refresh.current_bronze(spark, history, store).select(*snapshots).distinct().collect()}
     newest = max(day for _, day in now)
     assert not {(variable, day) for variable, day in dropped & now if day != newest}
+
+
+def test_first_silver_merge_resolves_the_history_once(spark, tmp_path, monkeypatch):
+    from tidemark.sources import tables
+
+    first, second = dt.date(2024, 2, 1), dt.date(2024, 2, 2)
+    # A payload and its bronze, made up for the test: repeated rows, a series without a name and one that nothing lands for.
+    body = '{"results":[{"detalle":[{"fecha":"2024-01-01","valor":12},{"fecha":"2024-01-02","valor":null}]}]}'
+    rows = {
+        "series_catalog": [("a", 1, "x", "daily", "u", "", 1), ("b", 2, "x", "daily", "u", "", 2)],
+        "monetary_responses": [(1, 1, second, dt.datetime(2024, 2, 2, 9), 200, body)],
+        "quote_responses": [],
+        "bronze_observations": [
+            ("2024-01-01", 10.0, "a", first), ("2024-01-01", 11.0, "a", second), ("2024-01-01", 11.0, "a", second),
+            ("2024-01-02", 5.0, "a", first), ("no date", 1.0, "a", first), ("2024-01-01", None, "b", second), ("2024-01-01", 7.0, None, first),
+        ],
+    }
+    for name, found in rows.items():
+        spark.createDataFrame(found, tables.SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    resolved = []
+    monkeypatch.setattr(refresh, "latest_observation", lambda bronze: resolved.append(bronze) or latest_observation(bronze))
+    table = new_output_dir(spark, "dedup_table")
+    day = dt.date(2024, 1, 1)
+    expected = {("a", day, 12.0, second, 2), ("a", dt.date(2024, 1, 2), None, second, 2), ("b", day, None, second, 1), (None, day, 7.0, first, 1)}
+    merged = refresh.silver_upsert_from_snapshots(spark, str(tmp_path), table=table).collect()
+    assert len(merged) == len(expected) and {tuple(r) for r in merged} == expected
+    assert len(resolved) == 2  # the history and what has landed
+    again = refresh.silver_upsert_from_snapshots(spark, str(tmp_path), table=table).collect()
+    assert sorted(map(str, again)) == sorted(map(str, merged))

silver_upsert_from_snapshots: shuffle the history once in the first merge

Symptom: The merge shuffled 482 MB for 0.05 GB of input.
Evidence: The first run resolved the history twice, once to store it and once to merge it. Looking up which series had landed shuffled all of it by series as well (108 MB), and so did looking for days that both sides hold (64 MB).
Fix: The resolved history is kept and merged as it is. Series names and run days, one row per series and per calendar day, are broadcast, so only history rows of landed series and days go into the comparison of days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2030 -> 1437 s, shuffle 4.91 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.81 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 974 -> 437 MB; at 6 GB of input CPU 9540 -> 5737 s, shuffle 30.11 -> 14.61 GB, spill 0.99 -> 0.00 GB, read 5.24 -> 5.01 GB, longest task 69 -> 58 s, peak JVM execution memory of a task 1040 -> 912 MB; with hot keys, at 1 GB of input CPU 2061 -> 1265 s, shuffle 4.82 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.80 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 907 -> 403 MB.

@@ -267,15 +267,24 @@ def silver_upsert_from_snapshots(spark: SparkSession, tables_dir: str, start: st
     """
     table = table or new_output_dir(spark, "dedup_table")
     bronze = tables.read_bronze(spark, tables_dir)
-    if not path_exists(spark, table):
-        latest_observation(bronze).repartition("variable").write.mode("overwrite").partitionBy("variable").parquet(table)
+    first_run = not path_exists(spark, table)
+    if first_run:
+        history = _stage(spark, latest_observation(bronze), "dedup_history")
+        history.repartition("variable").write.mode("overwrite").partitionBy("variable").parquet(table)
     new = _stage(spark, snapshot_rows(spark, tables_dir, start).select(*BRONZE_COLUMNS), "upsert_source")
+    # One row per series and one per calendar day, however many snapshots there are.
+    touched = F.broadcast(new.select("variable").distinct())
+    days = F.broadcast(new.select("ingestion_date").distinct())
+    if first_run:
+        target = history.join(touched, "variable", "left_semi")
+    else:
+        target = latest_observation(bronze.join(touched, "variable", "left_semi"))
     pair_day = ["variable", "date", "ingestion_date"]
-    held = bronze.join(new.select(*pair_day).distinct(), pair_day, "left_semi").select(*pair_day).distinct()
+    landed_days = bronze.join(touched, "variable", "left_semi").join(days, "ingestion_date", "left_semi")
+    held = landed_days.join(new.select(*pair_day), pair_day, "left_semi").select(*pair_day).distinct()
     shared = clean_observations(held.withColumn("value", F.lit(None).cast("double"))).groupBy("variable", "date")
     source = latest_observation(new).join(shared.agg(F.count("*").alias("n_shared")), ["variable", "date"], "left")
-    touched = new.select("variable").distinct()
-    merged = merge_latest(latest_observation(bronze.join(touched, "variable", "left_semi")), source)
+    merged = merge_latest(target, source)
     merged.select("date", "value", "ingestion_date", "n_snapshots", "variable").repartition("variable").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("variable").parquet(table)

@@ -9,7 +9,14 @@ from tidemark.operators import dedup
 from tidemark.plans import exports, quality, refresh, revisions, series, vintages
 from tidemark.sources import tables
 
+
+
+def compacted(spark, tables_dir):
+    return refresh.compact_bronze(tables.read_bronze(spark, tables_dir))
+
+
 QUERIES = [
+    compacted,
     quality.bronze_quality_report,
     revisions.revision_summary,
     vintages.value_versions,

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.align import align_wide, standard_series
-from tidemark.operators.dedup import LATEST_OBSERVATION_SQL, clean_observations, latest_observation
+from tidemark.operators.dedup import LATEST_OBSERVATION_SQL, clean_observations, latest_observation, tasks_for
 from tidemark.operators.indicators import gold_indicators
 from tidemark.operators.reach import gold_between, reached_dates
 from tidemark.plans.conform import SILVER_SQL, silver_frame
@@ -379,15 +379,17 @@ def compact_bronze(bronze: DataFrame, keep_days: int = 30) -> DataFrame:
     the newest snapshot, or when its snapshot is the newest one holding its
     (variable, date text).  Every pair therefore keeps its newest snapshot, so
     silver is unchanged.  The window and the final ``distinct`` share one
-    hash partitioning on (variable, date).
+    hash partitioning on (variable, date).  Its partitions are sized by rows, since
+    the window sorts all rows of one at a time.
     """
     last_day = bronze.agg(F.max("ingestion_date")).first()[0]
     if last_day is None:
         return bronze.select(*BRONZE_COLUMNS)
     newest_for_pair = F.max("ingestion_date").over(Window.partitionBy("variable", "date"))
     recent = F.col("ingestion_date") > F.date_sub(F.lit(last_day), keep_days)
+    spread = bronze.select(*BRONZE_COLUMNS).repartition(tasks_for(bronze), "variable", "date")
     return (
-        bronze.select(*BRONZE_COLUMNS, newest_for_pair.alias("_newest"))
+        spread.select(*BRONZE_COLUMNS, newest_for_pair.alias("_newest"))
         .where(recent | (F.col("ingestion_date") == F.col("_newest")))
         .select(*BRONZE_COLUMNS)
         .distinct()

@@ -12,13 +12,18 @@ from tidemark.functions import clean_double, iso_date, pct_change, safe_div, tex
 
 def test_iso_date_accepts_only_real_days_written_exactly(spark):
     texts = ["2024-02-29", "2023-02-29", "2024-13-01", "2024-1-05", "31/12/2024", "n/d", "", " 2024-01-01",
-             "2024-01-01T00:00", "12024-01-01", None]
+             "2024-01-01T00:00", "12024-01-01", "2024-01-01\n", "2024-01-01 ", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", iso_date("t").alias("d")).collect()
     got = {r["t"]: r["d"] for r in rows}
     assert got["2024-02-29"] == dt.date(2024, 2, 29)
     assert all(v is None for k, v in got.items() if k != "2024-02-29")
 
 
+def test_dates_are_read_without_a_date_format(spark):
+    plan = spark.range(1).select(iso_date(F.col("id").cast("string")))._jdf.queryExecution().executedPlan().toString()
+    assert "as date" in plan and "yyyy-MM-dd" not in plan
+
+
 def test_numbers_from_text_and_nan(spark):
     df = spark.createDataFrame(
         [("800",), ("810.50",), (" 7 ",), ("n/a",), ("NaN",), ("",), (None,), ("1e3",)], "t string"

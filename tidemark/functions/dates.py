@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,9 +23,12 @@ def _col(c: Column | str) -> Column:
 
 
 def iso_date(c: Column | str) -> Column:
-    """Text -> DATE when it is exactly ``yyyy-MM-dd`` and a real day, else NULL."""
+    """Text -> DATE when it is exactly ``yyyy-MM-dd`` and a real day, else NULL.
+
+    A cast reads such text several times faster than a date format does.
+    """
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def month_start(c: Column | str) -> Column:
